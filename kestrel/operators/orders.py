@@ -295,13 +295,15 @@ def running_order_stats(records: DataFrame, ranges: int | None = None) -> DataFr
     )
 
 
-def approx_distinct_customers(messages: DataFrame, relative_error: float = 0.005) -> DataFrame:
+def approx_distinct_customers(messages: DataFrame, relative_error: float = 0.0075) -> DataFrame:
     """Estimated number of distinct customers, from a HyperLogLog++ sketch.
 
     Copies and reused ids cannot change a distinct count, so no
     deduplication shuffle is needed: each task builds a sketch of a few
-    kilobytes and only sketches are merged.  The default relative standard
-    error of 0.5% keeps the estimate within 2% with overwhelming probability.
+    kilobytes and only sketches are merged.  A requested relative error of
+    0.75% gives a sketch of 2^15 registers, whose standard error of about
+    0.6% keeps the estimate within 2% with overwhelming probability; small
+    counts are estimated almost exactly.
     """
     customer = order_columns(json_to_map("value"), {"customer_id": "bigint"})[0]
     ids = messages.select(customer)

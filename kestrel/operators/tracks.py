@@ -289,43 +289,48 @@ def tempo_danceability(tracks: DataFrame) -> DataFrame:
     ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
 
 
+def _moments(pairs: DataFrame) -> DataFrame:
+    """Count, means and population (co)variances of x and y in one pass."""
+    return pairs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("x").alias("mx"),
+        F.avg("y").alias("my"),
+        F.var_pop("x").alias("vx"),
+        F.var_pop("y").alias("vy"),
+        F.covar_pop("x", "y").alias("cxy"),
+    )
+
+
 def bpm_danceability_correlation(tracks: DataFrame) -> DataFrame:
     """Pearson correlation of bpm and danceability, in one aggregation pass.
 
     NULL when there are fewer than two pairs or either has zero variance.
+    Built from population moments, whose ratio equals the sample
+    correlation, with an explicit guard instead of a division by zero.
     """
-    pairs = tempo_danceability(tracks)
-    stats = pairs.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr("x", "y").alias("r"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
-    )
-    defined = (F.col("pairs") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return stats.select("pairs", F.when(defined, F.col("r")).alias("correlation"))
+    m = _moments(tempo_danceability(tracks))
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
+    return m.select(F.col("n").alias("pairs"), F.when(defined, r).alias("correlation"))
 
 
 def danceability_bpm_regression(tracks: DataFrame) -> DataFrame:
     """Ordinary least squares of danceability on bpm, from one aggregation pass.
 
     Reports the number of rows, slope, intercept and r2 (one minus residual
-    over total sum of squares).  The closed form needs only sums, so it runs
-    as a single partial aggregation however large the catalogue.
+    over total sum of squares).  The closed form needs only counts, means
+    and (co)variances, so it runs as a single partial aggregation however
+    large the catalogue.  Coefficients are NULL with fewer than two rows or
+    a constant bpm; r2 is NULL when danceability is constant too.
     """
-    pairs = tempo_danceability(tracks)
-    stats = pairs.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.var_pop("x").alias("vx"),
-        F.var_pop("y").alias("vy"),
-        F.corr("x", "y").alias("r"),
-    )
-    defined = (F.col("rows") >= 2) & (F.col("vx") > 0)
-    fit = F.when(defined & (F.col("vy") > 0), F.col("r") * F.col("r"))
-    return stats.select(
-        "rows",
-        F.when(defined, F.col("slope")).alias("slope"),
-        F.when(defined, F.col("intercept")).alias("intercept"),
-        fit.alias("r2"),
+    m = _moments(tempo_danceability(tracks))
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0)
+    slope = F.col("cxy") / F.col("vx")
+    intercept = F.col("my") - slope * F.col("mx")
+    fit = F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))
+    return m.select(
+        F.col("n").alias("rows"),
+        F.when(defined, slope).alias("slope"),
+        F.when(defined, intercept).alias("intercept"),
+        F.when(defined & (F.col("vy") > 0), fit).alias("r2"),
     )
