@@ -20,7 +20,13 @@ from kestrel.sources.tables import ORDER_MESSAGES, table_path
 from kestrel.sources.topics import ENVELOPE_COLUMNS, read_topic_stream
 from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
-from kestrel.streaming.sinks import latest_per_key, latest_snapshot, read_batches, run_until_caught_up
+from kestrel.streaming.sinks import (
+    last_batch_id,
+    latest_per_key,
+    latest_snapshot,
+    read_batches,
+    run_until_caught_up,
+)
 
 # Name of the temp view holding the running order counts per customer.
 ORDER_COUNTS_VIEW = "order_counts"
@@ -70,17 +76,17 @@ def stream_amount_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final all-time order count per customer, from the newest complete output."""
     folder = job_folder(spark, "stream_orders_by_customer")
-    run_until_caught_up(streams.start_orders_by_customer(order_stream(spark, tables_dir), folder))
+    query = run_until_caught_up(streams.start_orders_by_customer(order_stream(spark, tables_dir), folder))
     snapshots = read_batches(spark, f"{folder}/batches", "customer_id bigint, total_orders bigint")
-    return latest_snapshot(snapshots)
+    return latest_snapshot(snapshots, last_batch_id(query))
 
 
 def stream_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final overall count, sum and mean of order amounts."""
     folder = job_folder(spark, "stream_order_stats")
-    run_until_caught_up(streams.start_order_stats(order_stream(spark, tables_dir), folder))
+    query = run_until_caught_up(streams.start_order_stats(order_stream(spark, tables_dir), folder))
     snapshots = read_batches(spark, f"{folder}/batches", "total_orders bigint, total_price bigint, mean double")
-    return latest_snapshot(snapshots)
+    return latest_snapshot(snapshots, last_batch_id(query))
 
 
 def order_totals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
