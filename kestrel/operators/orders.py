@@ -361,3 +361,23 @@ def message_lines(messages: DataFrame) -> DataFrame:
     shown = [F.coalesce(decode_utf8(c), F.lit("null")) for c in ("key", "value")]
     line = F.concat(F.lit("Message: key="), shown[0], F.lit(", value="), shown[1])
     return messages.select("partition", "offset", line.alias("line"))
+
+
+def customer_spend_percentiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per customer: priced orders and approximate median and 90th percentile of amounts.
+
+    Each customer's percentiles come from a mergeable sketch built per task
+    and merged after the shuffle, so a customer with a large share of all
+    orders never has its amounts gathered in one place.
+    """
+    priced = records.filter(F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
+    sketch = F.percentile_approx("amount", F.array(F.lit(0.5), F.lit(0.9)), accuracy)
+    per_customer = priced.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), sketch.alias("_q")
+    )
+    return per_customer.select(
+        "customer_id",
+        "orders",
+        F.col("_q")[0].alias("median_amount"),
+        F.col("_q")[1].alias("p90_amount"),
+    )

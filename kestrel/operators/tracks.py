@@ -92,9 +92,15 @@ def stream_totals(tracks: DataFrame, anchored: bool = False) -> DataFrame:
         value = scaled_decimal(STREAMS)
     parsed = tracks.select(
         trim_spaces(TRACK_NAME).alias("track_name"), F.col(CREDIT).alias("artists"), value.alias("v")
-    ).filter(F.col("v").isNotNull())
+    )
     total = F.try_sum("v") if anchored else exact_sum_as_double("v")
-    return parsed.groupBy("track_name", "artists").agg(total.alias("total_streams"))
+    # Sums skip NULLs, so dropping groups without a parsed line after the
+    # aggregation equals dropping unparsed lines before it, and keeps Spark
+    # from evaluating the parser twice (once in a pushed-down filter).
+    grouped = parsed.groupBy("track_name", "artists").agg(
+        total.alias("total_streams"), F.count("v").alias("_parsed")
+    )
+    return grouped.filter(F.col("_parsed") > 0).drop("_parsed")
 
 
 def top_tracks_by_streams(tracks: DataFrame, k: int = 5, anchored: bool = False) -> DataFrame:
@@ -200,14 +206,11 @@ def artist_stream_totals(tracks: DataFrame) -> DataFrame:
     name repeated within one credit counts once for that line.
     """
     value = scaled_decimal(STREAMS)
-    per_artist = tracks.select(
-        value.alias("v"), F.explode(distinct_names(CREDIT)).alias("artist")
-    ).filter(F.col("v").isNotNull())
-    return (
-        per_artist.groupBy("artist")
-        .agg(F.count(F.lit(1)).alias("tracks"), exact_sum_as_double("v").alias("total_streams"))
-        .orderBy(F.desc("total_streams"), F.asc("artist"))
+    per_artist = tracks.select(value.alias("v"), F.explode(distinct_names(CREDIT)).alias("artist"))
+    grouped = per_artist.groupBy("artist").agg(
+        F.count("v").alias("tracks"), exact_sum_as_double("v").alias("total_streams")
     )
+    return grouped.filter(F.col("tracks") > 0).orderBy(F.desc("total_streams"), F.asc("artist"))
 
 
 def danceable_tracks(tracks: DataFrame, threshold: int = 79) -> DataFrame:
@@ -263,14 +266,16 @@ def quality_report(tracks: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
-def typed_catalog(tracks: DataFrame) -> DataFrame:
+def typed_catalog(tracks: DataFrame, drop_unparsed: bool = True) -> DataFrame:
     """The catalogue typed for analysis, one row per line whose streams parse.
 
     ``streams`` becomes a double, ranks bigints, bpm and danceability ints,
-    track names are trimmed and the credit is kept as ``artists``.
+    track names are trimmed and the credit is kept as ``artists``.  Pass
+    ``drop_unparsed=False`` for lines already known to parse, which saves a
+    second evaluation of the parser in the pushed-down filter.
     """
     value = scaled_decimal(STREAMS).cast("double")
-    return tracks.select(
+    typed = tracks.select(
         F.col(TRACK_ID).cast("bigint").alias(TRACK_ID),
         trim_spaces(TRACK_NAME).alias("track_name"),
         F.col(CREDIT).alias("artists"),
@@ -278,7 +283,8 @@ def typed_catalog(tracks: DataFrame) -> DataFrame:
         *[read_integer(c).alias(c) for c in CHART_COLUMNS],
         read_integer(BPM, "int").alias("bpm"),
         read_integer(DANCEABILITY, "int").alias("danceability"),
-    ).filter(F.col("streams").isNotNull())
+    )
+    return typed.filter(F.col("streams").isNotNull()) if drop_unparsed else typed
 
 
 def tempo_danceability(tracks: DataFrame) -> DataFrame:
@@ -334,3 +340,23 @@ def danceability_bpm_regression(tracks: DataFrame) -> DataFrame:
         F.when(defined, intercept).alias("intercept"),
         F.when(defined & (F.col("vy") > 0), fit).alias("r2"),
     )
+
+
+def artist_average_chart_rank(tracks: DataFrame) -> DataFrame:
+    """Per individual artist: lines naming them and their mean adjusted chart rank.
+
+    A line's rank is the mean of its three adjusted platform ranks (uncharted
+    counting as 1000), so artists can be compared rather than lines.  Each
+    credit is split into distinct non-empty trimmed names; lower is better.
+    """
+    rated = with_overall_rating(tracks).select(
+        "overall_chart_rating", F.explode(distinct_names(CREDIT)).alias("artist")
+    )
+    per_artist = rated.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("overall_chart_rating").alias("_rank_sum")
+    )
+    # One division of exact integer sums, so equal means compare equal.
+    mean = (F.col("_rank_sum") / (F.col("lines") * F.lit(len(CHART_COLUMNS)))).cast("double")
+    return per_artist.select("artist", "lines", mean.alias("mean_rank")).orderBy(
+        F.asc("mean_rank"), F.asc("artist")
+    )

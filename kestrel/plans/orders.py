@@ -219,3 +219,8 @@ def _folder_tag(tables_dir: str) -> str:
     import hashlib
 
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def customer_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: approximate median and 90th percentile of order amounts."""
+    return orders.customer_spend_percentiles(records(spark, tables_dir))

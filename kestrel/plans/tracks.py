@@ -439,7 +439,27 @@ def track_catalog_load(spark: SparkSession, csv_folder: str, quarantine: bool =
     if quarantine:
         rejects = back.filter(F.col("rejected")).select("track_id", "streams", "streams_str")
         rejects.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    typed = tracks.typed_catalog(back.filter(~F.col("rejected")))
+    typed = tracks.typed_catalog(back.filter(~F.col("rejected")), drop_unparsed=False)
     typed.write.mode("overwrite").parquet(f"{folder}/tracks")
     return spark.read.parquet(f"{folder}/tracks")
 
+
+
+def artist_average_chart_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per individual artist: lines and mean adjusted chart rank, best first."""
+    return tracks.artist_average_chart_rank(load_catalog(spark, tables_dir))
+
+
+ARTIST_AVERAGE_CHART_RANK_SQL = f"""
+WITH lines AS (
+  SELECT track_id, artist_names,
+         {_penalized_sql('in_spotify_charts')} + {_penalized_sql('in_apple_charts')}
+          + {_penalized_sql('in_deezer_charts')} AS line_rank
+  FROM track_catalog WHERE artist_names IS NOT NULL),
+names AS (
+  SELECT DISTINCT track_id, line_rank, trim(name, ' ') AS artist
+  FROM (SELECT track_id, line_rank, unnest(string_split(artist_names, ',')) AS name FROM lines)
+  WHERE trim(name, ' ') <> '')
+SELECT artist, COUNT(*) AS lines, CAST(SUM(line_rank) AS DOUBLE) / (3 * COUNT(*)) AS mean_rank
+FROM names GROUP BY artist ORDER BY mean_rank ASC, artist ASC
+"""

@@ -177,3 +177,22 @@ def test_distinct_customer_estimate(messages, raw_rows):
     exact = len({parsed(r)[2] for r in raw_rows if parsed(r)[2] is not None})
     estimate = orders.approx_distinct_customers(messages).first()[0]
     assert abs(estimate - exact) <= 0.02 * exact
+
+
+def test_spend_percentiles_within_rank_bounds(messages, raw_rows):
+    records = orders.order_records(messages)
+    amounts = {}
+    for r in unique_rows(raw_rows):
+        _, amount, customer = parsed(r)
+        if customer is not None and amount is not None:
+            amounts.setdefault(customer, []).append(amount)
+    got = {r.customer_id: r for r in orders.customer_spend_percentiles(records).collect()}
+    assert set(got) == set(amounts)
+    for customer, values in amounts.items():
+        values.sort()
+        n = len(values)
+        row = got[customer]
+        assert row.orders == n
+        for p, value in ((0.5, row.median_amount), (0.9, row.p90_amount)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == value]
+            assert any(abs(rank - p * n) <= max(1, 0.01 * n) for rank in ranks), (customer, p, value)
