@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import offsets, orders
 from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table
-from kestrel.sources.topics import ENVELOPE_COLUMNS
+from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from kestrel.plans.streams import order_stream
 from kestrel.storage import job_folder
+from kestrel.streaming.orders import start_group_reader
+from kestrel.streaming.sinks import run_until_caught_up
 
 # Consumer group whose committed positions the resume job follows by default.
 DEFAULT_GROUP = "dashboard-feed"
@@ -196,10 +199,16 @@ FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition" WHERE
 def resume_from_committed_offsets(
     spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP
 ) -> DataFrame:
-    """Records a consumer group reads when it resumes from its last commits."""
-    positions = offsets.resume_positions(load_commits(spark, tables_dir), group_id)
-    unique = orders.distinct_envelopes(load_messages(spark, tables_dir))
-    return offsets.records_from_positions(unique, positions).select(*ENVELOPE_COLUMNS)
+    """Records a consumer group reads when it resumes from its last commits.
+
+    Streams the topic table from the group's committed positions, writing
+    the records it reads and committing the group's new positions after
+    every batch; returns the records read.
+    """
+    folder = job_folder(spark, "resume_from_committed_offsets")
+    query = start_group_reader(order_stream(spark, tables_dir), load_commits(spark, tables_dir), group_id, folder)
+    run_until_caught_up(query)
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/records").select(*ENVELOPE_COLUMNS)
 
 
 RESUME_FROM_COMMITTED_OFFSETS_SQL = """

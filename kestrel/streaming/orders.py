@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kestrel.functions.messages import json_to_map, order_columns
-from kestrel.operators import orders
+from kestrel.operators import offsets, orders
 from kestrel.operators.ordering import running_totals
 from kestrel.sources.topics import RECORD_ID
 from kestrel.streaming.sinks import BATCH, NamedTable, batch_folder, batch_writer
@@ -257,3 +257,45 @@ def start_running_order_stats(
     """Emit the overall count, sum and mean after every order, batch by batch."""
     records = unique_records(source, redelivery_horizon)
     return _batches_to_folder(records, folder, "append", trigger, name, sink=RunningStatsWriter(folder))
+
+
+class GroupReader:
+    """``foreachBatch`` function for a consumer group reading the topic.
+
+    Each batch's records go to ``<folder>/records/batch_id=<n>`` and the
+    group's new positions (one past the largest offset read per partition)
+    are appended to the commit log at ``<folder>/commits/batch_id=<n>``; both
+    are overwritten if Spark retries the batch.
+    """
+
+    def __init__(self, folder: str, group_id: str):
+        self.folder = folder.rstrip("/")
+        self.group_id = group_id
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/records", batch_id))
+        written = batch.sparkSession.read.parquet(batch_folder(f"{self.folder}/records", batch_id))
+        commits = offsets.next_commits(written, self.group_id, F.current_timestamp())
+        commits.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/commits", batch_id))
+
+
+def start_group_reader(
+    source: DataFrame,
+    commits: DataFrame,
+    group_id: str,
+    folder: str,
+    trigger: Mapping | None = None,
+    name: str | None = None,
+    redelivery_horizon: str | None = None,
+) -> StreamingQuery:
+    """Read the topic from a consumer group's committed positions, committing as it goes.
+
+    The group's resume positions are read once from the commit log and kept
+    in the checkpoint folder; records before them are skipped, each record is
+    read once, and every batch appends the group's new positions.
+    """
+    positions = offsets.resume_positions(commits, group_id).checkpoint(eager=True)
+    unread = offsets.records_from_positions(source, positions)
+    return _batches_to_folder(
+        unique_envelopes(unread, redelivery_horizon), folder, "append", trigger, name, sink=GroupReader(folder, group_id)
+    )

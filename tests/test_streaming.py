@@ -133,3 +133,23 @@ def test_stateless_streams_keep_every_row(spark, landed):
     parsed = spark.read.parquet(f"{folder}/parsed/table")
     assert rows_of(parsed) == rows_of(orders.parse_orders(every))
     assert parsed.filter(F.col("order_id").isNull()).count() > 0
+
+
+def test_group_reader_resumes_and_commits(spark, landed):
+    pieces, every = landed
+    folder = job_folder(spark, "stream_group_test")
+    land(spark, folder, pieces, PIECES)
+    ends = every.groupBy("topic", "partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"))
+    middle = ends.select(
+        F.lit("g").alias("group_id"), "topic", "partition",
+        ((F.col("first") + F.col("last")) / 2).cast("bigint").alias("committed_offset"),
+        F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"),
+    )
+    run_until_caught_up(streams.start_group_reader(source(spark, folder), middle, "g", f"{folder}/job"), 120)
+    read = spark.read.parquet(f"{folder}/job/records")
+    want = orders.distinct_envelopes(every).join(middle.select("topic", "partition", "committed_offset"), ["topic", "partition"])
+    want = want.filter(F.col("offset") >= F.col("committed_offset"))
+    assert read.count() == want.count() and read.count() > 0
+    commits = spark.read.parquet(f"{folder}/job/commits")
+    newest = commits.groupBy("partition").agg(F.max("committed_offset").alias("c"))
+    assert rows_of(newest) == rows_of(ends.select("partition", (F.col("last") + 1).alias("c")))
