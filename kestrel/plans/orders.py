@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import offsets, orders
-from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table
+from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table, spread
 from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from kestrel.plans.streams import order_stream
 from kestrel.storage import job_folder
@@ -26,8 +26,10 @@ from kestrel.streaming.sinks import run_until_caught_up
 DEFAULT_GROUP = "dashboard-feed"
 
 
-def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, ORDER_MESSAGES)
+def load_messages(spark: SparkSession, tables_dir: str, parse: bool = True) -> DataFrame:
+    """The topic table; spread over all cores when its payloads will be parsed."""
+    messages = read_table(spark, tables_dir, ORDER_MESSAGES)
+    return spread(messages) if parse else messages
 
 
 def load_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +135,7 @@ def order_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records at least a minute older than an earlier record of their partition."""
-    envelopes = load_messages(spark, tables_dir).select("topic", "partition", "offset", "timestamp")
+    envelopes = load_messages(spark, tables_dir, parse=False).select("topic", "partition", "offset", "timestamp")
     return orders.late_records(envelopes.dropDuplicates(["topic", "partition", "offset"]))
 
 
@@ -150,7 +152,7 @@ FROM w WHERE epoch_us(prev_max) - epoch_us("timestamp") >= 60000000
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: records, offset range, gaps and redeliveries."""
-    return orders.partition_offset_summary(load_messages(spark, tables_dir))
+    return orders.partition_offset_summary(load_messages(spark, tables_dir, parse=False))
 
 
 PARTITION_OFFSET_SUMMARY_SQL = """
@@ -169,7 +171,7 @@ def dedup_replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     The output folder is fixed per input folder and overwritten, so rerunning
     over the same input leaves the same records exactly once.
     """
-    unique = orders.distinct_envelopes(load_messages(spark, tables_dir))
+    unique = orders.distinct_envelopes(load_messages(spark, tables_dir, parse=False))
     folder = job_folder(spark, "dedup_replayed_messages", run=_folder_tag(tables_dir))
     unique.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder).select(*ENVELOPE_COLUMNS)
@@ -180,7 +182,8 @@ DEDUP_REPLAYED_MESSAGES_SQL = "SELECT DISTINCT * FROM order_messages"
 
 def consumer_group_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition: committed position, partition end and lag."""
-    return offsets.consumer_group_lag(load_commits(spark, tables_dir), load_messages(spark, tables_dir))
+    messages = load_messages(spark, tables_dir, parse=False)
+    return offsets.consumer_group_lag(load_commits(spark, tables_dir), messages)
 
 
 CONSUMER_GROUP_LAG_SQL = """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import orders
 from kestrel.operators.ordering import global_positions
 from kestrel.sources.tables import ORDER_MESSAGES, table_path
-from kestrel.sources.topics import ENVELOPE_COLUMNS, read_topic_stream
+from kestrel.sources.topics import ENVELOPE_COLUMNS, read_topic, read_topic_stream
 from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
 from kestrel.streaming.sinks import (
@@ -41,7 +41,18 @@ def table_glob(tables_dir: str, name: str) -> str:
 
 
 def order_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return read_topic_stream(spark, table_glob(tables_dir, ORDER_MESSAGES), max_files_per_trigger=max_files_per_trigger)
+    """The topic table as a stream from its earliest record.
+
+    When the table is small enough to be read in fewer tasks than there are
+    cores (one file with one row group), each batch is spread over all cores
+    so the payload parsing runs in parallel; a large table is read as is.
+    """
+    path = table_glob(tables_dir, ORDER_MESSAGES)
+    stream = read_topic_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    if read_topic(spark, path).rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def stream_parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
