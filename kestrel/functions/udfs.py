@@ -57,3 +57,27 @@ def map_entry_udf(fields: Column | str, key: str) -> Column:
 def python_int_udf(text: Column | str) -> Column:
     """A cell read by :func:`python_int_or_zero`, declared as bigint."""
     return apply_udf(python_int_or_zero, text, return_type=LongType())
+
+
+def map_batches(df, fn: Callable, schema: str):
+    """Apply a user's function to every Arrow record batch of ``df``.
+
+    ``fn`` takes and returns a ``pyarrow.RecordBatch``; it runs once per
+    batch on the executors, never row by row, and the result has ``schema``.
+    For arithmetic a column expression such as ``col * col`` is faster still.
+    """
+
+    def run(batches):
+        for batch in batches:
+            yield fn(batch)
+
+    return df.mapInArrow(run, schema)
+
+
+def square_values(batch):
+    """Square every value of the batch's first column, keeping its name (an example function)."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    column = batch.column(0)
+    return pa.RecordBatch.from_arrays([pc.multiply(column, column)], names=[batch.schema.names[0]])
