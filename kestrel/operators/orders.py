@@ -177,17 +177,20 @@ def reused_order_ids(records: DataFrame) -> DataFrame:
     )
 
 
-def key_payload_mismatch(records_with_key: DataFrame) -> DataFrame:
+def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     """Records whose key does not name the order id of their payload.
 
     A key matches when it is ``order-`` followed by digits (zero padding
-    allowed) whose value equals the payload's ``order_id``.
+    allowed) whose value equals the payload's ``order_id``.  Copies of a
+    record are identical, so the test runs row by row first and only the
+    few mismatching rows are deduplicated, which spares a shuffle of every
+    record.
     """
+    order_id = order_columns(json_to_map("value"), {"order_id": "bigint"})[0]
+    tested = messages.select(*RECORD_ID, decode_utf8("key").alias("key_text"), order_id)
     named = key_order_id("key_text")
-    mismatch = named.isNull() | (named != F.col("order_id"))
-    return records_with_key.filter(F.col("order_id").isNotNull() & mismatch).select(
-        "partition", "offset", "key_text", "order_id"
-    )
+    mismatch = F.col("order_id").isNotNull() & (named.isNull() | (named != F.col("order_id")))
+    return tested.filter(mismatch).dropDuplicates(RECORD_ID).select("partition", "offset", "key_text", "order_id")
 
 
 def quarantine_reason(fields_present: DataFrame) -> DataFrame:
@@ -212,25 +215,28 @@ def tag_order_records(messages: DataFrame) -> DataFrame:
 
 
 def late_records(
-    records: DataFrame, threshold_seconds: int = LATE_THRESHOLD_SECONDS, block: int = OFFSET_BLOCK
+    messages: DataFrame, threshold_seconds: int = LATE_THRESHOLD_SECONDS, block: int = OFFSET_BLOCK
 ) -> DataFrame:
     """Records whose timestamp lags the latest earlier timestamp of their partition.
 
     Lateness is the largest timestamp among records with smaller offsets in
-    the same topic partition, minus the record's own timestamp.  One topic
-    partition can hold a large share of all records, so the running maximum
-    is not a window over a whole partition: offsets are cut into blocks of
-    at most ``block`` records, each block's maximum is taken, the maximum of
-    all earlier blocks is carried in from that small per-block table, and
-    the window runs only inside a block.
+    the same topic partition, minus the record's own timestamp; copies of a
+    record count once.  One topic partition can hold a large share of all
+    records, so the running maximum is not a window over a whole partition:
+    offsets are cut into blocks of at most ``block`` records, each block's
+    maximum is taken (straight from the input, as copies cannot change a
+    maximum, so only one side pays for removing copies), the maximum of all
+    earlier blocks is carried in from that small per-block table, and the
+    window runs only inside a block.
     """
-    keyed = records.select(*RECORD_ID, "timestamp").withColumn("_block", F.expr(f"offset div {int(block)}"))
+    keyed = messages.select(*RECORD_ID, "timestamp").withColumn("_block", F.expr(f"offset div {int(block)}"))
     part = ["topic", "partition"]
     per_block = keyed.groupBy(*part, "_block").agg(F.max("timestamp").alias("_block_max"))
     earlier_blocks = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(*part, "_block", F.max("_block_max").over(earlier_blocks).alias("_carried"))
     inside = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    joined = keyed.join(carried, [*part, "_block"])
+    records = keyed.dropDuplicates(RECORD_ID)
+    joined = records.join(carried, [*part, "_block"])
     latest_before = F.greatest(F.col("_carried"), F.max("timestamp").over(inside))
     lateness = F.unix_micros(latest_before) - F.unix_micros(F.col("timestamp"))
     return (

@@ -84,7 +84,7 @@ def reused_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose key does not name the order id in their payload."""
-    return orders.key_payload_mismatch(records(spark, tables_dir, with_key=True))
+    return orders.key_payload_mismatch(load_messages(spark, tables_dir))
 
 
 def running_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,8 +135,7 @@ def order_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records at least a minute older than an earlier record of their partition."""
-    envelopes = load_messages(spark, tables_dir, parse=False).select("topic", "partition", "offset", "timestamp")
-    return orders.late_records(envelopes.dropDuplicates(["topic", "partition", "offset"]))
+    return orders.late_records(load_messages(spark, tables_dir, parse=False))
 
 
 LATE_MESSAGE_REPORT_SQL = """

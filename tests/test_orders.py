@@ -60,8 +60,7 @@ def test_running_stats_match_a_sequential_pass(spark, messages, raw_rows):
 
 
 def test_late_records_match_brute_force(messages, raw_rows):
-    records = orders.order_records(messages)
-    got = {(r.partition, r.offset): r.lateness_us for r in orders.late_records(records, 60, block=16).collect()}
+    got = {(r.partition, r.offset): r.lateness_us for r in orders.late_records(messages, 60, block=16).collect()}
     want = {}
     by_partition = {}
     for r in unique_rows(raw_rows):
@@ -138,8 +137,9 @@ def test_key_mismatch_and_reused_ids(spark):
         record(1, 1, 20, order_id=12, amount=5, customer=8, key=None),
         record(1, 2, 30, order_id=3, amount=5, customer=8),
     ]
-    records = orders.order_records(spark.createDataFrame(rows, ENVELOPE), with_key=True)
-    mismatched = sorted((r.partition, r.offset) for r in orders.key_payload_mismatch(records).collect())
+    messages = spark.createDataFrame(rows + rows[1:2], ENVELOPE)
+    records = orders.order_records(messages, with_key=True)
+    mismatched = sorted((r.partition, r.offset) for r in orders.key_payload_mismatch(messages).collect())
     assert mismatched == [(0, 2), (1, 1)]
     reused = orders.reused_order_ids(records).collect()
     assert [(r.order_id, r.records, r.customers) for r in reused] == [(12, 3, 2)]
