@@ -3,6 +3,7 @@
 from kestrel.functions.messages import (
     ORDER_FIELDS,
     field_as,
+    first_wins,
     json_to_map,
     key_order_id,
     map_lookup,
@@ -43,6 +44,7 @@ __all__ = [
     "distinct_names",
     "exact_sum_as_double",
     "field_as",
+    "first_wins",
     "integer_or_default",
     "json_to_map",
     "key_order_id",

@@ -44,6 +44,19 @@ def json_to_map(value: Column | str) -> Column:
     return F.from_json(decode_utf8(value), PAYLOAD_MAP_TYPE, {"allowSingleQuotes": "true"})
 
 
+def first_wins(fields: Column | str) -> Column:
+    """The same map without the later entries of a repeated name.
+
+    Lookups in Spark already return the first entry, but a map handed to
+    Python becomes a dict, where the last entry would win; dropping the
+    repeats first keeps both views in agreement.
+    """
+    entries = F.map_entries(as_column(fields))
+    keys = F.map_keys(as_column(fields))
+    unique = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, 1, i), entry["key"]))
+    return F.when(as_column(fields).isNotNull(), F.map_from_entries(unique))
+
+
 def map_lookup(fields: Column | str, key: str) -> Column:
     """One entry of a parsed payload; NULL when the map or the entry is missing."""
     return as_column(fields)[key]

@@ -9,8 +9,10 @@ default text type, and a typed integer reader with Python's literal rules.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType
@@ -20,6 +22,11 @@ from kestrel.functions.text import as_column
 LONG_MIN = -(1 << 63)
 LONG_MAX = (1 << 63) - 1
 
+# The functions of this module travel to the Python workers by value, so the
+# example functions run even where kestrel itself is not installed on the
+# executors.  The rest of the library runs in the JVM and needs no shipping.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def apply_udf(fn: Callable, *args: Column | str, return_type: DataType | str | None = None) -> Column:
     """Apply ``fn`` row by row over Arrow batches; the result type defaults to string."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kestrel.functions import (
     composite_rank,
     decode_utf8,
+    first_wins,
     integer_or_default,
     json_to_map,
     key_order_id,
@@ -170,8 +171,13 @@ def test_json_to_map(spark):
 
 
 def test_repeated_name_keeps_first_value(spark):
-    df = spark.createDataFrame([(b'{"amount": 1, "amount": 2}',)], "v binary")
+    df = spark.createDataFrame([(b'{"amount": 1, "amount": 2, "b": 3, "amount": 4}',), (None,)], "v binary")
     assert df.select(json_to_map("v")["amount"]).first()[0] == "1"
+    unique = [r[0] for r in df.select(first_wins(json_to_map("v"))).collect()]
+    assert unique == [{"amount": "1", "b": "3"}, None]
+    from kestrel.functions.udfs import map_entry_udf
+
+    assert df.select(map_entry_udf(first_wins(json_to_map("v")), "amount")).first()[0] == "1"
 
 
 def test_order_fields(spark):
