@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.storage import ensure_checkpoint_dir
+
 RANGE = "_range"
 
 
@@ -40,6 +42,7 @@ def ranged(df: DataFrame, order: Sequence[Column | str], ranges: int | None = No
     """Rows range-partitioned on ``order``, tagged with their range, checkpointed."""
     sort = [_sort_column(c) for c in order]
     spread = df.repartitionByRange(_range_count(df, ranges), *sort)
+    ensure_checkpoint_dir(df.sparkSession)
     return spread.withColumn(RANGE, F.spark_partition_id()).checkpoint(eager=True)
 
 

@@ -22,6 +22,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.storage import ensure_checkpoint_dir
+
 ENVELOPE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
@@ -128,6 +130,7 @@ def read_topic_stream_latest(
         return read_topic_stream(spark, kafka=options)
     present = read_topic(spark, path=path)
     ends = present.groupBy("topic", "partition").agg(F.max("offset").alias("_seen_until"))
+    ensure_checkpoint_dir(spark)
     ends = ends.checkpoint(eager=True)
     stream = read_topic_stream(spark, path=path, max_files_per_trigger=max_files_per_trigger)
     joined = stream.join(F.broadcast(ends), ["topic", "partition"], "left")

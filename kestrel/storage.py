@@ -33,3 +33,14 @@ def job_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
     overwrites its own output instead of adding a copy.
     """
     return f"{shared_root(spark)}/kestrel/{job}/{run or uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write under the session's shared folder.
+
+    Spark sets the context's checkpoint folder from ``spark.checkpoint.dir``
+    at start-up; when the setting was given later, apply it now.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_root(spark))

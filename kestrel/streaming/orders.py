@@ -28,6 +28,7 @@ from kestrel.functions.messages import json_to_map, order_columns
 from kestrel.operators import offsets, orders
 from kestrel.operators.ordering import running_totals
 from kestrel.sources.topics import RECORD_ID
+from kestrel.storage import ensure_checkpoint_dir
 from kestrel.streaming.sinks import BATCH, NamedTable, batch_folder, batch_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -294,6 +295,7 @@ def start_group_reader(
     in the checkpoint folder; records before them are skipped, each record is
     read once, and every batch appends the group's new positions.
     """
+    ensure_checkpoint_dir(source.sparkSession)
     positions = offsets.resume_positions(commits, group_id).checkpoint(eager=True)
     unread = offsets.records_from_positions(source, positions)
     return _batches_to_folder(
