@@ -95,3 +95,20 @@ def test_positions_are_consecutive_with_ties(spark):
     ordered = sorted(ranked, key=lambda r: r.pos)
     assert [r.pos for r in ordered] == list(range(1, 51))
     assert [(r.score, r.id) for r in ordered] == sorted(((r.score, r.id) for r in ranked), key=lambda t: (-t[0], t[1]))
+
+
+def test_hot_timestamp_is_split_across_ranges(spark):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.ordering import ranged
+
+    # A third of the rows share one timestamp; ties are broken by partition and offset.
+    rows = [(0 if i % 3 == 0 else i, i % 4, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "ts bigint, partition int, offset bigint")
+    tagged = ranged(df, ["ts", "partition", "offset"], ranges=6)
+    sizes = [r["count"] for r in tagged.groupBy("_range").count().collect()]
+    assert len(sizes) == 6 and max(sizes) < 200
+    ranked = running_totals(df, ["ts", "partition", "offset"], position="pos", ranges=6)
+    got = [(r.ts, r.partition, r.offset) for r in ranked.orderBy("pos").collect()]
+    assert got == sorted(rows)
+    assert ranked.agg(F.max("pos")).first()[0] == 600
