@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.messages import (
     ORDER_FIELDS,
+    first_wins,
     json_to_map,
     key_order_id,
     order_columns,
@@ -61,8 +62,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def payload_maps(messages: DataFrame) -> DataFrame:
-    """Each message's payload parsed into a string map (NULL when not an object)."""
-    return messages.select("partition", "offset", json_to_map("value").alias("fields"))
+    """Each message's payload parsed into a string map (NULL when not an object).
+
+    A name repeated in the payload keeps only its first value, so the map
+    reads the same wherever it goes, Python dicts included.
+    """
+    return messages.select("partition", "offset", first_wins(json_to_map("value")).alias("fields"))
 
 
 def parse_orders(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
