@@ -1,0 +1,53 @@
+"""Combining redelivered copies inside each task before a stream's deduplication.
+
+In a batch job Spark removes copies with a partial aggregation, so every task
+sends at most one row per record to the shuffle.  A stream's deduplication
+is a stateful operator without that map-side step: every copy crosses the
+shuffle and all copies of one record land in the same task.  When a record
+was delivered thousands of times, that one task would receive them all.
+
+:func:`combine_copies` restores the map-side step for streams: each Arrow
+batch (``spark.sql.execution.arrow.maxRecordsPerBatch`` rows) keeps only the
+first row of every record id before the shuffle.  The work is vectorised in
+Arrow; rows are not handled one at a time in Python.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from kestrel.sources.topics import RECORD_ID
+
+# The batch function runs in the Python workers; ship it by value so the
+# executors need no installed copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def first_of_each(batches: Iterator, keys: Sequence[str]) -> Iterator:
+    """Yield each Arrow batch with only the first row of every key."""
+    import numpy as np
+    import pyarrow as pa
+
+    for batch in batches:
+        if batch.num_rows < 2:
+            yield batch
+            continue
+        table = pa.Table.from_batches([batch]).append_column(
+            "_row", pa.array(np.arange(batch.num_rows, dtype=np.int64))
+        )
+        firsts = table.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
+        keep = np.sort(firsts.column("_row_min").to_numpy())
+        if len(keep) == batch.num_rows:
+            yield batch
+        else:
+            yield batch.take(pa.array(keep))
+
+
+def combine_copies(stream: DataFrame, keys: Sequence[str] = RECORD_ID) -> DataFrame:
+    """Drop repeated record ids within each Arrow batch of each task (a stateless step)."""
+    names = list(keys)
+    return stream.mapInArrow(lambda batches: first_of_each(batches, names), stream.schema)

@@ -29,6 +29,7 @@ from kestrel.operators import offsets, orders
 from kestrel.operators.ordering import running_totals
 from kestrel.sources.topics import RECORD_ID
 from kestrel.storage import ensure_checkpoint_dir
+from kestrel.streaming.copies import combine_copies
 from kestrel.streaming.sinks import BATCH, NamedTable, batch_folder, batch_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -39,21 +40,33 @@ def _with_trigger(writer: DataStreamWriter, trigger: Mapping | None, name: str |
     return writer.queryName(name) if name else writer
 
 
-def unique_records(source: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def unique_records(
+    source: DataFrame, redelivery_horizon: str | None = None, combine: bool = True
+) -> DataFrame:
     """Parsed order records with redelivered copies removed, as a stream.
 
+    Copies are first combined inside each task (:func:`combine_copies`), so
+    a record delivered many times does not flood one task of the shuffle;
+    pass ``combine=False`` for a Kafka source, which reads every offset once
+    per query and so never yields copies.
     Without ``redelivery_horizon`` every record id is remembered; with it,
     ids are forgotten once the stream's event time has moved that far past
     them (records older than that are then dropped by Spark as too late).
     """
     parsed = source.select(*RECORD_ID, "timestamp", *order_columns(json_to_map("value")))
+    if combine:
+        parsed = combine_copies(parsed)
     if redelivery_horizon:
         return parsed.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
     return parsed.dropDuplicates(RECORD_ID)
 
 
-def unique_envelopes(source: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Topic records in the envelope, each record once, as a stream."""
+def unique_envelopes(
+    source: DataFrame, redelivery_horizon: str | None = None, combine: bool = True
+) -> DataFrame:
+    """Topic records in the envelope, each record once, as a stream (see :func:`unique_records`)."""
+    if combine:
+        source = combine_copies(source)
     if redelivery_horizon:
         return source.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
     return source.dropDuplicates(RECORD_ID)

@@ -153,3 +153,14 @@ def test_group_reader_resumes_and_commits(spark, landed):
     commits = spark.read.parquet(f"{folder}/job/commits")
     newest = commits.groupBy("partition").agg(F.max("committed_offset").alias("c"))
     assert rows_of(newest) == rows_of(ends.select("partition", (F.col("last") + 1).alias("c")))
+
+
+def test_copies_combined_before_the_shuffle(spark):
+    from kestrel.streaming.copies import combine_copies
+
+    # One record delivered 500 times among 100 others, in two partitions.
+    rows = [("orders", 0, 1)] * 500 + [("orders", 1, i) for i in range(100)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint").repartition(2)
+    combined = combine_copies(df)
+    assert combined.count() <= 102
+    assert sorted(tuple(r) for r in combined.distinct().collect()) == sorted(set(rows))
