@@ -49,7 +49,9 @@ def first_wins(fields: Column | str) -> Column:
 
     Lookups in Spark already return the first entry, but a map handed to
     Python becomes a dict, where the last entry would win; dropping the
-    repeats first keeps both views in agreement.
+    repeats first keeps both views in agreement.  Pass a column that holds
+    the map rather than the parsing expression itself: the lambdas below
+    refer to the map once per entry.
     """
     entries = F.map_entries(as_column(fields))
     keys = F.map_keys(as_column(fields))

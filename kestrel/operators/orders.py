@@ -67,7 +67,10 @@ def payload_maps(messages: DataFrame) -> DataFrame:
     A name repeated in the payload keeps only its first value, so the map
     reads the same wherever it goes, Python dicts included.
     """
-    return messages.select("partition", "offset", first_wins(json_to_map("value")).alias("fields"))
+    parsed = messages.select("partition", "offset", json_to_map("value").alias("fields"))
+    # A separate projection, so the lambdas inside first_wins read the parsed
+    # column instead of parsing the payload again for every entry.
+    return parsed.withColumn("fields", first_wins("fields"))
 
 
 def parse_orders(messages: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:

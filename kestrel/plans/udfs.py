@@ -12,7 +12,8 @@ from kestrel.sources.tables import ORDER_MESSAGES, TRACK_CATALOG, read_table, sp
 def udf_default_string(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's ``customer_id`` entry, looked up by a Python function."""
     messages = spread(read_table(spark, tables_dir, ORDER_MESSAGES))
-    parsed = messages.select("partition", "offset", first_wins(json_to_map("value")).alias("fields"))
+    parsed = messages.select("partition", "offset", json_to_map("value").alias("fields"))
+    parsed = parsed.withColumn("fields", first_wins("fields"))
     return parsed.select("partition", "offset", map_entry_udf("fields", "customer_id").alias("customer_id"))
 
 
