@@ -223,7 +223,10 @@ def tag_order_records(messages: DataFrame) -> DataFrame:
 
 
 def late_records(
-    messages: DataFrame, threshold_seconds: int = LATE_THRESHOLD_SECONDS, block: int = OFFSET_BLOCK
+    messages: DataFrame,
+    threshold_seconds: int = LATE_THRESHOLD_SECONDS,
+    block: int = OFFSET_BLOCK,
+    seen_before: DataFrame | None = None,
 ) -> DataFrame:
     """Records whose timestamp lags the latest earlier timestamp of their partition.
 
@@ -236,12 +239,20 @@ def late_records(
     maximum, so only one side pays for removing copies), the maximum of all
     earlier blocks is carried in from that small per-block table, and the
     window runs only inside a block.
+
+    ``seen_before`` (``topic, partition, seen_max``) gives, per partition,
+    the latest timestamp of records read before these, as a stream does
+    from one batch to the next.
     """
     keyed = messages.select(*RECORD_ID, "timestamp").withColumn("_block", F.expr(f"offset div {int(block)}"))
     part = ["topic", "partition"]
     per_block = keyed.groupBy(*part, "_block").agg(F.max("timestamp").alias("_block_max"))
     earlier_blocks = Window.partitionBy(*part).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.select(*part, "_block", F.max("_block_max").over(earlier_blocks).alias("_carried"))
+    if seen_before is not None:
+        carried = carried.join(F.broadcast(seen_before), part, "left").select(
+            *part, "_block", F.greatest("_carried", "seen_max").alias("_carried")
+        )
     inside = Window.partitionBy(*part, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     records = keyed.dropDuplicates(RECORD_ID)
     joined = records.join(carried, [*part, "_block"])

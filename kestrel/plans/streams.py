@@ -154,3 +154,11 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = run_until_caught_up(streams.start_console(parsed, "append"))
     progress = [(p.batchId, p.numInputRows) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+
+
+def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records at least a minute older than an earlier record of their partition, found as they arrive."""
+    folder = job_folder(spark, "stream_late_records")
+    run_until_caught_up(streams.start_late_records(order_stream(spark, tables_dir), folder))
+    late = spark.read.schema("partition int, offset bigint, timestamp timestamp, lateness_us bigint, batch_id bigint")
+    return late.parquet(f"{folder}/late").drop("batch_id")

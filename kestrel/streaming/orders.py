@@ -314,3 +314,53 @@ def start_group_reader(
     return _batches_to_folder(
         unique_envelopes(unread, redelivery_horizon), folder, "append", trigger, name, sink=GroupReader(folder, group_id)
     )
+
+
+class LateRecordsWriter:
+    """``foreachBatch`` function reporting late records batch by batch.
+
+    Each batch is checked with the batch operator
+    (:func:`kestrel.operators.orders.late_records`), starting from every
+    partition's latest timestamp in earlier batches.  Those maxima are one
+    row per topic partition; each batch writes the updated set under its
+    batch id, so a retried batch reads the same starting point and
+    overwrites its own output.  Offsets of a partition are taken to arrive
+    in increasing order from batch to batch, as a Kafka partition delivers
+    them.
+    """
+
+    def __init__(self, folder: str, threshold_seconds: int = orders.LATE_THRESHOLD_SECONDS):
+        self.folder = folder.rstrip("/")
+        self.threshold_seconds = threshold_seconds
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = self._seen_before(spark, batch_id)
+        late = orders.late_records(batch, self.threshold_seconds, seen_before=seen)
+        late.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/late", batch_id))
+        maxima = batch.groupBy("topic", "partition").agg(F.max("timestamp").alias("seen_max"))
+        if seen is not None:
+            maxima = maxima.unionByName(seen).groupBy("topic", "partition").agg(F.max("seen_max").alias("seen_max"))
+        maxima.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/maxima", batch_id))
+
+    def _seen_before(self, spark, batch_id: int) -> DataFrame | None:
+        if batch_id == 0:
+            return None
+        schema = f"topic string, partition int, seen_max timestamp, {BATCH} bigint"
+        maxima = spark.read.schema(schema).parquet(f"{self.folder}/maxima").filter(F.col(BATCH) < batch_id)
+        latest = maxima.agg(F.max(BATCH)).scalar()
+        return maxima.filter(F.col(BATCH) == latest).drop(BATCH)
+
+
+def start_late_records(
+    source: DataFrame,
+    folder: str,
+    trigger: Mapping | None = None,
+    name: str | None = None,
+    threshold_seconds: int = orders.LATE_THRESHOLD_SECONDS,
+    redelivery_horizon: str | None = None,
+) -> StreamingQuery:
+    """Report records that lag an earlier record of their partition, as they arrive."""
+    records = unique_envelopes(source, redelivery_horizon).select(*RECORD_ID, "timestamp")
+    writer = LateRecordsWriter(folder, threshold_seconds)
+    return _batches_to_folder(records, folder, "append", trigger, name, sink=writer)

@@ -164,3 +164,23 @@ def test_copies_combined_before_the_shuffle(spark):
     combined = combine_copies(df)
     assert combined.count() <= 102
     assert sorted(tuple(r) for r in combined.distinct().collect()) == sorted(set(rows))
+
+
+def test_late_records_found_across_batches(spark):
+    from kestrel.operators.orders import late_records
+    from records import record
+
+    # Offsets rise batch by batch; record (0, 5) lags a record read in an earlier batch.
+    pieces = [
+        [record(0, 1, 100, key="a", raw=b"{}"), record(0, 2, 500, key="b", raw=b"{}"), record(1, 1, 50, key="c", raw=b"{}")],
+        [record(0, 3, 510, key="d", raw=b"{}"), record(0, 4, 300, key="e", raw=b"{}"), record(1, 2, -20, key="f", raw=b"{}")],
+        [record(0, 5, 200, key="g", raw=b"{}"), record(0, 5, 200, key="g", raw=b"{}"), record(1, 3, 60, key="h", raw=b"{}")],
+    ]
+    folder = job_folder(spark, "stream_late_test")
+    land(spark, folder, pieces, 3)
+    run_until_caught_up(streams.start_late_records(source(spark, folder), f"{folder}/job"), 120)
+    streamed = spark.read.parquet(f"{folder}/job/late").select("partition", "offset", "lateness_us")
+    every = spark.createDataFrame([r for p in pieces for r in p], ENVELOPE)
+    batch = late_records(every).select("partition", "offset", "lateness_us")
+    assert rows_of(streamed) == rows_of(batch)
+    assert sorted((r[0], r[1]) for r in rows_of(streamed)) == [(0, 4), (0, 5), (1, 2)]
