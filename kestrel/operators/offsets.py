@@ -84,3 +84,20 @@ def next_commits(batch: DataFrame, group_id: str, commit_time) -> DataFrame:
         F.lit(commit_time).cast("timestamp").alias("commit_time"),
         F.lit(None).cast("string").alias("metadata"),
     )
+
+
+def kafka_starting_offsets(commits: DataFrame, group_id: str) -> str:
+    """Kafka ``startingOffsets`` JSON that resumes ``group_id`` from its latest commits.
+
+    The positions are one row per topic partition, so collecting them to
+    build the option is bounded by the topic's layout, not its volume.
+    Partitions the group never committed start from their earliest record
+    (``-2`` in Kafka's notation).
+    """
+    import json
+
+    positions = resume_positions(commits, group_id).collect()
+    starts: dict[str, dict[str, int]] = {}
+    for row in positions:
+        starts.setdefault(row["topic"], {})[str(row["partition"])] = int(row["resume_offset"])
+    return json.dumps(starts, sort_keys=True)

@@ -306,7 +306,10 @@ def start_group_reader(
 
     The group's resume positions are read once from the commit log and kept
     in the checkpoint folder; records before them are skipped, each record is
-    read once, and every batch appends the group's new positions.
+    read once, and every batch appends the group's new positions.  Over
+    Kafka, start the source itself at those positions instead, with
+    ``startingOffsets`` from :func:`kestrel.operators.offsets.kafka_starting_offsets`,
+    so earlier records are never fetched.
     """
     ensure_checkpoint_dir(source.sparkSession)
     positions = offsets.resume_positions(commits, group_id).checkpoint(eager=True)

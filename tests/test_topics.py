@@ -44,3 +44,22 @@ def test_folder_topic_round_trip(spark):
 def test_envelope_schema_reads_tables(spark, small_dir):
     df = read_topic(spark, path=f"{small_dir}/order_messages.parquet")
     assert [f.name for f in df.schema.fields] == [c.split()[0] for c in ENVELOPE_SCHEMA.split(", ")]
+
+
+def test_kafka_starting_offsets_from_commits(spark):
+    import datetime as dt
+    import json
+
+    from kestrel.operators.offsets import kafka_starting_offsets
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    commits = spark.createDataFrame(
+        [
+            ("g", "orders", 0, 40, t0, None),
+            ("g", "orders", 0, 35, t0 + dt.timedelta(hours=1), None),
+            ("g", "orders", 1, 7, t0, None),
+            ("other", "orders", 2, 99, t0, None),
+        ],
+        "group_id string, topic string, partition int, committed_offset bigint, commit_time timestamp, metadata string",
+    )
+    assert json.loads(kafka_starting_offsets(commits, "g")) == {"orders": {"0": 35, "1": 7}}
