@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 class ColumnClashError(ValueError):
@@ -27,3 +28,15 @@ def rename_strict(df: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     if clashes:
         raise ColumnClashError(f"rename would duplicate columns: {clashes}")
     return df.withColumnsRenamed(dict(renames))
+
+
+def project_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Project ``columns`` so that a later filter cannot evaluate them a second time.
+
+    Catalyst pushes a filter below the projection it refers to by pasting
+    the projected expressions into the condition, so an expensive one (a
+    JSON parse) would run once in the filter and again in the projection.
+    Producing the row through ``inline`` makes the columns generator output,
+    which no filter can be pushed beneath: each expression runs once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))

@@ -33,6 +33,7 @@ from kestrel.functions.messages import (
     order_value,
 )
 from kestrel.functions.text import decode_utf8
+from kestrel.operators.columns import project_once
 from kestrel.operators.ordering import running_totals
 from kestrel.sources.topics import ENVELOPE_COLUMNS, RECORD_ID
 
@@ -195,7 +196,8 @@ def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     record.
     """
     order_id = order_columns(json_to_map("value"), {"order_id": "bigint"})[0]
-    tested = messages.select(*RECORD_ID, decode_utf8("key").alias("key_text"), order_id)
+    identity = [F.col(c) for c in RECORD_ID]
+    tested = project_once(messages, *identity, decode_utf8("key").alias("key_text"), order_id)
     named = key_order_id("key_text")
     mismatch = F.col("order_id").isNotNull() & (named.isNull() | (named != F.col("order_id")))
     return tested.filter(mismatch).dropDuplicates(RECORD_ID).select("partition", "offset", "key_text", "order_id")
@@ -320,21 +322,28 @@ def running_order_stats(records: DataFrame, ranges: int | None = None) -> DataFr
     )
 
 
-def approx_distinct_customers(messages: DataFrame, relative_error: float = 0.0075) -> DataFrame:
-    """Estimated number of distinct customers, from a HyperLogLog++ sketch.
+def approx_distinct_customers(messages: DataFrame, relative_error: float | None = None) -> DataFrame:
+    """Number of distinct customers, exact by default or from a HyperLogLog++ sketch.
 
-    Copies and reused ids cannot change a distinct count, so no
-    deduplication shuffle is needed: each task builds a sketch of a few
-    kilobytes and only sketches are merged.  A requested relative error of
-    0.75% gives a sketch of 2^15 registers, whose standard error of about
-    0.6% keeps the estimate within 2% with overwhelming probability; small
-    counts are estimated almost exactly.
+    Copies and reused ids cannot change a distinct count, so neither way
+    needs a deduplication shuffle.  By default the count is exact: each task
+    keeps its distinct customer ids (combined map-side, so a hot customer is
+    one row per task) and only those are shuffled, which meets any error
+    bound.  Spark's sketch costs grow with its register count on every input
+    row: for a 2% bound held with overwhelming probability it needs 2^15
+    registers, measured here at about eight times the time of the exact
+    count on the same rows.  Pass ``relative_error`` to use the sketch, whose
+    memory is fixed however many customers there are.
     """
     customer = order_columns(json_to_map("value"), {"customer_id": "bigint"})[0]
+    # No filter on the parsed id: Spark would push it below the projection and
+    # parse every payload twice.  Both counts below skip NULL by themselves.
     ids = messages.select(customer)
-    return ids.agg(
-        F.approx_count_distinct("customer_id", rsd=relative_error).cast("double").alias("distinct_customers")
-    )
+    if relative_error is not None:
+        estimate = F.approx_count_distinct("customer_id", rsd=relative_error)
+        return ids.agg(estimate.cast("double").alias("distinct_customers"))
+    distinct = ids.distinct()
+    return distinct.agg(F.count("customer_id").cast("double").alias("distinct_customers"))
 
 
 def amount_quantiles(

@@ -196,3 +196,10 @@ def test_spend_percentiles_within_rank_bounds(messages, raw_rows):
         for p, value in ((0.5, row.median_amount), (0.9, row.p90_amount)):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert any(abs(rank - p * n) <= max(1, 0.01 * n) for rank in ranks), (customer, p, value)
+
+
+def test_distinct_customer_sketch_within_bound(messages, raw_rows):
+    exact = len({parsed(r)[2] for r in raw_rows if parsed(r)[2] is not None})
+    estimate = orders.approx_distinct_customers(messages, relative_error=0.0075).first()[0]
+    assert abs(estimate - exact) <= 0.02 * exact
+    assert orders.approx_distinct_customers(messages).first()[0] == exact

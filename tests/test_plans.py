@@ -97,3 +97,13 @@ def test_copies_combined_before_the_shuffle(spark, tables):
     assert plan.count("partial_first") >= 1 and plan.count("partial_count") >= 1
     plan = formatted(tracks.dedup_track_catalog(spark, tables))
     assert "partial_min" in plan and "partial_count" in plan
+
+
+@pytest.mark.parametrize("job", [orders.key_payload_mismatch, orders.approx_distinct_customers, orders.customer_order_summary])
+def test_payload_parsed_once(spark, tables, job):
+    plan = formatted(job(spark, tables))
+    physical = plan.split("\n\n")[0]
+    details = plan[len(physical):]
+    # Each plan node lists its expressions once in the details; one node parses.
+    nodes_parsing = [block for block in details.split("\n\n") if "from_json(" in block]
+    assert len(nodes_parsing) == 1
