@@ -233,13 +233,14 @@ class RunningStatsWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Two actions read the batch; keep it so the micro-batch is computed once.
+        batch.persist()
         priced = batch.filter(F.col("amount").isNotNull()).select(
             "timestamp", "partition", "offset", "order_id", "amount"
         )
         earlier = self._earlier_totals(spark, batch_id)
         running = running_totals(priced, ["timestamp", "partition", "offset"], sums=["amount"], position="_pos")
         rows = running.select(
-            F.lit(batch_id).cast("bigint").alias("batch"),
             "partition",
             "offset",
             "order_id",
@@ -250,6 +251,7 @@ class RunningStatsWriter:
         rows.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/rows", batch_id))
         totals = priced.agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
         totals.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/totals", batch_id))
+        batch.unpersist()
 
     def _earlier_totals(self, spark, batch_id: int) -> tuple[int, int]:
         if batch_id == 0:
@@ -338,6 +340,8 @@ class LateRecordsWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch is read by two actions and twice within the first; compute it once.
+        batch.persist()
         seen = self._seen_before(spark, batch_id)
         late = orders.late_records(batch, self.threshold_seconds, seen_before=seen)
         late.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/late", batch_id))
@@ -345,6 +349,7 @@ class LateRecordsWriter:
         if seen is not None:
             maxima = maxima.unionByName(seen).groupBy("topic", "partition").agg(F.max("seen_max").alias("seen_max"))
         maxima.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/maxima", batch_id))
+        batch.unpersist()
 
     def _seen_before(self, spark, batch_id: int) -> DataFrame | None:
         if batch_id == 0:
