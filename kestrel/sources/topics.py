@@ -54,14 +54,21 @@ def read_topic_stream(
     path: str | None = None,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream topic records from Kafka or from a folder of envelope Parquet files.
 
     With the folder transport every file present is read from the start, in
     the order the files were written, ``max_files_per_trigger`` at a time.
+    With Kafka, ``min_partitions`` splits each batch's offset ranges over at
+    least that many tasks, so a topic with few partitions still keeps a
+    large cluster busy without a shuffle.
     """
     if kafka is not None:
-        return spark.readStream.format("kafka").options(**kafka).load()
+        reader = spark.readStream.format("kafka").options(**kafka)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
+        return reader.load()
     if path is None:
         raise ValueError("give a folder path or Kafka options")
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
