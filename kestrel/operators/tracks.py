@@ -360,3 +360,23 @@ def artist_average_chart_rank(tracks: DataFrame) -> DataFrame:
     return per_artist.select("artist", "lines", mean.alias("mean_rank")).orderBy(
         F.asc("mean_rank"), F.asc("artist")
     )
+
+
+def artist_release_years(tracks: DataFrame) -> DataFrame:
+    """Per individual artist and release year: lines and parsed streams.
+
+    Lines whose release year does not read as an integer are set aside.
+    Each credit is split into distinct non-empty trimmed names; streams that
+    do not parse count as a line but add nothing to the total (NULL when no
+    line of the group parses).
+    """
+    year = read_integer("released_year", "int")
+    lines = tracks.select(
+        year.alias("released_year"),
+        scaled_decimal(STREAMS).alias("v"),
+        F.explode(distinct_names(CREDIT)).alias("artist"),
+    )
+    grouped = lines.groupBy("artist", "released_year").agg(
+        F.count(F.lit(1)).alias("tracks"), exact_sum_as_double("v").alias("total_streams")
+    )
+    return grouped.filter(F.col("released_year").isNotNull()).orderBy("artist", "released_year")

@@ -463,3 +463,23 @@ names AS (
 SELECT artist, COUNT(*) AS lines, CAST(SUM(line_rank) AS DOUBLE) / (3 * COUNT(*)) AS mean_rank
 FROM names GROUP BY artist ORDER BY mean_rank ASC, artist ASC
 """
+
+
+def artist_release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per individual artist and release year: lines and parsed streams."""
+    return tracks.artist_release_years(load_catalog(spark, tables_dir))
+
+
+ARTIST_RELEASE_YEARS_SQL = f"""
+WITH v AS (
+  SELECT track_id, artist_names, {_int_sql('released_year', 'INTEGER')} AS released_year,
+         {LENIENT_VALUE_SQL} AS v
+  FROM track_catalog WHERE artist_names IS NOT NULL),
+names AS (
+  SELECT DISTINCT track_id, released_year, v, trim(name, ' ') AS artist
+  FROM (SELECT track_id, released_year, v, unnest(string_split(artist_names, ',')) AS name FROM v)
+  WHERE trim(name, ' ') <> '')
+SELECT artist, released_year, COUNT(*) AS tracks, CAST(SUM(v) AS DOUBLE) AS total_streams
+FROM names WHERE released_year IS NOT NULL GROUP BY artist, released_year
+ORDER BY artist, released_year
+"""
