@@ -101,3 +101,35 @@ def kafka_starting_offsets(commits: DataFrame, group_id: str) -> str:
     for row in positions:
         starts.setdefault(row["topic"], {})[str(row["partition"])] = int(row["resume_offset"])
     return json.dumps(starts, sort_keys=True)
+
+
+def commit_rewinds(commits: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Commits that move a group's position backwards, and by how much.
+
+    Per group, topic and partition, commits are taken in time order (ties by
+    offset) with repeated commits counted once; a commit is a rewind when its
+    offset is below the one committed just before it, and ``reread`` is the
+    number of offsets the group will read again.  The previous commit is found
+    without gathering a group's whole history in one task
+    (:func:`kestrel.operators.ordering.previous_in_group`).
+    """
+    from kestrel.operators.ordering import previous_in_group
+
+    unique = commits.select("group_id", "topic", "partition", "commit_time", "committed_offset").distinct()
+    with_previous = previous_in_group(
+        unique,
+        ["group_id", "topic", "partition"],
+        ["commit_time", "committed_offset"],
+        ["committed_offset", "commit_time"],
+        ranges=ranges,
+    )
+    rewinds = with_previous.filter(F.col("committed_offset") < F.col("previous_committed_offset"))
+    return rewinds.select(
+        "group_id",
+        "partition",
+        "commit_time",
+        "committed_offset",
+        F.col("previous_commit_time"),
+        F.col("previous_committed_offset"),
+        (F.col("previous_committed_offset") - F.col("committed_offset")).alias("reread"),
+    )

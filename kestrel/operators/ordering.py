@@ -87,3 +87,42 @@ def global_positions(
     """Consecutive 1-based positions in ``order`` without a single-task window."""
     return running_totals(df, order, (), position=position, ranges=ranges)
 
+
+
+def previous_in_group(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    values: Sequence[str],
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add ``previous_<v>`` for each of ``values``: the value of the row before, within ``group``.
+
+    Rows are ordered by ``group`` then ``order`` (a total order).  A plain
+    ``lag`` over ``partitionBy(group)`` would put a whole group in one task,
+    and one group may hold a large share of the rows; here the rows are
+    range-partitioned on the full ordering instead, each range's last row is
+    carried to the next range through a table of one row per range, and
+    ``lag`` runs inside each range.  The first row of a group has NULLs.
+    """
+    keys = [*group, *order]
+    tagged = ranged(df, keys, ranges)
+    extra = [v for v in values if v not in keys]
+    last_of_range = tagged.groupBy(RANGE).agg(F.max(F.struct(*keys, *extra)).alias("_last"))
+    before = Window.orderBy(RANGE)
+    carried = last_of_range.select(RANGE, F.lag("_last").over(before).alias("_carried"))
+    within = Window.partitionBy(RANGE).orderBy(*keys)
+    joined = tagged.join(F.broadcast(carried), RANGE)
+    first_in_range = F.row_number().over(within) == 1
+    row_before_same = F.lit(True)
+    carried_same = F.lit(True)
+    for g in group:
+        row_before_same = row_before_same & F.lag(g).over(within).eqNullSafe(F.col(g))
+        carried_same = carried_same & F.col(f"_carried.{g}").eqNullSafe(F.col(g))
+    result = joined
+    for v in values:
+        from_row_before = F.when(row_before_same, F.lag(v).over(within))
+        from_carried = F.when(carried_same, F.col(f"_carried.{v}"))
+        previous = F.when(first_in_range, from_carried).otherwise(from_row_before)
+        result = result.withColumn(f"previous_{v}", previous)
+    return result.drop(RANGE, "_carried")

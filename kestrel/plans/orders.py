@@ -235,3 +235,20 @@ def _folder_tag(tables_dir: str) -> str:
 def customer_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer: approximate median and 90th percentile of order amounts."""
     return orders.customer_spend_percentiles(records(spark, tables_dir))
+
+
+def consumer_group_rewinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that move a consumer group's position backwards, with the offsets read again."""
+    return offsets.commit_rewinds(load_commits(spark, tables_dir))
+
+
+CONSUMER_GROUP_REWINDS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset FROM consumer_offsets),
+p AS (
+  SELECT *, LAG(committed_offset) OVER w AS previous_committed_offset,
+            LAG(commit_time) OVER w AS previous_commit_time
+  FROM c WINDOW w AS (PARTITION BY group_id, topic, "partition" ORDER BY commit_time, committed_offset))
+SELECT group_id, "partition", commit_time, committed_offset, previous_commit_time, previous_committed_offset,
+       previous_committed_offset - committed_offset AS reread
+FROM p WHERE committed_offset < previous_committed_offset
+"""

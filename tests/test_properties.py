@@ -112,3 +112,20 @@ def test_hot_timestamp_is_split_across_ranges(spark):
     got = [(r.ts, r.partition, r.offset) for r in ranked.orderBy("pos").collect()]
     assert got == sorted(rows)
     assert ranked.agg(F.max("pos")).first()[0] == 600
+
+
+def test_previous_in_group_matches_a_sequential_pass(spark):
+    import random
+
+    from kestrel.operators.ordering import previous_in_group
+
+    rng = random.Random(5)
+    # One group holds most rows, so it spans many ranges; small groups sit between them.
+    rows = [("hot" if rng.random() < 0.7 else f"g{rng.randrange(8)}", t, rng.randrange(100)) for t in range(400)]
+    df = spark.createDataFrame(rows, "grp string, t bigint, v bigint")
+    got = {(r.grp, r.t): r.previous_v for r in previous_in_group(df, ["grp"], ["t"], ["v"], ranges=7).collect()}
+    want, last = {}, {}
+    for grp, t, v in sorted(rows):
+        want[(grp, t)] = last.get(grp)
+        last[grp] = v
+    assert got == want

@@ -45,6 +45,7 @@ CASES = [
     (orders.partition_offset_summary, orders.PARTITION_OFFSET_SUMMARY_SQL, False),
     (orders.dedup_replayed_messages, orders.DEDUP_REPLAYED_MESSAGES_SQL, False),
     (orders.consumer_group_lag, orders.CONSUMER_GROUP_LAG_SQL, False),
+    (orders.consumer_group_rewinds, orders.CONSUMER_GROUP_REWINDS_SQL, False),
     (orders.resume_from_committed_offsets, orders.RESUME_FROM_COMMITTED_OFFSETS_SQL, False),
 ]
 
