@@ -1,16 +1,17 @@
-"""Positions and running totals over a total order of the whole table.
+"""Positions, running totals and previous rows over a total order of the whole table.
 
 A window with an ``ORDER BY`` but no ``PARTITION BY`` makes Spark move every
-row into a single task.  These helpers keep the work spread out:
+row into a single task, and a ``PARTITION BY`` on a hot key moves that key's
+rows into one task.  These helpers keep the work spread out:
 
 1. range-partition the rows on the ordering keys (Spark samples the keys,
    so ranges hold similar numbers of rows even when one key value is hot,
    as ties are split by the later keys);
 2. save that layout once, to the session's checkpoint folder, so both
    passes below see exactly the same ranges and the lineage is cut;
-3. total each range (one small row per range) and take an exclusive
-   running total over those few rows;
-4. run the window inside each range and add the totals of earlier ranges.
+3. summarise each range in one small row (its totals, or its last row) and
+   carry those rows forward over the few ranges;
+4. run the window inside each range and add what was carried in.
 
 The per-range table has one row per range, a number the caller chooses, so
 joining it back by broadcast has a fixed size bound.
