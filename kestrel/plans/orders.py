@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from kestrel.operators import offsets, orders
 from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table, spread
 from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from kestrel.plans.streams import order_stream
+from kestrel.plans.streams import order_stream, run_job
 from kestrel.storage import job_folder
 from kestrel.streaming.orders import start_group_reader
-from kestrel.streaming.sinks import run_until_caught_up
 
 # Consumer group whose committed positions the resume job follows by default.
 DEFAULT_GROUP = "dashboard-feed"
@@ -208,8 +207,8 @@ def resume_from_committed_offsets(
     every batch; returns the records read.
     """
     folder = job_folder(spark, "resume_from_committed_offsets")
-    query = start_group_reader(order_stream(spark, tables_dir), load_commits(spark, tables_dir), group_id, folder)
-    run_until_caught_up(query)
+    commits = load_commits(spark, tables_dir)
+    run_job(spark, lambda: start_group_reader(order_stream(spark, tables_dir), commits, group_id, folder))
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/records").select(*ENVELOPE_COLUMNS)
 
 

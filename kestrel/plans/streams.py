@@ -11,8 +11,11 @@ trigger to the same ``start_*`` functions instead.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kestrel.operators import orders
 from kestrel.operators.ordering import global_positions
@@ -22,6 +25,7 @@ from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
 from kestrel.streaming.sinks import (
     last_batch_id,
+    state_partitions,
     latest_per_key,
     latest_snapshot,
     read_batches,
@@ -34,6 +38,18 @@ ORDER_COUNTS_VIEW = "order_counts"
 PARSED_ORDERS_VIEW = "parsed_orders"
 
 
+def run_job(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a stream with one state partition per core of the cluster and run it until caught up.
+
+    The replayed table decides the work, and the cluster's core count is the
+    parallelism that work can use; the session's shuffle setting, sized for
+    batch jobs, may be far from it in either direction.
+    """
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = start()
+    return run_until_caught_up(query)
+
+
 def table_glob(tables_dir: str, name: str) -> str:
     """A glob matching one table file, as Spark's file source wants a folder or glob."""
     path = table_path(tables_dir, name)
@@ -58,28 +74,28 @@ def order_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: in
 def stream_parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record as a typed order row, appended to a Parquet table."""
     folder = job_folder(spark, "stream_parsed_orders")
-    run_until_caught_up(streams.start_parsed_orders(order_stream(spark, tables_dir), folder))
+    run_job(spark, lambda: streams.start_parsed_orders(order_stream(spark, tables_dir), folder))
     return spark.read.parquet(f"{folder}/table")
 
 
 def stream_message_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record rendered as one line of text."""
     folder = job_folder(spark, "stream_message_lines")
-    run_until_caught_up(streams.start_message_lines(order_stream(spark, tables_dir), folder))
+    run_job(spark, lambda: streams.start_message_lines(order_stream(spark, tables_dir), folder))
     return spark.read.parquet(f"{folder}/table")
 
 
 def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record of the topic once, from the earliest, in the envelope."""
     folder = job_folder(spark, "topic_replay")
-    run_until_caught_up(streams.start_topic_replay(order_stream(spark, tables_dir), folder))
+    run_job(spark, lambda: streams.start_topic_replay(order_stream(spark, tables_dir), folder))
     return spark.read.parquet(f"{folder}/table").select(*ENVELOPE_COLUMNS)
 
 
 def stream_amount_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final all-time amount per customer, rebuilt from the update-mode changes."""
     folder = job_folder(spark, "stream_amount_by_customer")
-    run_until_caught_up(streams.start_amount_by_customer(order_stream(spark, tables_dir), folder))
+    run_job(spark, lambda: streams.start_amount_by_customer(order_stream(spark, tables_dir), folder))
     changes = read_batches(spark, f"{folder}/batches", "customer_id bigint, total_amount bigint")
     return latest_per_key(changes, ["customer_id"])
 
@@ -87,7 +103,7 @@ def stream_amount_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final all-time order count per customer, from the newest complete output."""
     folder = job_folder(spark, "stream_orders_by_customer")
-    query = run_until_caught_up(streams.start_orders_by_customer(order_stream(spark, tables_dir), folder))
+    query = run_job(spark, lambda: streams.start_orders_by_customer(order_stream(spark, tables_dir), folder))
     snapshots = read_batches(spark, f"{folder}/batches", "customer_id bigint, total_orders bigint")
     return latest_snapshot(snapshots, last_batch_id(query))
 
@@ -95,7 +111,7 @@ def stream_orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final overall count, sum and mean of order amounts."""
     folder = job_folder(spark, "stream_order_stats")
-    query = run_until_caught_up(streams.start_order_stats(order_stream(spark, tables_dir), folder))
+    query = run_job(spark, lambda: streams.start_order_stats(order_stream(spark, tables_dir), folder))
     snapshots = read_batches(spark, f"{folder}/batches", "total_orders bigint, total_price bigint, mean double")
     return latest_snapshot(snapshots, last_batch_id(query))
 
@@ -103,7 +119,7 @@ def stream_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_totals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final records and amounts per hour of producer time."""
     folder = job_folder(spark, "order_totals_per_hour")
-    run_until_caught_up(streams.start_hourly_totals(order_stream(spark, tables_dir), folder))
+    run_job(spark, lambda: streams.start_hourly_totals(order_stream(spark, tables_dir), folder))
     changes = read_batches(
         spark, f"{folder}/batches", "window_start timestamp, records bigint, orders bigint, total_amount bigint"
     )
@@ -113,7 +129,7 @@ def order_totals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_running_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall count, sum and mean after every priced order, as emitted batch by batch."""
     folder = job_folder(spark, "stream_running_order_stats")
-    run_until_caught_up(streams.start_running_order_stats(order_stream(spark, tables_dir), folder))
+    run_job(spark, lambda: streams.start_running_order_stats(order_stream(spark, tables_dir), folder))
     rows = spark.read.parquet(f"{folder}/rows")
     return rows.select("partition", "offset", "order_id", "amount", "total_orders", "total_price", "mean")
 
@@ -126,7 +142,7 @@ def stream_leaderboard(spark: SparkSession, tables_dir: str, view: str = ORDER_C
     time while the stream runs (empty before the first batch).
     """
     folder = job_folder(spark, "stream_leaderboard")
-    run_until_caught_up(streams.start_named_counts(order_stream(spark, tables_dir), folder, view))
+    run_job(spark, lambda: streams.start_named_counts(order_stream(spark, tables_dir), folder, view))
     return leaderboard(spark, view)
 
 
@@ -140,7 +156,7 @@ def leaderboard(spark: SparkSession, view: str = ORDER_COUNTS_VIEW) -> DataFrame
 def memory_sink(spark: SparkSession, tables_dir: str, view: str = PARSED_ORDERS_VIEW) -> DataFrame:
     """Parsed orders exposed as temp view ``view`` while the stream appends to it."""
     folder = job_folder(spark, "memory_sink")
-    run_until_caught_up(streams.start_named_orders(order_stream(spark, tables_dir), folder, view))
+    run_job(spark, lambda: streams.start_named_orders(order_stream(spark, tables_dir), folder, view))
     return spark.table(view)
 
 
@@ -151,7 +167,7 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream's own progress: one row per micro-batch with the rows it read.
     """
     parsed = orders.parse_orders(order_stream(spark, tables_dir))
-    query = run_until_caught_up(streams.start_console(parsed, "append"))
+    query = run_job(spark, lambda: streams.start_console(parsed, "append"))
     progress = [(p.batchId, p.numInputRows) for p in query.recentProgress]
     return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
 
@@ -159,6 +175,6 @@ def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records at least a minute older than an earlier record of their partition, found as they arrive."""
     folder = job_folder(spark, "stream_late_records")
-    run_until_caught_up(streams.start_late_records(order_stream(spark, tables_dir), folder))
+    run_job(spark, lambda: streams.start_late_records(order_stream(spark, tables_dir), folder))
     late = spark.read.schema("partition int, offset bigint, timestamp timestamp, lateness_us bigint, batch_id bigint")
     return late.parquet(f"{folder}/late").drop("batch_id")

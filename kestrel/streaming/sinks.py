@@ -15,7 +15,8 @@ restart from the checkpoint never adds a copy.  From those folders:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,24 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Start the streams begun inside this block with ``partitions`` state partitions.
+
+    A stream fixes its shuffle and state partition count from
+    ``spark.sql.shuffle.partitions`` when it first starts (and keeps it in
+    its checkpoint); adaptive execution does not resize streaming shuffles.
+    The session's own setting is restored when the block ends.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/{BATCH}={batch_id}"
 
