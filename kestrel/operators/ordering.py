@@ -29,20 +29,19 @@ from kestrel.storage import ensure_checkpoint_dir
 RANGE = "_range"
 
 
-def _range_count(df: DataFrame, ranges: int | None) -> int:
-    if ranges:
-        return ranges
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _sort_column(column: Column | str) -> Column:
     return column if isinstance(column, Column) else F.asc(column)
 
 
 def ranged(df: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
-    """Rows range-partitioned on ``order``, tagged with their range, checkpointed."""
+    """Rows range-partitioned on ``order``, tagged with their range, checkpointed.
+
+    Without ``ranges`` adaptive execution sizes the ranges from the data:
+    it may merge neighbouring ranges, which keeps them consecutive and in
+    order, so the range ids still follow the ordering.
+    """
     sort = [_sort_column(c) for c in order]
-    spread = df.repartitionByRange(_range_count(df, ranges), *sort)
+    spread = df.repartitionByRange(ranges, *sort) if ranges else df.repartitionByRange(*sort)
     ensure_checkpoint_dir(df.sparkSession)
     return spread.withColumn(RANGE, F.spark_partition_id()).checkpoint(eager=True)
 
