@@ -184,3 +184,18 @@ def test_late_records_found_across_batches(spark):
     batch = late_records(every).select("partition", "offset", "lateness_us")
     assert rows_of(streamed) == rows_of(batch)
     assert sorted((r[0], r[1]) for r in rows_of(streamed)) == [(0, 4), (0, 5), (1, 2)]
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, landed):
+    from kestrel.streaming.sinks import state_partitions
+
+    pieces, _ = landed
+    folder = job_folder(spark, "stream_partitions_test")
+    land(spark, folder, pieces, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with state_partitions(spark, 3):
+        query = streams.start_orders_by_customer(source(spark, folder), f"{folder}/job")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    run_until_caught_up(query, 120)
+    operators = query.lastProgress.stateOperators
+    assert operators and all(op.numShufflePartitions == 3 for op in operators)
