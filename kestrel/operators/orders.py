@@ -92,7 +92,10 @@ def order_records(messages: DataFrame, with_key: bool = False) -> DataFrame:
     if with_key:
         keep.append(decode_utf8("key").alias("key_text"))
     parsed = messages.select(*keep, *order_columns(json_to_map("value")))
-    return parsed.dropDuplicates(RECORD_ID)
+    # With only fixed-width columns besides the id, keeping the first of each id
+    # is a hash aggregation; with the key text, copies (identical rows) are
+    # removed as exact repeats, which keeps it one.
+    return parsed.distinct() if with_key else parsed.dropDuplicates(RECORD_ID)
 
 
 def distinct_envelopes(messages: DataFrame) -> DataFrame:
@@ -200,7 +203,8 @@ def key_payload_mismatch(messages: DataFrame) -> DataFrame:
     tested = project_once(messages, *identity, decode_utf8("key").alias("key_text"), order_id)
     named = key_order_id("key_text")
     mismatch = F.col("order_id").isNotNull() & (named.isNull() | (named != F.col("order_id")))
-    return tested.filter(mismatch).dropDuplicates(RECORD_ID).select("partition", "offset", "key_text", "order_id")
+    mismatched = tested.filter(mismatch).distinct()
+    return mismatched.select("partition", "offset", "key_text", "order_id")
 
 
 def quarantine_reason(fields_present: DataFrame) -> DataFrame:
@@ -221,7 +225,10 @@ def tag_order_records(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         *ENVELOPE_COLUMNS, fields.isNotNull().alias("is_object"), *order_columns(fields)
     )
-    return quarantine_reason(parsed.dropDuplicates(RECORD_ID))
+    # Copies are identical rows, so dropping exact repeats removes them.  Grouping
+    # on every column keeps Spark's hash aggregation; keeping the first payload
+    # per record id would need a sort-based aggregation for the byte columns.
+    return quarantine_reason(parsed.distinct())
 
 
 def late_records(

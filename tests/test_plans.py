@@ -107,3 +107,18 @@ def test_payload_parsed_once(spark, tables, job):
     # Each plan node lists its expressions once in the details; one node parses.
     nodes_parsing = [block for block in details.split("\n\n") if "from_json(" in block]
     assert len(nodes_parsing) == 1
+
+
+def test_copies_removed_by_hash_aggregation(spark, tables):
+    from kestrel.operators import orders as order_ops
+
+    messages = orders.load_messages(spark, tables)
+    for df in (
+        order_ops.tag_order_records(messages),
+        order_ops.distinct_envelopes(messages),
+        order_ops.key_payload_mismatch(messages),
+        order_ops.order_records(messages, with_key=True),
+        orders.customer_order_summary(spark, tables),
+    ):
+        plan = formatted(df)
+        assert "SortAggregate" not in plan and "HashAggregate" in plan
