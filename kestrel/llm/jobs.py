@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.llm import leaks, mixing, near_duplicates, quality, secrets
+from kestrel.llm import chats, chunks, leaks, mixing, near_duplicates, quality, scoring, secrets, suffixes, tokens
 from kestrel.sources.tables import read_table
 
 
@@ -33,3 +33,28 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics and the quality verdict of each document."""
     return quality.quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words and more that occur more than once, by document."""
+    return suffixes.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of documents made of chunks that occur elsewhere too."""
+    return chunks.repeated_substrings(read_table(spark, tables_dir, "documents"))
+
+
+def speaker_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as a training text for each of its speakers."""
+    return chats.speaker_perspectives(read_table(spark, tables_dir, "conversations"))
+
+
+def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well a model trained on all documents predicts each of them."""
+    return scoring.pseudo_likelihoods(read_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The number of tokens of each document."""
+    return tokens.token_counts(read_table(spark, tables_dir, "documents"))
