@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.columns import DOC_ID, text_column
+from kestrel.operators.columns import project_once
 from kestrel.storage import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,6 +38,8 @@ ROUNDS = 20
 GOOD_SHARE = 0.8
 # How often a vote is taken to be right before the votes are compared.
 ASSUMED_ACCURACY = 0.85
+# Estimation ends when no accuracy changes by this much.
+SETTLED = 0.002
 
 
 @dataclass(frozen=True)
@@ -168,15 +171,15 @@ def fit_votes(signals: DataFrame, rounds: int = ROUNDS) -> VoteModel:
                 votes = F.when(F.col(name) == vote, F.col("docs"))
                 means.append((F.sum(votes * right) / F.sum(votes)).alias(f"{name} {vote}"))
         found = weighed.agg(*means).first()
-        accuracy = {}
-        for name in names:
-            seen = {vote: found[f"{name} {vote}"] for vote in (POOR, GOOD)}
-            accuracy[name] = {
-                vote: ASSUMED_ACCURACY if mean is None else (mean + ASSUMED_ACCURACY) / 2 for vote, mean in seen.items()
-            }
-        if VoteModel(accuracy) == model:
-            break
+        accuracy = {name: {} for name in names}
+        for name, votes in accuracy.items():
+            for vote in (POOR, GOOD):
+                mean = found[f"{name} {vote}"]
+                votes[vote] = ASSUMED_ACCURACY if mean is None else (mean + ASSUMED_ACCURACY) / 2
+        change = max(abs(accuracy[name][vote] - model.accuracy[name][vote]) for name in names for vote in (POOR, GOOD))
         model = VoteModel(accuracy)
+        if change < SETTLED:
+            break
     return model
 
 
@@ -210,5 +213,7 @@ def good_documents(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     model = fit_votes(with_signals(docs, []).checkpoint())
     whole = F.struct(*docs.columns).alias("document")
-    judged = with_signals(docs, [whole]).filter(~base_failed() & (_good(model) >= 0.5))
-    return judged.select("document.*")
+    # As a generated row the signals are computed once; a plain filter on them would be
+    # moved down to the texts, with all their expressions copied into every rule.
+    judged = project_once(with_signals(docs, [whole]), *map(F.col, ["document", *SIGNALS]))
+    return judged.filter(~base_failed() & (_good(model) >= 0.5)).select("document.*")
