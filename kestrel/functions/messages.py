@@ -27,6 +27,8 @@ ORDER_KEY_PREFIX = "order-"
 ORDER_KEY_PATTERN = r"^order-0*([0-9]+)\z"
 
 PAYLOAD_MAP_TYPE = "map<string,string>"
+# Follows the payload in a wrapping object; it is only reached when the payload was one whole value.
+_END_MARK = "kestrel end of payload"
 
 
 def json_to_map(value: Column | str) -> Column:
@@ -35,13 +37,18 @@ def json_to_map(value: Column | str) -> Column:
     The bytes are decoded as UTF-8 first, invalid sequences becoming U+FFFD,
     so a bad byte inside free text does not lose the order.  Leading white
     space and single quotes are accepted.  Anything that is not
-    one JSON object (NULL, plain text, an array, truncated text, a leading
-    byte-order mark) gives NULL.  Strings are unquoted and unescaped, integers
+    one JSON object (NULL, plain text, an array, truncated text, text or a
+    second object after the first, a leading byte-order mark) gives NULL.  Strings are unquoted and unescaped, integers
     keep their decimal text, other numbers become the shortest text of their
     double value, nested objects become compact JSON and JSON null becomes
     NULL.  A repeated name keeps its first value on lookup.
     """
-    return F.from_json(decode_utf8(value), PAYLOAD_MAP_TYPE, {"allowSingleQuotes": "true"})
+    wrapped = F.concat(F.lit('{"payload":'), decode_utf8(value), F.lit(f',"{_END_MARK}":1}}'))
+    schema = f"payload {PAYLOAD_MAP_TYPE}, `{_END_MARK}` int"
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "true"})
+    # Testing the mark inside a one-element array keeps it to one parse.
+    whole = F.filter(F.array(parsed), lambda found: found[_END_MARK] == 1)
+    return F.get(whole, F.lit(0))["payload"]
 
 
 def first_wins(fields: Column | str) -> Column:

@@ -8,6 +8,8 @@ group's resume position, rewound or not.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,20 +88,22 @@ def next_commits(batch: DataFrame, group_id: str, commit_time) -> DataFrame:
     )
 
 
-def kafka_starting_offsets(commits: DataFrame, group_id: str) -> str:
+def kafka_starting_offsets(commits: DataFrame, group_id: str, partition_counts: Mapping[str, int]) -> str:
     """Kafka ``startingOffsets`` JSON that resumes ``group_id`` from its latest commits.
 
     The positions are one row per topic partition, so collecting them to
     build the option is bounded by the topic's layout, not its volume.
-    Partitions the group never committed start from their earliest record
-    (``-2`` in Kafka's notation).
+    ``partition_counts`` gives the number of partitions of each topic read, as
+    Kafka wants every one of them named.  Partitions the group never
+    committed start from their earliest record (``-2`` in Kafka's notation).
     """
     import json
 
     positions = resume_positions(commits, group_id).collect()
-    starts: dict[str, dict[str, int]] = {}
+    starts = {topic: {str(n): -2 for n in range(count)} for topic, count in partition_counts.items()}
     for row in positions:
-        starts.setdefault(row["topic"], {})[str(row["partition"])] = int(row["resume_offset"])
+        if row["topic"] in starts:
+            starts[row["topic"]][str(row["partition"])] = int(row["resume_offset"])
     return json.dumps(starts, sort_keys=True)
 
 

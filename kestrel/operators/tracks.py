@@ -304,6 +304,9 @@ def _moments(pairs: DataFrame) -> DataFrame:
         F.var_pop("x").alias("vx"),
         F.var_pop("y").alias("vy"),
         F.covar_pop("x", "y").alias("cxy"),
+        # Merging partial variances can leave a tiny rest where all values are equal.
+        (F.min("x") < F.max("x")).alias("x_varies"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     )
 
 
@@ -315,7 +318,7 @@ def bpm_danceability_correlation(tracks: DataFrame) -> DataFrame:
     correlation, with an explicit guard instead of a division by zero.
     """
     m = _moments(tempo_danceability(tracks))
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    defined = F.col("x_varies") & F.col("y_varies")
     r = F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))
     return m.select(F.col("n").alias("pairs"), F.when(defined, r).alias("correlation"))
 
@@ -330,7 +333,7 @@ def danceability_bpm_regression(tracks: DataFrame) -> DataFrame:
     a constant bpm; r2 is NULL when danceability is constant too.
     """
     m = _moments(tempo_danceability(tracks))
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0)
+    defined = F.col("x_varies")
     slope = F.col("cxy") / F.col("vx")
     intercept = F.col("my") - slope * F.col("mx")
     fit = F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy"))
@@ -338,7 +341,7 @@ def danceability_bpm_regression(tracks: DataFrame) -> DataFrame:
         F.col("n").alias("rows"),
         F.when(defined, slope).alias("slope"),
         F.when(defined, intercept).alias("intercept"),
-        F.when(defined & (F.col("vy") > 0), fit).alias("r2"),
+        F.when(defined & F.col("y_varies"), fit).alias("r2"),
     )
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import offsets, orders
-from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table, spread
+from kestrel.functions.messages import json_to_map as parse_payload
+from kestrel.functions.messages import map_lookup as lookup
+from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table
 from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from kestrel.plans.streams import order_stream, run_job
 from kestrel.storage import job_folder
@@ -25,10 +27,9 @@ from kestrel.streaming.orders import start_group_reader
 DEFAULT_GROUP = "dashboard-feed"
 
 
-def load_messages(spark: SparkSession, tables_dir: str, parse: bool = True) -> DataFrame:
-    """The topic table; spread over all cores when its payloads will be parsed."""
-    messages = read_table(spark, tables_dir, ORDER_MESSAGES)
-    return spread(messages) if parse else messages
+def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic table."""
+    return read_table(spark, tables_dir, ORDER_MESSAGES)
 
 
 def load_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ def json_to_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def map_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``amount`` entry of every parsed payload, as text."""
-    maps = orders.payload_maps(load_messages(spark, tables_dir))
-    return maps.select("partition", "offset", F.col("fields")["amount"].alias("amount_text"))
+    amount = lookup(parse_payload("value"), "amount")
+    return load_messages(spark, tables_dir).select("partition", "offset", amount.alias("amount_text"))
 
 
 def parse_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,13 +129,13 @@ def order_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     folder = job_folder(spark, "order_message_quarantine")
     table.write.mode("overwrite").partitionBy("status").parquet(folder)
-    back = spark.read.parquet(folder)
+    back = spark.read.schema(table.schema).parquet(folder)
     return back.select("partition", "offset", "order_id", "amount", "customer_id", "reason")
 
 
 def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records at least a minute older than an earlier record of their partition."""
-    return orders.late_records(load_messages(spark, tables_dir, parse=False))
+    return orders.late_records(load_messages(spark, tables_dir))
 
 
 LATE_MESSAGE_REPORT_SQL = """
@@ -150,7 +151,7 @@ FROM w WHERE epoch_us(prev_max) - epoch_us("timestamp") >= 60000000
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per partition: records, offset range, gaps and redeliveries."""
-    return orders.partition_offset_summary(load_messages(spark, tables_dir, parse=False))
+    return orders.partition_offset_summary(load_messages(spark, tables_dir))
 
 
 PARTITION_OFFSET_SUMMARY_SQL = """
@@ -169,7 +170,7 @@ def dedup_replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     The output folder is fixed per input folder and overwritten, so rerunning
     over the same input leaves the same records exactly once.
     """
-    unique = orders.distinct_envelopes(load_messages(spark, tables_dir, parse=False))
+    unique = orders.distinct_envelopes(load_messages(spark, tables_dir))
     folder = job_folder(spark, "dedup_replayed_messages", run=_folder_tag(tables_dir))
     unique.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder).select(*ENVELOPE_COLUMNS)
@@ -180,7 +181,7 @@ DEDUP_REPLAYED_MESSAGES_SQL = "SELECT DISTINCT * FROM order_messages"
 
 def consumer_group_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group and partition: committed position, partition end and lag."""
-    messages = load_messages(spark, tables_dir, parse=False)
+    messages = load_messages(spark, tables_dir)
     return offsets.consumer_group_lag(load_commits(spark, tables_dir), messages)
 
 

@@ -67,20 +67,6 @@ def first_rows(spark: SparkSession, tables_dir: str, n: int = PREVIEW_ROWS) -> D
 FIRST_ROWS_SQL = "SELECT * FROM people ORDER BY person_id LIMIT 20"
 
 
-def sequence_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The integers from 1 to the number of people, generated on the executors.
-
-    ``spark.range`` creates the sequence in parallel, each task producing its
-    own slice, instead of shipping a list from the driver.
-    """
-    people = load_people(spark, tables_dir).agg(F.count(F.lit(1)).alias("n"))
-    upper = people.first()["n"]
-    return spark.range(1, upper + 1).withColumnRenamed("id", "value")
-
-
-SEQUENCE_SOURCE_SQL = "SELECT CAST(range + 1 AS BIGINT) AS value FROM range((SELECT COUNT(*) FROM people))"
-
-
 def map_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every person's age squared by a user function applied to whole Arrow batches."""
     from kestrel.functions.udfs import map_batches, square_values

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.operators import orders
 from kestrel.operators.ordering import global_positions
 from kestrel.sources.tables import ORDER_MESSAGES, table_path
-from kestrel.sources.topics import ENVELOPE_COLUMNS, read_topic, read_topic_stream
+from kestrel.sources.topics import ENVELOPE_COLUMNS, read_topic_stream
 from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
 from kestrel.streaming.sinks import (
@@ -30,22 +30,27 @@ from kestrel.streaming.sinks import (
     latest_snapshot,
     read_batches,
     run_until_caught_up,
+    use_rocksdb_state,
 )
 
 # Name of the temp view holding the running order counts per customer.
 ORDER_COUNTS_VIEW = "order_counts"
 # Name of the temp view holding the stream of parsed orders.
 PARSED_ORDERS_VIEW = "parsed_orders"
+# Rows of each batch that the console job prints.
+CONSOLE_ROWS = 20
 
 
-def run_job(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Start a stream with one state partition per core of the cluster and run it until caught up.
+def run_job(
+    spark: SparkSession, start: Callable[[], StreamingQuery], partitions: int | None = None
+) -> StreamingQuery:
+    """Start a stream with its state in RocksDB and run it until caught up.
 
-    The replayed table decides the work, and the cluster's core count is the
-    parallelism that work can use; the session's shuffle setting, sized for
-    batch jobs, may be far from it in either direction.
+    A stream keeps its number of state partitions for good; it is
+    ``partitions``, or else the session's ``spark.sql.shuffle.partitions``.
     """
-    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+    use_rocksdb_state(spark)
+    with state_partitions(spark, partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))):
         query = start()
     return run_until_caught_up(query)
 
@@ -57,18 +62,10 @@ def table_glob(tables_dir: str, name: str) -> str:
 
 
 def order_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic table as a stream from its earliest record.
-
-    When the table is small enough to be read in fewer tasks than there are
-    cores (one file with one row group), each batch is spread over all cores
-    so the payload parsing runs in parallel; a large table is read as is.
-    """
-    path = table_glob(tables_dir, ORDER_MESSAGES)
-    stream = read_topic_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
-    cores = spark.sparkContext.defaultParallelism
-    if read_topic(spark, path).rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores)
-    return stream
+    """The topic table as a stream from its earliest record."""
+    return read_topic_stream(
+        spark, table_glob(tables_dir, ORDER_MESSAGES), max_files_per_trigger=max_files_per_trigger
+    )
 
 
 def stream_parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,16 +157,14 @@ def memory_sink(spark: SparkSession, tables_dir: str, view: str = PARSED_ORDERS_
     return spark.table(view)
 
 
-def console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print parsed orders batch by batch; returns each batch's input row count.
-
-    The console sink itself only prints, so the result reported is the
-    stream's own progress: one row per micro-batch with the rows it read.
-    """
-    parsed = orders.parse_orders(order_stream(spark, tables_dir))
-    query = run_job(spark, lambda: streams.start_console(parsed, "append"))
-    progress = [(p.batchId, p.numInputRows) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+def console_sink(
+    spark: SparkSession, tables_dir: str, rows: int = CONSOLE_ROWS, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Print the first ``rows`` parsed orders of each batch; returns each batch's input row count."""
+    folder = job_folder(spark, "console_sink")
+    parsed = orders.parse_orders(order_stream(spark, tables_dir, max_files_per_trigger))
+    run_job(spark, lambda: streams.start_console(parsed, folder, rows))
+    return read_batches(spark, f"{folder}/batches", "input_rows bigint").select("batch_id", "input_rows")
 
 
 def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -148,10 +148,8 @@ def split_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = tracks.tag_stream_parse(load_catalog(spark, tables_dir))
     folder = job_folder(spark, "split_parse_failures")
     tagged.write.mode("overwrite").partitionBy("rejected").parquet(folder)
-    back = spark.read.parquet(folder)
-    return back.select(
-        "track_id", "streams", "streams_str", "streams_value", F.col("rejected").cast("boolean")
-    )
+    back = spark.read.schema(tagged.schema).parquet(folder)
+    return back.select("track_id", "streams", "streams_str", "streams_value", "rejected")
 
 
 SPLIT_PARSE_FAILURES_SQL = f"""
@@ -435,13 +433,13 @@ def track_catalog_load(spark: SparkSession, csv_folder: str, quarantine: bool =
         parse_scaled_number("streams").isNull().alias("rejected"),
     )
     tagged.write.mode("overwrite").partitionBy("rejected").parquet(f"{folder}/tagged")
-    back = spark.read.parquet(f"{folder}/tagged").withColumn("rejected", F.col("rejected").cast("boolean"))
+    back = spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
     if quarantine:
         rejects = back.filter(F.col("rejected")).select("track_id", "streams", "streams_str")
         rejects.write.mode("overwrite").parquet(f"{folder}/quarantine")
     typed = tracks.typed_catalog(back.filter(~F.col("rejected")), drop_unparsed=False)
     typed.write.mode("overwrite").parquet(f"{folder}/tracks")
-    return spark.read.parquet(f"{folder}/tracks")
+    return spark.read.schema(typed.schema).parquet(f"{folder}/tracks")
 
 
 

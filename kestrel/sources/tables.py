@@ -18,17 +18,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one named Parquet table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it would run in fewer tasks than there are cores.
-
-    A large input already arrives in many splits and is returned unchanged.
-    A small file with a single row group is read by one task, which would
-    then parse every payload alone; a round-robin repartition lets every core
-    share that per-row work for the price of shuffling the small input once.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

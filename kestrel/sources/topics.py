@@ -19,10 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.storage import ensure_checkpoint_dir
 
 ENVELOPE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -122,23 +122,32 @@ def read_topic_stream_latest(
     path: str | None = None,
     kafka: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    starts: str | None = None,
 ) -> DataFrame:
-    """Stream only records that arrive after this call, from Kafka or a folder.
+    """Stream only records that arrive after the first call, from Kafka or a folder.
 
     Kafka does this itself (``startingOffsets=latest``).  For a folder, the
-    end of every partition present now is recorded once, checkpointed so
-    later batches do not recompute it from the growing folder, and records
-    at or before those ends are skipped.  Partitions that appear later are
-    read from their first record.
+    end of every partition present at the first call is saved in the folder
+    ``starts``, which belongs beside the query's checkpoint, and records at or
+    before those ends are skipped.  A query started again finds the same
+    ends, so records that landed while it was stopped are read.  Partitions
+    that appear later are read from their first record.
     """
     if kafka is not None:
         options = dict(kafka)
         options["startingOffsets"] = "latest"
         return read_topic_stream(spark, kafka=options)
-    present = read_topic(spark, path=path)
-    ends = present.groupBy("topic", "partition").agg(F.max("offset").alias("_seen_until"))
-    ensure_checkpoint_dir(spark)
-    ends = ends.checkpoint(eager=True)
+    if starts is None:
+        raise ValueError("name a folder to remember where the subscription begins")
+    schema = "topic string, partition int, _seen_until bigint"
+    try:
+        ends = spark.read.schema(schema).parquet(starts)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        present = read_topic(spark, path=path)
+        present.groupBy("topic", "partition").agg(F.max("offset").alias("_seen_until")).write.parquet(starts)
+        ends = spark.read.schema(schema).parquet(starts)
     stream = read_topic_stream(spark, path=path, max_files_per_trigger=max_files_per_trigger)
     joined = stream.join(F.broadcast(ends), ["topic", "partition"], "left")
     fresh = F.col("_seen_until").isNull() | (F.col("offset") > F.col("_seen_until"))

@@ -12,8 +12,7 @@ applied to a stream.  Totals are all-time, so no watermark limits them and
 late records are simply added.  Redelivered copies of a record are removed
 by a streaming deduplication on ``(topic, partition, offset)``; its state
 grows with the number of records, so long-running jobs should keep state in
-RocksDB (:func:`kestrel.streaming.sinks.use_rocksdb_state`) or bound it with
-``redelivery_horizon``, the longest time between a record and its copy.
+RocksDB (:func:`kestrel.streaming.sinks.use_rocksdb_state`).
 """
 
 from __future__ import annotations
@@ -41,7 +40,7 @@ def _with_trigger(writer: DataStreamWriter, trigger: Mapping | None, name: str |
 
 
 def unique_records(
-    source: DataFrame, redelivery_horizon: str | None = None, combine: bool = True
+    source: DataFrame, combine: bool = True
 ) -> DataFrame:
     """Parsed order records with redelivered copies removed, as a stream.
 
@@ -49,26 +48,20 @@ def unique_records(
     a record delivered many times does not flood one task of the shuffle;
     pass ``combine=False`` for a Kafka source, which reads every offset once
     per query and so never yields copies.
-    Without ``redelivery_horizon`` every record id is remembered; with it,
-    ids are forgotten once the stream's event time has moved that far past
-    them (records older than that are then dropped by Spark as too late).
+    Every record id is remembered, so no late record is ever dropped.
     """
     parsed = source.select(*RECORD_ID, "timestamp", *order_columns(json_to_map("value")))
     if combine:
         parsed = combine_copies(parsed)
-    if redelivery_horizon:
-        return parsed.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
     return parsed.dropDuplicates(RECORD_ID)
 
 
 def unique_envelopes(
-    source: DataFrame, redelivery_horizon: str | None = None, combine: bool = True
+    source: DataFrame, combine: bool = True
 ) -> DataFrame:
     """Topic records in the envelope, each record once, as a stream (see :func:`unique_records`)."""
     if combine:
         source = combine_copies(source)
-    if redelivery_horizon:
-        return source.withWatermark("timestamp", redelivery_horizon).dropDuplicatesWithinWatermark(RECORD_ID)
     return source.dropDuplicates(RECORD_ID)
 
 
@@ -118,10 +111,9 @@ def start_topic_replay(
     folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Copy every record of the topic once into a Parquet table, from the earliest record."""
-    return _append_to_folder(unique_envelopes(source, redelivery_horizon), folder, trigger, name)
+    return _append_to_folder(unique_envelopes(source), folder, trigger, name)
 
 
 def start_amount_by_customer(
@@ -129,10 +121,9 @@ def start_amount_by_customer(
     folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """All-time amount per customer; each batch writes only the customers it changed."""
-    totals = orders.amount_by_customer(unique_records(source, redelivery_horizon))
+    totals = orders.amount_by_customer(unique_records(source))
     return _batches_to_folder(totals, folder, "update", trigger, name)
 
 
@@ -141,10 +132,9 @@ def start_orders_by_customer(
     folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """All-time order count per customer; each batch writes the whole table."""
-    counts = orders.orders_by_customer(unique_records(source, redelivery_horizon))
+    counts = orders.orders_by_customer(unique_records(source))
     return _batches_to_folder(counts, folder, "complete", trigger, name)
 
 
@@ -153,10 +143,9 @@ def start_order_stats(
     folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Overall running count, sum and mean of amounts; one row per batch."""
-    stats = orders.order_stats(unique_records(source, redelivery_horizon))
+    stats = orders.order_stats(unique_records(source))
     return _batches_to_folder(stats, folder, "complete", trigger, name)
 
 
@@ -165,10 +154,9 @@ def start_hourly_totals(
     folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Records and amounts per hour of producer time; late records update their hour."""
-    hourly = hourly_totals(unique_records(source, redelivery_horizon))
+    hourly = hourly_totals(unique_records(source))
     return _batches_to_folder(hourly, folder, "update", trigger, name)
 
 
@@ -178,10 +166,9 @@ def start_named_counts(
     view: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Order counts per customer, readable as temp view ``view`` while the stream runs."""
-    counts = orders.orders_by_customer(unique_records(source, redelivery_horizon))
+    counts = orders.orders_by_customer(unique_records(source))
     table = NamedTable(
         source.sparkSession, view, f"{folder}/batches", "customer_id bigint, total_orders bigint", complete=True
     )
@@ -211,12 +198,24 @@ def start_memory_table(source: DataFrame, view: str, trigger: Mapping | None = N
     return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
-def start_console(
-    stream: DataFrame, mode: str = "append", trigger: Mapping | None = None, rows: int = 20
-) -> StreamingQuery:
-    """Print each micro-batch of a streaming result on the driver's console."""
-    writer = stream.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", "false")
-    return writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+class ConsoleWriter:
+    """``foreachBatch`` function printing a batch's first rows and recording how many it has."""
+
+    def __init__(self, folder: str, rows: int):
+        self.folder = folder.rstrip("/")
+        self.rows = rows
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        batch.show(self.rows, truncate=False)
+        counted = batch.agg(F.count(F.lit(1)).alias("input_rows"))
+        counted.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/batches", batch_id))
+        batch.unpersist()
+
+
+def start_console(stream: DataFrame, folder: str, rows: int, trigger: Mapping | None = None) -> StreamingQuery:
+    """Print the first ``rows`` rows of each micro-batch, and keep each batch's row count."""
+    return _batches_to_folder(stream, folder, "append", trigger, None, sink=ConsoleWriter(folder, rows))
 
 
 class RunningStatsWriter:
@@ -268,10 +267,9 @@ def start_running_order_stats(
     folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Emit the overall count, sum and mean after every order, batch by batch."""
-    records = unique_records(source, redelivery_horizon)
+    records = unique_records(source)
     return _batches_to_folder(records, folder, "append", trigger, name, sink=RunningStatsWriter(folder))
 
 
@@ -302,7 +300,6 @@ def start_group_reader(
     folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Read the topic from a consumer group's committed positions, committing as it goes.
 
@@ -317,7 +314,7 @@ def start_group_reader(
     positions = offsets.resume_positions(commits, group_id).checkpoint(eager=True)
     unread = offsets.records_from_positions(source, positions)
     return _batches_to_folder(
-        unique_envelopes(unread, redelivery_horizon), folder, "append", trigger, name, sink=GroupReader(folder, group_id)
+        unique_envelopes(unread), folder, "append", trigger, name, sink=GroupReader(folder, group_id)
     )
 
 
@@ -366,9 +363,8 @@ def start_late_records(
     trigger: Mapping | None = None,
     name: str | None = None,
     threshold_seconds: int = orders.LATE_THRESHOLD_SECONDS,
-    redelivery_horizon: str | None = None,
 ) -> StreamingQuery:
     """Report records that lag an earlier record of their partition, as they arrive."""
-    records = unique_envelopes(source, redelivery_horizon).select(*RECORD_ID, "timestamp")
+    records = unique_envelopes(source.select(*RECORD_ID, "timestamp"))
     writer = LateRecordsWriter(folder, threshold_seconds)
     return _batches_to_folder(records, folder, "append", trigger, name, sink=writer)

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -107,8 +108,8 @@ class NamedTable:
 
     Used as a ``foreachBatch`` function: each batch is written to its own
     folder and the view is re-pointed at the result, all batches for append
-    output or the newest batch for complete output.  Before the first batch
-    the view is empty.
+    output or the newest batch for complete output.  A query started again
+    shows what it had written before; the view of a new query is empty.
     """
 
     def __init__(self, spark: SparkSession, name: str, folder: str, schema: str, complete: bool):
@@ -117,7 +118,17 @@ class NamedTable:
         self.folder = folder
         self.schema = schema
         self.complete = complete
-        spark.createDataFrame([], schema).createOrReplaceTempView(name)
+        self._written().createOrReplaceTempView(name)
+
+    def _written(self) -> DataFrame:
+        """What earlier runs of the query left in the folder."""
+        try:
+            batches = read_batches(self.spark, self.folder, self.schema)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
+        return latest_snapshot(batches) if self.complete else batches.drop(BATCH)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(self.folder, batch_id))

@@ -10,7 +10,7 @@ from kestrel.__main__ import jobs, main
 def test_every_plan_job_is_listed():
     names = set(jobs())
     for expected in ("top_tracks_by_streams", "consumer_group_lag", "stream_leaderboard", "udf_typed",
-                     "parse_scaled_number", "strip_number_noise", "sequence_source"):
+                     "parse_scaled_number", "strip_number_noise"):
         assert expected in names
     assert "load_catalog" not in names and "records" not in names
 

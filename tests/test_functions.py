@@ -226,3 +226,9 @@ def test_scaled_decimal_sum_precision(spark):
 
     total = df.agg(exact_sum_as_double(scaled_decimal("s"))).first()[0]
     assert total == float(Decimal("0.3"))
+
+
+@pytest.mark.parametrize("tail", [" trailing", '{"amount":2}', "]", ",", ' "amount":3'])
+def test_payload_with_more_after_the_object_is_unreadable(spark, tail):
+    df = spark.createDataFrame([('{"amount":1}',), ('{"amount":1}' + tail,), (' {"amount":1}\n',)], "value string")
+    assert [row[0] for row in df.select(json_to_map("value")["amount"]).collect()] == ["1", None, "1"]

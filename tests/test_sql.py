@@ -39,7 +39,6 @@ CASES = [
     (people.filter_threshold, people.FILTER_THRESHOLD_SQL, False),
     (people.count_by_key, people.COUNT_BY_KEY_SQL, False),
     (people.first_rows, people.FIRST_ROWS_SQL, True),
-    (people.sequence_source, people.SEQUENCE_SOURCE_SQL, False),
     (people.map_values, people.MAP_VALUES_SQL, False),
     (orders.late_message_report, orders.LATE_MESSAGE_REPORT_SQL, False),
     (orders.partition_offset_summary, orders.PARTITION_OFFSET_SUMMARY_SQL, False),

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import orders
 from kestrel.plans import streams as stream_jobs
-from kestrel.sources.topics import read_topic_stream
+from kestrel.sources.topics import read_topic_stream, read_topic_stream_latest
 from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
 from kestrel.streaming.sinks import NamedTable, latest_per_key, latest_snapshot, read_batches, run_until_caught_up
@@ -199,3 +200,41 @@ def test_state_partitions_apply_to_the_stream_only(spark, landed):
     run_until_caught_up(query, 120)
     operators = query.lastProgress.stateOperators
     assert operators and all(op.numShufflePartitions == 3 for op in operators)
+
+
+def test_latest_subscription_reads_what_landed_while_stopped(spark, landed):
+    pieces, _ = landed
+    folder = job_folder(spark, "latest_restart_test")
+    land(spark, folder, pieces, 1)
+
+    def run():
+        stream = read_topic_stream_latest(spark, path=f"{folder}/landing/*", starts=f"{folder}/starts")
+        run_until_caught_up(streams.start_message_lines(stream, f"{folder}/job"), 120)
+        return spark.read.parquet(f"{folder}/job/table").count()
+
+    assert run() == 0
+    seen = {}
+    for row in pieces[0]:
+        seen[row[3]] = max(seen.get(row[3], -1), row[4])
+    land(spark, folder, pieces, 2)
+    assert run() == sum(row[4] > seen.get(row[3], -1) for row in pieces[1])
+
+
+@pytest.mark.parametrize("start", [streams.start_named_counts, streams.start_named_orders])
+def test_named_view_stays_when_a_stream_starts_again(spark, landed, start):
+    pieces, _ = landed
+    folder = job_folder(spark, "named_restart_test")
+    land(spark, folder, pieces, 1)
+    run_until_caught_up(start(source(spark, folder), f"{folder}/job", "restarted_view"), 120)
+    before = Counter(spark.table("restarted_view").collect())
+    run_until_caught_up(start(source(spark, folder), f"{folder}/job", "restarted_view"), 120)
+    assert before and Counter(spark.table("restarted_view").collect()) == before
+
+
+def test_console_job_counts_every_batch(spark, landed):
+    pieces, _ = landed
+    folder = job_folder(spark, "console_test")
+    land(spark, folder, pieces, PIECES)
+    run_until_caught_up(streams.start_console(orders.parse_orders(source(spark, folder)), f"{folder}/job", rows=2), 120)
+    counts = read_batches(spark, f"{folder}/job/batches", "input_rows bigint").orderBy("batch_id")
+    assert [row.input_rows for row in counts.collect()] == [len(piece) for piece in pieces]

@@ -62,16 +62,4 @@ def test_kafka_starting_offsets_from_commits(spark):
         ],
         "group_id string, topic string, partition int, committed_offset bigint, commit_time timestamp, metadata string",
     )
-    assert json.loads(kafka_starting_offsets(commits, "g")) == {"orders": {"0": 35, "1": 7}}
-
-
-def test_spread_only_small_inputs(spark):
-    from kestrel.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, 1, 1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_out.collect()) == list(range(1000))
+    assert json.loads(kafka_starting_offsets(commits, "g", {"orders": 3})) == {"orders": {"0": 35, "1": 7, "2": -2}}

@@ -119,6 +119,12 @@ def test_correlation_and_regression_match_plain_python(catalog):
     assert math.isclose(fit.r2, 1 - residual / total, rel_tol=1e-9)
 
 
+def test_equal_values_over_many_tasks_have_no_slope(spark):
+    lines = spark.range(0, 44, 1, 4).selectExpr("id AS track_id", "'60' AS bpm", "string(id % 7) AS danceability_pct")
+    assert tracks.bpm_danceability_correlation(lines).first().correlation is None
+    assert tracks.danceability_bpm_regression(lines).first().slope is None
+
+
 def test_zero_variance_gives_null(spark):
     flat = spark.createDataFrame([line(1, bpm="100", dance="5"), line(2, bpm="100", dance="6")], SCHEMA)
     assert tracks.bpm_danceability_correlation(flat).first().correlation is None
