@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.topics import RECORD_ID
 
+COMMIT_SCHEMA = (
+    "group_id string, topic string, partition int, committed_offset bigint, commit_time timestamp, metadata string"
+)
+COMMIT_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "commit_time", "metadata"]
 
 def latest_commits(commits: DataFrame) -> DataFrame:
     """Per group, topic and partition: the latest committed offset and its time.

@@ -13,8 +13,8 @@ rows into one task.  These helpers keep the work spread out:
    carry those rows forward over the few ranges;
 4. run the window inside each range and add what was carried in.
 
-The per-range table has one row per range, a number the caller chooses, so
-joining it back by broadcast has a fixed size bound.
+The per-range table has one row for about a million rows of the table, so it
+is small enough to be joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from kestrel.storage import ensure_checkpoint_dir
 
 RANGE = "_range"
+# Rows that one range, and so one task of a window, is meant to hold.
+ROWS_PER_RANGE = 1_000_000
 
 
 def _sort_column(column: Column | str) -> Column:
@@ -36,14 +38,16 @@ def _sort_column(column: Column | str) -> Column:
 def ranged(df: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
     """Rows range-partitioned on ``order``, tagged with their range, checkpointed.
 
-    Without ``ranges`` adaptive execution sizes the ranges from the data:
-    it may merge neighbouring ranges, which keeps them consecutive and in
-    order, so the range ids still follow the ordering.
+    Without ``ranges`` there is one range for every ``ROWS_PER_RANGE`` rows, so
+    ranges keep their size as the table grows.  The rows are saved first:
+    counting them and sampling their keys then doesn't compute them again.
     """
-    sort = [_sort_column(c) for c in order]
-    spread = df.repartitionByRange(ranges, *sort) if ranges else df.repartitionByRange(*sort)
     ensure_checkpoint_dir(df.sparkSession)
-    return spread.withColumn(RANGE, F.spark_partition_id()).checkpoint(eager=True)
+    if ranges is None:
+        df = df.checkpoint()
+        ranges = df.count() // ROWS_PER_RANGE + 1
+    spread = df.repartitionByRange(ranges, *[_sort_column(c) for c in order])
+    return spread.withColumn(RANGE, F.spark_partition_id()).checkpoint()
 
 
 def running_totals(
@@ -88,7 +92,6 @@ def global_positions(
     return running_totals(df, order, (), position=position, ranges=ranges)
 
 
-
 def previous_in_group(
     df: DataFrame,
     group: Sequence[str],

@@ -10,7 +10,9 @@ sort, and every ordering ends in a unique key so results are repeatable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.numbers import (
@@ -266,13 +268,13 @@ def quality_report(tracks: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
-def typed_catalog(tracks: DataFrame, drop_unparsed: bool = True) -> DataFrame:
+def typed_catalog(tracks: DataFrame, drop_unparsed: bool = True, extra: Sequence[Column] = ()) -> DataFrame:
     """The catalogue typed for analysis, one row per line whose streams parse.
 
     ``streams`` becomes a double, ranks bigints, bpm and danceability ints,
     track names are trimmed and the credit is kept as ``artists``.  Pass
-    ``drop_unparsed=False`` for lines already known to parse, which saves a
-    second evaluation of the parser in the pushed-down filter.
+    ``drop_unparsed=False`` to keep the other lines too, with NULL streams, and
+    ``extra`` for more columns over the raw cells.
     """
     value = scaled_decimal(STREAMS).cast("double")
     typed = tracks.select(
@@ -283,6 +285,7 @@ def typed_catalog(tracks: DataFrame, drop_unparsed: bool = True) -> DataFrame:
         *[read_integer(c).alias(c) for c in CHART_COLUMNS],
         read_integer(BPM, "int").alias("bpm"),
         read_integer(DANCEABILITY, "int").alias("danceability"),
+        *extra,
     )
     return typed.filter(F.col("streams").isNotNull()) if drop_unparsed else typed
 

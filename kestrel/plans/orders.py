@@ -11,17 +11,19 @@ SQL over views named after the tables; the test suite runs them in DuckDB.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import offsets, orders
 from kestrel.functions.messages import json_to_map as parse_payload
 from kestrel.functions.messages import map_lookup as lookup
+from kestrel.plans.streams import REPLAY, StreamRun, run_job
 from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table
 from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
-from kestrel.plans.streams import order_stream, run_job
 from kestrel.storage import job_folder
-from kestrel.streaming.orders import start_group_reader
+from kestrel.streaming.orders import read_commit_log, start_group_reader
 
 # Consumer group whose committed positions the resume job follows by default.
 DEFAULT_GROUP = "dashboard-feed"
@@ -199,17 +201,27 @@ FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition" WHERE
 
 
 def resume_from_committed_offsets(
-    spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP
+    spark: SparkSession,
+    tables_dir: str,
+    run: StreamRun = REPLAY,
+    group_id: str = DEFAULT_GROUP,
+    commit_log: str | None = None,
 ) -> DataFrame:
     """Records a consumer group reads when it resumes from its last commits.
 
     Streams the topic table from the group's committed positions, writing
     the records it reads and committing the group's new positions after
     every batch; returns the records read.
+
+    The new positions go to the folder ``commit_log`` and later readers that
+    name the same folder start from there.  Without one they stay with this
+    run, and the next run reads the same records again.
     """
-    folder = job_folder(spark, "resume_from_committed_offsets")
     commits = load_commits(spark, tables_dir)
-    run_job(spark, lambda: start_group_reader(order_stream(spark, tables_dir), commits, group_id, folder))
+    if commit_log:
+        commits = commits.select(*offsets.COMMIT_COLUMNS).unionByName(read_commit_log(spark, commit_log))
+    start = partial(start_group_reader, commits=commits, group_id=group_id, commit_log=commit_log)
+    folder = run_job(spark, tables_dir, "resume_from_committed_offsets", start, run)
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/records").select(*ENVELOPE_COLUMNS)
 
 

@@ -4,14 +4,18 @@ The ``order_messages`` table is read as a stream from its earliest record
 (Spark's file source over the table), the job runs until it has caught up
 (``availableNow``), and the function returns the job's final output as a
 DataFrame.  Output and checkpoint go to a new folder under the shared
-checkpoint folder for every run.  Against a live topic, pass Kafka options
-to :func:`kestrel.sources.topics.read_topic_stream` and a processing-time
-trigger to the same ``start_*`` functions instead.
+checkpoint folder for every run.
+
+Every job also takes a :class:`StreamRun`.  With a run name, the next run of
+that name goes on where the last one stopped.  With Kafka options and a
+processing-time trigger, the job follows the live topic until it is stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +28,11 @@ from kestrel.sources.topics import ENVELOPE_COLUMNS, read_topic_stream
 from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
 from kestrel.streaming.sinks import (
-    last_batch_id,
-    state_partitions,
     latest_per_key,
     latest_snapshot,
     read_batches,
     run_until_caught_up,
+    state_partitions,
     use_rocksdb_state,
 )
 
@@ -41,18 +44,26 @@ PARSED_ORDERS_VIEW = "parsed_orders"
 CONSOLE_ROWS = 20
 
 
-def run_job(
-    spark: SparkSession, start: Callable[[], StreamingQuery], partitions: int | None = None
-) -> StreamingQuery:
-    """Start a stream with its state in RocksDB and run it until caught up.
+@dataclass(frozen=True)
+class StreamRun:
+    """Where a stream job reads, how long it runs and whether it can be resumed.
 
-    A stream keeps its number of state partitions for good; it is
+    ``name`` gives the job a stable folder, so that a later run of the same name
+    resumes from its checkpoint.  ``kafka`` holds the options of a live topic,
+    read in place of the table.  ``trigger`` is Spark's trigger as a mapping, such
+    as ``{"processingTime": "30 seconds"}``; by default a job stops once it has
+    caught up.  A stream keeps its number of state partitions for good; it is
     ``partitions``, or else the session's ``spark.sql.shuffle.partitions``.
     """
-    use_rocksdb_state(spark)
-    with state_partitions(spark, partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))):
-        query = start()
-    return run_until_caught_up(query)
+
+    name: str | None = None
+    kafka: Mapping[str, str] | None = None
+    trigger: Mapping[str, object] | None = None
+    max_files_per_trigger: int | None = None
+    partitions: int | None = None
+
+
+REPLAY = StreamRun()
 
 
 def table_glob(tables_dir: str, name: str) -> str:
@@ -61,85 +72,96 @@ def table_glob(tables_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def order_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic table as a stream from its earliest record."""
+def order_stream(spark: SparkSession, tables_dir: str | None, run: StreamRun = REPLAY) -> DataFrame:
+    """The topic as a stream: live from Kafka, or the topic table from its earliest record."""
+    if run.kafka is not None:
+        return read_topic_stream(spark, kafka=run.kafka)
     return read_topic_stream(
-        spark, table_glob(tables_dir, ORDER_MESSAGES), max_files_per_trigger=max_files_per_trigger
+        spark, table_glob(tables_dir, ORDER_MESSAGES), max_files_per_trigger=run.max_files_per_trigger
     )
 
 
-def stream_parsed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_job(
+    spark: SparkSession, tables_dir: str | None, job: str, start: Callable[..., StreamingQuery], run: StreamRun
+) -> str:
+    """Run a stream with its state in RocksDB until it ends; returns the folder of its output.
+
+    ``start`` takes the source, the folder and ``trigger``.
+    """
+    folder = job_folder(spark, job, run.name)
+    use_rocksdb_state(spark)
+    with state_partitions(spark, run.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        query = start(order_stream(spark, tables_dir, run), folder, trigger=run.trigger)
+    run_until_caught_up(query)
+    return folder
+
+
+def stream_parsed_orders(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Every record as a typed order row, appended to a Parquet table."""
-    folder = job_folder(spark, "stream_parsed_orders")
-    run_job(spark, lambda: streams.start_parsed_orders(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "stream_parsed_orders", streams.start_parsed_orders, run)
     return spark.read.parquet(f"{folder}/table")
 
 
-def stream_message_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_message_lines(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Every record rendered as one line of text."""
-    folder = job_folder(spark, "stream_message_lines")
-    run_job(spark, lambda: streams.start_message_lines(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "stream_message_lines", streams.start_message_lines, run)
     return spark.read.parquet(f"{folder}/table")
 
 
-def topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_replay(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Every record of the topic once, from the earliest, in the envelope."""
-    folder = job_folder(spark, "topic_replay")
-    run_job(spark, lambda: streams.start_topic_replay(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "topic_replay", streams.start_topic_replay, run)
     return spark.read.parquet(f"{folder}/table").select(*ENVELOPE_COLUMNS)
 
 
-def stream_amount_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_amount_by_customer(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final all-time amount per customer, rebuilt from the update-mode changes."""
-    folder = job_folder(spark, "stream_amount_by_customer")
-    run_job(spark, lambda: streams.start_amount_by_customer(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "stream_amount_by_customer", streams.start_amount_by_customer, run)
     changes = read_batches(spark, f"{folder}/batches", "customer_id bigint, total_amount bigint")
     return latest_per_key(changes, ["customer_id"])
 
 
-def stream_orders_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_orders_by_customer(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final all-time order count per customer, from the newest complete output."""
-    folder = job_folder(spark, "stream_orders_by_customer")
-    query = run_job(spark, lambda: streams.start_orders_by_customer(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "stream_orders_by_customer", streams.start_orders_by_customer, run)
     snapshots = read_batches(spark, f"{folder}/batches", "customer_id bigint, total_orders bigint")
-    return latest_snapshot(snapshots, last_batch_id(query))
+    return latest_snapshot(snapshots)
 
 
-def stream_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_order_stats(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final overall count, sum and mean of order amounts."""
-    folder = job_folder(spark, "stream_order_stats")
-    query = run_job(spark, lambda: streams.start_order_stats(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "stream_order_stats", streams.start_order_stats, run)
     snapshots = read_batches(spark, f"{folder}/batches", "total_orders bigint, total_price bigint, mean double")
-    return latest_snapshot(snapshots, last_batch_id(query))
+    return latest_snapshot(snapshots)
 
 
-def order_totals_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_totals_per_hour(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final records and amounts per hour of producer time."""
-    folder = job_folder(spark, "order_totals_per_hour")
-    run_job(spark, lambda: streams.start_hourly_totals(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "order_totals_per_hour", streams.start_hourly_totals, run)
     changes = read_batches(
         spark, f"{folder}/batches", "window_start timestamp, records bigint, orders bigint, total_amount bigint"
     )
     return latest_per_key(changes, ["window_start"])
 
 
-def stream_running_order_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_running_order_stats(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Overall count, sum and mean after every priced order, as emitted batch by batch."""
-    folder = job_folder(spark, "stream_running_order_stats")
-    run_job(spark, lambda: streams.start_running_order_stats(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "stream_running_order_stats", streams.start_running_order_stats, run)
     rows = spark.read.parquet(f"{folder}/rows")
     return rows.select("partition", "offset", "order_id", "amount", "total_orders", "total_price", "mean")
 
 
-def stream_leaderboard(spark: SparkSession, tables_dir: str, view: str = ORDER_COUNTS_VIEW) -> DataFrame:
+def stream_leaderboard(
+    spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY, view: str = ORDER_COUNTS_VIEW
+) -> DataFrame:
     """Customers ranked by running order count, read from the live counts view.
 
     The counting stream keeps temp view ``view`` pointed at its newest
     result; the ranking is a query over that view, so it can run at any
     time while the stream runs (empty before the first batch).
     """
-    folder = job_folder(spark, "stream_leaderboard")
-    run_job(spark, lambda: streams.start_named_counts(order_stream(spark, tables_dir), folder, view))
+    start = partial(streams.start_named_counts, view=view)
+    run_job(spark, tables_dir, "stream_leaderboard", start, run)
     return leaderboard(spark, view)
 
 
@@ -150,26 +172,29 @@ def leaderboard(spark: SparkSession, view: str = ORDER_COUNTS_VIEW) -> DataFrame
     return ranked.select("position", "customer_id", "total_orders")
 
 
-def memory_sink(spark: SparkSession, tables_dir: str, view: str = PARSED_ORDERS_VIEW) -> DataFrame:
+def memory_sink(
+    spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY, view: str = PARSED_ORDERS_VIEW
+) -> DataFrame:
     """Parsed orders exposed as temp view ``view`` while the stream appends to it."""
-    folder = job_folder(spark, "memory_sink")
-    run_job(spark, lambda: streams.start_named_orders(order_stream(spark, tables_dir), folder, view))
+    start = partial(streams.start_named_orders, view=view)
+    run_job(spark, tables_dir, "memory_sink", start, run)
     return spark.table(view)
 
 
 def console_sink(
-    spark: SparkSession, tables_dir: str, rows: int = CONSOLE_ROWS, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY, rows: int = CONSOLE_ROWS
 ) -> DataFrame:
     """Print the first ``rows`` parsed orders of each batch; returns each batch's input row count."""
-    folder = job_folder(spark, "console_sink")
-    parsed = orders.parse_orders(order_stream(spark, tables_dir, max_files_per_trigger))
-    run_job(spark, lambda: streams.start_console(parsed, folder, rows))
+
+    def start(source: DataFrame, folder: str, trigger: Mapping | None) -> StreamingQuery:
+        return streams.start_console(orders.parse_orders(source), folder, rows, trigger)
+
+    folder = run_job(spark, tables_dir, "console_sink", start, run)
     return read_batches(spark, f"{folder}/batches", "input_rows bigint").select("batch_id", "input_rows")
 
 
-def stream_late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_late_records(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Records at least a minute older than an earlier record of their partition, found as they arrive."""
-    folder = job_folder(spark, "stream_late_records")
-    run_job(spark, lambda: streams.start_late_records(order_stream(spark, tables_dir), folder))
+    folder = run_job(spark, tables_dir, "stream_late_records", streams.start_late_records, run)
     late = spark.read.schema("partition int, offset bigint, timestamp timestamp, lateness_us bigint, batch_id bigint")
     return late.parquet(f"{folder}/late").drop("batch_id")

@@ -416,31 +416,28 @@ def danceability_bpm_regression(spark: SparkSession, tables_dir: str) -> DataFra
     return tracks.danceability_bpm_regression(load_catalog(spark, tables_dir))
 
 
-def track_catalog_load(spark: SparkSession, csv_folder: str, quarantine: bool = True) -> DataFrame:
+def track_catalog_load(spark: SparkSession, csv_folder: str) -> DataFrame:
     """Load a catalogue export from a quoted CSV folder into a typed track table.
 
-    Reads every column as text, quarantines lines whose streams do not parse
-    (with raw and cleaned stream text) and writes the typed table; both
-    tables come from one tagged pass.  Returns the typed table as written.
+    Every line is typed once and written once, partitioned by ``rejected``:
+    ``rejected=false`` is the track table, and ``rejected=true`` the quarantine
+    of lines whose streams do not parse, with their raw and cleaned stream
+    text.  Returns the track table as written.
     """
     from kestrel.sources.csv import read_quoted_csv
 
-    raw = read_quoted_csv(spark, csv_folder)
-    folder = job_folder(spark, "track_catalog_load")
-    tagged = raw.select(
-        "*",
-        strip_number_noise("streams").alias("streams_str"),
-        parse_scaled_number("streams").isNull().alias("rejected"),
+    texts = [F.col("streams").alias("streams_raw"), strip_number_noise("streams").alias("streams_str")]
+    lines = tracks.typed_catalog(read_quoted_csv(spark, csv_folder), drop_unparsed=False, extra=texts)
+    rejected = F.col("streams").isNull()
+    typed = [c for c in lines.columns if c not in ("streams_raw", "streams_str")]
+    table = lines.select(
+        *typed,
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("streams_raw", "streams_str")],
+        rejected.alias("rejected"),
     )
-    tagged.write.mode("overwrite").partitionBy("rejected").parquet(f"{folder}/tagged")
-    back = spark.read.schema(tagged.schema).parquet(f"{folder}/tagged")
-    if quarantine:
-        rejects = back.filter(F.col("rejected")).select("track_id", "streams", "streams_str")
-        rejects.write.mode("overwrite").parquet(f"{folder}/quarantine")
-    typed = tracks.typed_catalog(back.filter(~F.col("rejected")), drop_unparsed=False)
-    typed.write.mode("overwrite").parquet(f"{folder}/tracks")
-    return spark.read.schema(typed.schema).parquet(f"{folder}/tracks")
-
+    folder = job_folder(spark, "track_catalog_load")
+    table.write.partitionBy("rejected").parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder).filter(~F.col("rejected")).select(*typed)
 
 
 def artist_average_chart_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,10 +20,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 ENVELOPE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
@@ -92,6 +91,18 @@ def read_topic(
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def origin_headers(*columns: str) -> Column:
+    """Record headers holding the named columns as text, so readers can tell which row a record came from."""
+    pairs = [F.struct(F.lit(c).alias("key"), F.encode(F.col(c).cast("string"), "UTF-8").alias("value")) for c in columns]
+    return F.array(*pairs).alias("headers")
+
+
+def header(name: str) -> Column:
+    """The text of a record's first header of that name, NULL without one."""
+    named = F.filter("headers", lambda pair: pair["key"] == name)
+    return F.decode(F.get(named, F.lit(0))["value"], "UTF-8")
+
+
 def write_topic(
     df: DataFrame,
     topic: str,
@@ -100,13 +111,16 @@ def write_topic(
 ) -> None:
     """Publish rows of ``key`` and ``value`` bytes to a topic and wait for delivery.
 
+    A ``headers`` column, as :func:`origin_headers` makes it, goes with the records.
+
     Over Kafka the write returns once every partition's producer has flushed;
     pass ``kafka.enable.idempotence=true`` among the options so producer
     retries do not add copies.  Over the folder transport the records are
     written as one Parquet folder, overwritten on a retry, so a retried write
     never duplicates records.
     """
-    records = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+    headers = ["headers"] if "headers" in df.columns else []
+    records = df.select(F.col("key").cast("binary"), F.col("value").cast("binary"), *headers)
     if kafka is not None:
         options = {k: v for k, v in kafka.items() if k not in ("subscribe", "startingOffsets")}
         records.write.format("kafka").options(**options).option("topic", topic).save()

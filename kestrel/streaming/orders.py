@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -278,28 +279,41 @@ class GroupReader:
 
     Each batch's records go to ``<folder>/records/batch_id=<n>`` and the
     group's new positions (one past the largest offset read per partition)
-    are appended to the commit log at ``<folder>/commits/batch_id=<n>``; both
-    are overwritten if Spark retries the batch.
+    to the commit log, in a folder of this reader and batch; both are
+    overwritten if Spark retries the batch.
     """
 
-    def __init__(self, folder: str, group_id: str):
+    def __init__(self, folder: str, group_id: str, commit_log: str | None = None):
         self.folder = folder.rstrip("/")
         self.group_id = group_id
+        reader = self.folder.rsplit("/", 1)[-1]
+        self.commits = f"{commit_log.rstrip('/')}/reader={reader}" if commit_log else f"{self.folder}/commits"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/records", batch_id))
         written = batch.sparkSession.read.parquet(batch_folder(f"{self.folder}/records", batch_id))
         commits = offsets.next_commits(written, self.group_id, F.current_timestamp())
-        commits.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/commits", batch_id))
+        commits.write.mode("overwrite").parquet(batch_folder(self.commits, batch_id))
+
+
+def read_commit_log(spark: SparkSession, commit_log: str) -> DataFrame:
+    """The commits that group readers left in a log folder; none before the first."""
+    try:
+        return spark.read.schema(offsets.COMMIT_SCHEMA).parquet(commit_log).select(*offsets.COMMIT_COLUMNS)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], offsets.COMMIT_SCHEMA)
 
 
 def start_group_reader(
     source: DataFrame,
+    folder: str,
     commits: DataFrame,
     group_id: str,
-    folder: str,
     trigger: Mapping | None = None,
     name: str | None = None,
+    commit_log: str | None = None,
 ) -> StreamingQuery:
     """Read the topic from a consumer group's committed positions, committing as it goes.
 
@@ -314,7 +328,7 @@ def start_group_reader(
     positions = offsets.resume_positions(commits, group_id).checkpoint(eager=True)
     unread = offsets.records_from_positions(source, positions)
     return _batches_to_folder(
-        unique_envelopes(unread), folder, "append", trigger, name, sink=GroupReader(folder, group_id)
+        unique_envelopes(unread), folder, "append", trigger, name, sink=GroupReader(folder, group_id, commit_log)
     )
 
 

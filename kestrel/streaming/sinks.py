@@ -86,21 +86,9 @@ def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def latest_snapshot(batches: DataFrame, batch_id: int | None = None) -> DataFrame:
-    """The newest complete-mode result: the rows of one batch.
-
-    Pass the query's last batch id (``query.lastProgress.batchId``) when it
-    is known, so only that batch folder is read; otherwise the largest id is
-    found with a scalar subquery over the batch column.
-    """
-    newest = batch_id if batch_id is not None else batches.agg(F.max(BATCH)).scalar()
-    return batches.filter(F.col(BATCH) == newest).drop(BATCH)
-
-
-def last_batch_id(query: StreamingQuery) -> int | None:
-    """Id of the last micro-batch a query ran, or None when it ran none."""
-    progress = query.lastProgress
-    return None if progress is None else int(progress.batchId)
+def latest_snapshot(batches: DataFrame) -> DataFrame:
+    """The newest complete-mode result: the rows of the latest batch."""
+    return batches.filter(F.col(BATCH) == batches.agg(F.max(BATCH)).scalar()).drop(BATCH)
 
 
 class NamedTable:

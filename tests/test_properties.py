@@ -129,3 +129,15 @@ def test_previous_in_group_matches_a_sequential_pass(spark):
         want[(grp, t)] = last.get(grp)
         last[grp] = v
     assert got == want
+
+
+def test_more_rows_give_more_ranges(spark, monkeypatch):
+    from kestrel.operators.ordering import ranged, running_totals
+
+    monkeypatch.setattr("kestrel.operators.ordering.ROWS_PER_RANGE", 50)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    few = ranged(spark.range(120), ["id"]).select("_range").distinct().count()
+    many = ranged(spark.range(100 * partitions), ["id"]).select("_range").distinct().count()
+    assert few <= 3 and many > partitions
+    totals = running_totals(spark.range(1000), ["id"], sums=["id"]).collect()
+    assert all(row.position == row.id + 1 and row.running_id == row.id * (row.id + 1) // 2 for row in totals)

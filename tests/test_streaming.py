@@ -146,7 +146,7 @@ def test_group_reader_resumes_and_commits(spark, landed):
         ((F.col("first") + F.col("last")) / 2).cast("bigint").alias("committed_offset"),
         F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"),
     )
-    run_until_caught_up(streams.start_group_reader(source(spark, folder), middle, "g", f"{folder}/job"), 120)
+    run_until_caught_up(streams.start_group_reader(source(spark, folder), f"{folder}/job", middle, "g"), 120)
     read = spark.read.parquet(f"{folder}/job/records")
     want = orders.distinct_envelopes(every).join(middle.select("topic", "partition", "committed_offset"), ["topic", "partition"])
     want = want.filter(F.col("offset") >= F.col("committed_offset"))
@@ -238,3 +238,51 @@ def test_console_job_counts_every_batch(spark, landed):
     run_until_caught_up(streams.start_console(orders.parse_orders(source(spark, folder)), f"{folder}/job", rows=2), 120)
     counts = read_batches(spark, f"{folder}/job/batches", "input_rows bigint").orderBy("batch_id")
     assert [row.input_rows for row in counts.collect()] == [len(piece) for piece in pieces]
+
+
+def tables_with(spark, folder, pieces):
+    """A tables folder whose topic table is a folder of the pieces landed so far."""
+    for i, piece in enumerate(pieces):
+        target = f"{folder}/order_messages.parquet/piece-{i}.parquet"
+        if not os.path.exists(target):
+            spark.createDataFrame(piece, ENVELOPE).toPandas().to_parquet(_made(target), coerce_timestamps="us")
+    return folder
+
+
+def _made(path):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    return path
+
+
+def test_a_named_run_is_resumed(spark, landed):
+    pieces, every = landed
+    run = stream_jobs.StreamRun(name=os.path.basename(job_folder(spark, "names")))
+    folder = job_folder(spark, "named_run_tables")
+    stream_jobs.stream_orders_by_customer(spark, tables_with(spark, folder, pieces[:2]), run)
+    counts = stream_jobs.stream_orders_by_customer(spark, tables_with(spark, folder, pieces), run)
+    assert counts.inputFiles() and all(run.name in path for path in counts.inputFiles())
+    assert rows_of(counts) == rows_of(orders.orders_by_customer(orders.order_records(every)))
+    again = stream_jobs.stream_orders_by_customer(spark, folder, run)
+    assert rows_of(again) == rows_of(counts)
+
+
+def test_a_group_starts_where_its_last_reader_stopped(spark, landed):
+    from kestrel.plans.orders import resume_from_committed_offsets
+    from kestrel.operators.offsets import COMMIT_SCHEMA
+
+    pieces, every = landed
+    folder = job_folder(spark, "group_log_tables")
+    spark.createDataFrame([], COMMIT_SCHEMA).write.parquet(f"{folder}/consumer_offsets.parquet")
+    by_offset = sorted((row for piece in pieces for row in piece), key=lambda row: row[4] % 1000)
+    half = by_offset[len(by_offset) // 2][4] % 1000
+    early = [row for row in by_offset if row[4] % 1000 < half]
+    late = [row for row in by_offset if row[4] % 1000 >= half]
+
+    def read(landed_pieces):
+        tables = tables_with(spark, folder, landed_pieces)
+        rows = resume_from_committed_offsets(spark, tables, group_id="g", commit_log=f"{folder}/log")
+        return rows_of(rows.select("partition", "offset"))
+
+    assert read([early]) == sorted({row[3:5] for row in early})
+    assert read([early, late]) == sorted({row[3:5] for row in late})
+    assert read([early, late]) == []
