@@ -353,6 +353,32 @@ def approx_distinct_customers(messages: DataFrame, relative_error: float | None
     return distinct.agg(F.count("customer_id").cast("double").alias("distinct_customers"))
 
 
+def customer_retention(messages: DataFrame) -> DataFrame:
+    """How many of each week's new customers order again in the weeks after.
+
+    A customer is new in the week (from Monday, UTC) of its earliest record.  Per
+    ``first_week`` and ``weeks_later``: the new ``customers`` with a record then,
+    and their ``share`` of all that were new.  Records are first reduced to one
+    row per customer and week, which copies cannot change.
+    """
+    customer = order_columns(json_to_map("value"), {"customer_id": "bigint"})[0]
+    # Weeks since the Monday before 1970-01-01, which was a Thursday.
+    week = F.floor((F.unix_micros("timestamp") / 86_400_000_000 + 3) / 7).cast("int").alias("week")
+    active = messages.select(customer, week).distinct().filter("customer_id is not null and week is not null")
+    since = active.withColumn("first", F.min("week").over(Window.partitionBy("customer_id")))
+    counted = since.groupBy("first", (F.col("week") - F.col("first")).alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    # All new customers have a record in their first week.
+    new = F.max("customers").over(Window.partitionBy("first"))
+    return counted.select(
+        F.date_from_unix_date(F.col("first") * 7 - 3).alias("first_week"),
+        "weeks_later",
+        "customers",
+        (F.col("customers") / new).alias("share"),
+    )
+
+
 def amount_quantiles(
     records: DataFrame, probabilities: Sequence[float] = QUANTILE_PROBABILITIES, accuracy: int = 10_000
 ) -> DataFrame:

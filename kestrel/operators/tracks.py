@@ -215,6 +215,21 @@ def artist_stream_totals(tracks: DataFrame) -> DataFrame:
     return grouped.filter(F.col("tracks") > 0).orderBy(F.desc("total_streams"), F.asc("artist"))
 
 
+def artist_collaborations(tracks: DataFrame) -> DataFrame:
+    """For every two artists credited together, the lines that name both, most first.
+
+    A pair is written with the name first in code point order as ``artist_a``.
+    A line's pairs are made name by name, so a long credit is never held as a
+    list of all its pairs.
+    """
+    credits = tracks.select(F.array_sort(distinct_names(CREDIT)).alias("names"))
+    first = credits.select("names", F.posexplode("names").alias("at", "artist_a"))
+    later = F.slice("names", F.col("at") + 2, F.size("names"))
+    pairs = first.select("artist_a", F.explode(later).alias("artist_b"))
+    counted = pairs.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("tracks"))
+    return counted.orderBy(F.desc("tracks"), "artist_a", "artist_b")
+
+
 def danceable_tracks(tracks: DataFrame, threshold: int = 79) -> DataFrame:
     """Lines whose danceability is above ``threshold``, highest bpm first (NULL last)."""
     typed = tracks.select(

@@ -99,6 +99,11 @@ def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame
     return orders.approx_distinct_customers(load_messages(spark, tables_dir))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's new customers who order again, by weeks since."""
+    return orders.customer_retention(load_messages(spark, tables_dir))
+
+
 def order_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and upper percentiles of order amounts."""
     return orders.amount_quantiles(records(spark, tables_dir))

@@ -440,6 +440,22 @@ def track_catalog_load(spark: SparkSession, csv_folder: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder).filter(~F.col("rejected")).select(*typed)
 
 
+def artist_collaborations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines shared by every two artists credited together."""
+    return tracks.artist_collaborations(load_catalog(spark, tables_dir))
+
+
+ARTIST_COLLABORATIONS_SQL = """
+WITH names AS (
+  SELECT DISTINCT track_id, trim(name, ' ') AS artist
+  FROM (SELECT track_id, unnest(string_split(artist_names, ',')) AS name FROM track_catalog)
+  WHERE trim(name, ' ') <> '')
+SELECT a.artist AS artist_a, b.artist AS artist_b, COUNT(*) AS tracks
+FROM names a JOIN names b ON a.track_id = b.track_id AND a.artist < b.artist
+GROUP BY 1, 2 ORDER BY tracks DESC, artist_a, artist_b
+"""
+
+
 def artist_average_chart_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per individual artist: lines and mean adjusted chart rank, best first."""
     return tracks.artist_average_chart_rank(load_catalog(spark, tables_dir))

@@ -203,3 +203,15 @@ def test_distinct_customer_sketch_within_bound(messages, raw_rows):
     estimate = orders.approx_distinct_customers(messages, relative_error=0.0075).first()[0]
     assert abs(estimate - exact) <= 0.02 * exact
     assert orders.approx_distinct_customers(messages).first()[0] == exact
+
+
+def test_customer_retention_by_hand(spark):
+    day = 86_400
+    # The first record's time is Monday 2 March 2026; customer 3 starts a week later.
+    visits = [(1, 0), (1, 6 * day + day - 1), (1, 7 * day), (2, 3 * day), (2, 15 * day), (3, 8 * day), (None, 0)]
+    rows = [record(0, n, seconds, order_id=n, amount=2, customer=who) for n, (who, seconds) in enumerate(visits)]
+    got = orders.customer_retention(spark.createDataFrame(rows + rows[:2], ENVELOPE))
+    assert dict(got.dtypes) == {"first_week": "date", "weeks_later": "int", "customers": "bigint", "share": "double"}
+    assert sorted((str(r.first_week), r.weeks_later, r.customers, r.share) for r in got.collect()) == [
+        ("2026-03-02", 0, 2, 1.0), ("2026-03-02", 1, 1, 0.5), ("2026-03-02", 2, 1, 0.5), ("2026-03-09", 0, 1, 1.0),
+    ]
