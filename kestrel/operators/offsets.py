@@ -80,6 +80,23 @@ def records_from_positions(records: DataFrame, positions: DataFrame) -> DataFram
     return joined.filter(keep).drop("resume_offset")
 
 
+def customer_totals_catch_up(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """New totals of the customers whose orders a stopped group has yet to read.
+
+    ``records`` are parsed orders, each once, and ``positions`` the group's resume
+    positions.  Per customer with unread records: ``unread_orders``, the amounts
+    of those (``unread_amount``) and of all records (``total_amount``).
+    """
+    joined = records.join(F.broadcast(positions), ["topic", "partition"], "left")
+    unread = F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))
+    totals = joined.groupBy("customer_id").agg(
+        F.count(F.when(unread, 1)).alias("unread_orders"),
+        F.sum(F.when(unread, F.col("amount"))).alias("unread_amount"),
+        F.sum("amount").alias("total_amount"),
+    )
+    return totals.filter("customer_id is not null and unread_orders > 0")
+
+
 def next_commits(batch: DataFrame, group_id: str, commit_time) -> DataFrame:
     """Commit rows after reading ``batch``: one past the largest offset read per partition."""
     return batch.groupBy(*RECORD_ID[:2]).agg((F.max("offset") + 1).alias("committed_offset")).select(

@@ -23,7 +23,7 @@ from kestrel.plans.streams import REPLAY, StreamRun, run_job
 from kestrel.sources.tables import CONSUMER_OFFSETS, ORDER_MESSAGES, read_table
 from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from kestrel.storage import job_folder
-from kestrel.streaming.orders import read_commit_log, start_group_reader
+from kestrel.streaming.orders import read_commit_log, start_group_reader, write_commits
 
 # Consumer group whose committed positions the resume job follows by default.
 DEFAULT_GROUP = "dashboard-feed"
@@ -205,6 +205,32 @@ FROM c LEFT JOIN e ON c.topic = e.topic AND c."partition" = e."partition" WHERE
 """
 
 
+def _group_commits(spark: SparkSession, tables_dir: str, commit_log: str | None) -> DataFrame:
+    """The commits of the ``consumer_offsets`` table and those of a log folder, where one is named."""
+    commits = load_commits(spark, tables_dir).select(*offsets.COMMIT_COLUMNS)
+    return commits.unionByName(read_commit_log(spark, commit_log)) if commit_log else commits
+
+
+def customer_totals_catch_up(
+    spark: SparkSession, tables_dir: str, group_id: str = DEFAULT_GROUP, commit_log: str | None = None
+) -> DataFrame:
+    """Customers that a stopped group's unread orders touch, with their new totals.
+
+    The totals are written first.  Only then are the group's new positions
+    added to the folder ``commit_log``, where one is named, and the next run
+    with that folder starts from them; a run that fails in between is repeated.
+    """
+    messages = load_messages(spark, tables_dir)
+    positions = offsets.resume_positions(_group_commits(spark, tables_dir, commit_log), group_id)
+    totals = offsets.customer_totals_catch_up(orders.order_records(messages), positions)
+    folder = job_folder(spark, "customer_totals_catch_up")
+    totals.write.parquet(folder)
+    if commit_log:
+        commits = offsets.next_commits(messages, group_id, F.current_timestamp())
+        write_commits(commits, commit_log, folder)
+    return spark.read.schema(totals.schema).parquet(folder)
+
+
 def resume_from_committed_offsets(
     spark: SparkSession,
     tables_dir: str,
@@ -222,9 +248,7 @@ def resume_from_committed_offsets(
     name the same folder start from there.  Without one they stay with this
     run, and the next run reads the same records again.
     """
-    commits = load_commits(spark, tables_dir)
-    if commit_log:
-        commits = commits.select(*offsets.COMMIT_COLUMNS).unionByName(read_commit_log(spark, commit_log))
+    commits = _group_commits(spark, tables_dir, commit_log)
     start = partial(start_group_reader, commits=commits, group_id=group_id, commit_log=commit_log)
     folder = run_job(spark, tables_dir, "resume_from_committed_offsets", start, run)
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{folder}/records").select(*ENVELOPE_COLUMNS)

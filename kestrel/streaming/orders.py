@@ -286,14 +286,22 @@ class GroupReader:
     def __init__(self, folder: str, group_id: str, commit_log: str | None = None):
         self.folder = folder.rstrip("/")
         self.group_id = group_id
-        reader = self.folder.rsplit("/", 1)[-1]
-        self.commits = f"{commit_log.rstrip('/')}/reader={reader}" if commit_log else f"{self.folder}/commits"
+        self.commit_log = commit_log
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/records", batch_id))
         written = batch.sparkSession.read.parquet(batch_folder(f"{self.folder}/records", batch_id))
         commits = offsets.next_commits(written, self.group_id, F.current_timestamp())
-        commits.write.mode("overwrite").parquet(batch_folder(self.commits, batch_id))
+        if self.commit_log:
+            write_commits(commits, self.commit_log, self.folder, batch_id)
+        else:
+            commits.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/commits", batch_id))
+
+
+def write_commits(commits: DataFrame, commit_log: str, reader_folder: str, batch_id: int = 0) -> None:
+    """Add a reader's new positions to a log folder; a retried batch overwrites its own."""
+    reader = reader_folder.rstrip("/").rsplit("/", 1)[-1]
+    commits.write.mode("overwrite").parquet(batch_folder(f"{commit_log.rstrip('/')}/reader={reader}", batch_id))
 
 
 def read_commit_log(spark: SparkSession, commit_log: str) -> DataFrame:

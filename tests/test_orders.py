@@ -215,3 +215,26 @@ def test_customer_retention_by_hand(spark):
     assert sorted((str(r.first_week), r.weeks_later, r.customers, r.share) for r in got.collect()) == [
         ("2026-03-02", 0, 2, 1.0), ("2026-03-02", 1, 1, 0.5), ("2026-03-02", 2, 1, 0.5), ("2026-03-09", 0, 1, 1.0),
     ]
+
+
+def test_customer_totals_catch_up_starts_from_its_own_commits(spark):
+    from kestrel.plans.orders import customer_totals_catch_up
+    from kestrel.storage import job_folder
+
+    rows = [
+        record(0, 1, 0, order_id=1, amount=5, customer=7),
+        record(0, 2, 1, order_id=2, amount=6, customer=7),
+        record(0, 2, 1, order_id=2, amount=6, customer=7),
+        record(0, 0, 0, order_id=3, amount=9, customer=8),
+        record(1, 0, 2, order_id=4, customer=9),
+    ]
+    tables = job_folder(spark, "catch_up_test")
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(f"{tables}/order_messages.parquet")
+    commits = [("g", "orders", 0, 2, T0, None), ("other", "orders", 0, 0, T0, None)]
+    spark.createDataFrame(commits, offsets.COMMIT_SCHEMA).write.parquet(f"{tables}/consumer_offsets.parquet")
+
+    def run():
+        return sorted(map(tuple, customer_totals_catch_up(spark, tables, "g", f"{tables}/log").collect()))
+
+    assert run() == [(7, 1, 6, 11), (9, 1, None, None)]
+    assert run() == []
