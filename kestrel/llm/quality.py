@@ -101,12 +101,13 @@ def with_signals(docs: DataFrame, keep: list[Column]) -> DataFrame:
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     counted = counted.select("*", F.when(repeats, placed).alias("_placed"))
     last = F.size("_placed") - 1
-    window_at = lambda i: F.col("_placed")[i]["window"]
-    twice = F.filter(
-        "_placed",
-        lambda x, i: ((i > 0) & (window_at(F.greatest(i - 1, F.lit(0))) == x["window"]))
-        | ((i < last) & (window_at(F.least(i + 1, last)) == x["window"])),
-    )
+
+    def equals_neighbour(x: Column, i: Column) -> Column:
+        before = F.col("_placed")[F.greatest(i - 1, F.lit(0))]["window"]
+        after = F.col("_placed")[F.least(i + 1, last)]["window"]
+        return ((i > 0) & (before == x["window"])) | ((i < last) & (after == x["window"]))
+
+    twice = F.filter("_placed", equals_neighbour)
     starts = F.array_sort(F.transform(twice, lambda x: x["at"]))
     # Each window adds the words that the one before it hasn't covered.
     covered = F.aggregate(

@@ -17,7 +17,9 @@ import base64
 import hashlib
 import os
 import re
+from bisect import bisect_left
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -73,9 +75,13 @@ def find_secrets(text: str, vocabulary: bytes) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    covered = [(start, end) for start, _, end in found]
+    found.sort()
+    starts = [start for start, _, _ in found]
+    reach = list(accumulate((end for _, _, end in found), max))
     for m in _UNBROKEN.finditer(text):
-        if _is_known(m[0]) or any(start < m.end() and m.start() < end for start, end in covered):
+        # Of the spans that start before this string ends, does any reach into it?
+        earlier = bisect_left(starts, m.end())
+        if _is_known(m[0]) or (earlier and reach[earlier - 1] > m.start()):
             continue
         if len(m[0]) <= MAX_CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(m[0])):
             found.append((m.start(), 3, m.end()))

@@ -51,6 +51,10 @@ def minimisers(words: np.ndarray) -> np.ndarray:
     return np.unique(views.argmin(axis=1) + np.arange(len(views)))
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
+
+
 def _suffixes(batch: pa.RecordBatch) -> dict[str, list]:
     ids, places, shared, right, left = [], [], [], [], []
     for doc_id, text in zip(batch.column(batch.schema.get_field_index(DOC_ID)).to_pylist(), as_bytes(batch, TEXT)):
@@ -68,11 +72,10 @@ def _suffixes(batch: pa.RecordBatch) -> dict[str, list]:
         shared.append(windows(words, SHARED)[kept].view(np.int64))
         right += [row.tobytes() for row in around[kept + REACH + SHARED]]
         left += [row.tobytes() for row in around[kept][:, ::-1]]
-    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
     return {
-        "doc_id": pa.array(join(ids), pa.int64()),
-        "at": pa.array(join(places), pa.int64()),
-        "shared": pa.array(join(shared), pa.int64()),
+        "doc_id": pa.array(_joined(ids), pa.int64()),
+        "at": pa.array(_joined(places), pa.int64()),
+        "shared": pa.array(_joined(shared), pa.int64()),
         "right": pa.array(right, pa.binary()),
         "left": pa.array(left, pa.binary()),
     }

@@ -54,11 +54,10 @@ class TokenCounter:
     def __init__(self, definition: bytes):
         tokenizer = json.loads(definition)
         letters = _byte_letters()
-        as_bytes = lambda piece: bytes(letters[letter] for letter in piece)
         self.ranks = {}
         for rank, pair in enumerate(tokenizer["model"]["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.ranks[as_bytes(left), as_bytes(right)] = rank
+            self.ranks[bytes(map(letters.get, left)), bytes(map(letters.get, right))] = rank
         self.tokens = {bytes([byte]) for byte in range(256)} | {left + right for left, right in self.ranks}
         self.openings = {token[:end] for token in self.tokens for end in range(len(token))}
         special = [token["content"] for token in tokenizer["added_tokens"]]

@@ -201,8 +201,8 @@ def test_perspectives_learn_only_the_speakers_words(spark):
     turns = spark.createDataFrame([(7, *turn, 1) for turn in said], "conv_id long, turn long, role string, text string, part int")
     rows = {row.speaker: row for row in chats.speaker_perspectives(turns).collect()}
     assert set(rows) == {"ann", "bob", "cy", "unknown"}
-    own = lambda row: [row.text[span.start : span.end] for span in row.learn]
-    assert (own(rows["ann"]), own(rows["bob"]), own(rows["cy"])) == (["Hi é", "Bye"], ["Hello"], [""])
+    own = {speaker: [row.text[span.start : span.end] for span in row.learn] for speaker, row in rows.items()}
+    assert (own["ann"], own["bob"], own["cy"]) == (["Hi é", "Bye"], ["Hello"], [""])
     assert rows["bob"].text.startswith("<|user name=ann|>\nHi é\n<|assistant|>\nHello\n") and rows["bob"].n_turns == 5
     assert chats.speaker_perspectives(turns, part_turns=2).filter("speaker = 'ann'").count() == 3
 
