@@ -48,3 +48,12 @@ def decode_utf8(data: Column | str) -> Column:
     A byte-order mark, white space and newlines are kept; NULL stays NULL.
     """
     return F.make_valid_utf8(as_column(data).cast("string"))
+
+
+# The characters with Unicode's White_Space property.
+UNICODE_SPACE = r"[\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+
+
+def fold_spelling(text: Column | str) -> Column:
+    """Lower-case text with each run of Unicode white space as one space, and none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(as_column(text)), f"{UNICODE_SPACE}+", " "))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,22 @@ def python_int_udf(text: Column | str) -> Column:
     return apply_udf(python_int_or_zero, text, return_type=LongType())
 
 
+def _compose(text: pa.Array) -> pa.Array:
+    import pyarrow.compute as pc
+
+    return pc.utf8_normalize(text, form="NFC")
+
+
+def composed(text: Column | str) -> Column:
+    """Text in Unicode normalisation form C, where an accent and its letter are one character.
+
+    Spark has no such function, so Arrow's is applied to whole batches.  ASCII
+    text is in that form already and isn't sent to Python.
+    """
+    column = as_column(text)
+    return F.coalesce(F.arrow_udf(_compose, "string")(F.when(column.rlike(r"[^\x00-\x7F]"), column)), column)
+
+
 def map_batches(df, fn: Callable, schema: str):
     """Apply a user's function to every Arrow record batch of ``df``.
 

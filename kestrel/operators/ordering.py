@@ -66,22 +66,22 @@ def running_totals(
     sort = [_sort_column(c) for c in order]
     tagged = ranged(df, order, ranges)
     totals = tagged.groupBy(RANGE).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s_{c}") for c in sums]
+        F.count(F.lit(1)).alias("_count"), *[F.sum(c).alias(f"_s_{c}") for c in sums]
     )
     before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select(
         RANGE,
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base_n"),
+        F.coalesce(F.sum("_count").over(before), F.lit(0)).alias("_before"),
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_base_{c}") for c in sums],
     )
     within = Window.partitionBy(RANGE).orderBy(*sort)
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = tagged.join(F.broadcast(base), RANGE)
-    result = joined.withColumn(position, F.col("_base_n") + F.row_number().over(within))
+    result = joined.withColumn(position, F.col("_before") + F.row_number().over(within))
     for c in sums:
         running = F.coalesce(F.sum(c).over(upto), F.lit(0))
         result = result.withColumn(f"running_{c}", F.col(f"_base_{c}") + running)
-    drop = [RANGE, "_base_n"] + [f"_base_{c}" for c in sums]
+    drop = [RANGE, "_before"] + [f"_base_{c}" for c in sums]
     return result.drop(*drop)
 
 

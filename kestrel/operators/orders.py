@@ -219,16 +219,29 @@ def quarantine_reason(fields_present: DataFrame) -> DataFrame:
     return fields_present.withColumn("reason", reason)
 
 
+def parsed_envelopes(messages: DataFrame) -> DataFrame:
+    """Every message with its raw bytes, its typed order fields and ``is_object``."""
+    fields = json_to_map("value")
+    return messages.select(*ENVELOPE_COLUMNS, fields.isNotNull().alias("is_object"), *order_columns(fields))
+
+
 def tag_order_records(messages: DataFrame) -> DataFrame:
     """Every record, copies removed, with raw bytes, typed fields and a quarantine reason."""
-    fields = json_to_map("value")
-    parsed = messages.select(
-        *ENVELOPE_COLUMNS, fields.isNotNull().alias("is_object"), *order_columns(fields)
-    )
     # Copies are identical rows, so dropping exact repeats removes them.  Grouping
     # on every column keeps Spark's hash aggregation; keeping the first payload
     # per record id would need a sort-based aggregation for the byte columns.
-    return quarantine_reason(parsed.distinct())
+    return quarantine_reason(parsed_envelopes(messages).distinct())
+
+
+def quarantine_table(tagged: DataFrame) -> DataFrame:
+    """Tagged records with ``status``, ``valid`` or ``rejected``; only rejected ones keep their raw bytes."""
+    rejected = F.col("reason").isNotNull()
+    return tagged.select(
+        *[F.when(rejected, F.col(c)).alias(c) if c in ("key", "value") else c for c in ENVELOPE_COLUMNS],
+        *ORDER_FIELDS,
+        "reason",
+        F.when(rejected, "rejected").otherwise("valid").alias("status"),
+    )
 
 
 def late_records(
@@ -410,6 +423,48 @@ def top_customers(records: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _with_run(rows: DataFrame, group: Sequence[str], order: str, first_id: str, last_id: str) -> DataFrame:
+    """Number the runs of rising ids within ``group``: one starts where an id isn't above the one before."""
+    rows = rows.withColumn("_before", F.lag(last_id).over(Window.partitionBy(*group).orderBy(order)))
+    starts = F.when(F.col("_before").isNull() | (F.col(first_id) <= F.col("_before")), 1).otherwise(0)
+    upto = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("run", F.sum(starts).over(upto)).drop("_before")
+
+
+def producer_runs(records: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Runs of the order producer: per topic partition, stretches in which order ids rise.
+
+    A producer that restarts counts its order ids from the beginning, so a
+    new run starts at every record whose id isn't above the one before it.
+    Records without an order id take no part.
+
+    One topic partition can hold a large share of all records, so runs are
+    first found within blocks of at most ``block`` offsets.  These pieces, a row
+    each, are then joined where a run goes on across the border of a block.
+    """
+    part = ["topic", "partition"]
+    ids = records.filter("order_id is not null").select(
+        *part, "offset", "order_id", F.expr(f"offset div {int(block)}").alias("_block")
+    )
+    ends = F.struct("offset", "order_id")
+    pieces = _with_run(ids, [*part, "_block"], "offset", "order_id", "order_id")
+    pieces = pieces.groupBy(*part, "_block", "run").agg(
+        F.min(ends).alias("first"), F.max(ends).alias("last"), F.count(F.lit(1)).alias("orders")
+    )
+    pieces = pieces.drop("run")
+    runs = _with_run(pieces, part, "first.offset", "first.order_id", "last.order_id").groupBy(*part, "run")
+    runs = runs.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("orders").alias("orders"))
+    return runs.select(
+        *part,
+        "run",
+        F.col("first.offset").alias("first_offset"),
+        F.col("last.offset").alias("last_offset"),
+        F.col("first.order_id").alias("first_order_id"),
+        F.col("last.order_id").alias("last_order_id"),
+        "orders",
+    )
+
+
 def encode_orders(orders: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Message key and JSON value bytes for typed order rows.
 

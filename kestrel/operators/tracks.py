@@ -27,7 +27,10 @@ from kestrel.functions.numbers import (
     strip_number_noise,
     suffix_part,
 )
-from kestrel.functions.text import distinct_names, split_delimited, split_names, trim_spaces
+from kestrel.functions.text import distinct_names, fold_spelling, split_delimited, split_names, trim_spaces
+from kestrel.functions.udfs import composed
+from kestrel.operators.ordering import running_totals
+from kestrel.storage import ensure_checkpoint_dir
 
 # Column names of the raw catalogue export.
 TRACK_ID = "track_id"
@@ -401,3 +404,62 @@ def artist_release_years(tracks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tracks"), exact_sum_as_double("v").alias("total_streams")
     )
     return grouped.filter(F.col("released_year").isNotNull()).orderBy("artist", "released_year")
+
+
+def match_spellings(tracks: DataFrame) -> DataFrame:
+    """Give lines that mean the same track one common id, ``same_as``, and count them in ``lines``.
+
+    Titles are compared without regard to case, white space and Unicode form,
+    credits as sets of names compared likewise.  The common id is the smallest
+    ``track_id``.  A line without a title or without any name is the same as no
+    other.
+
+    Each line is reduced to a digest of what is compared, so long titles
+    aren't shuffled, and only tracks with several lines are joined back.
+    """
+    ensure_checkpoint_dir(tracks.sparkSession)
+    text = tracks.select(TRACK_ID, *[fold_spelling(composed(c)).alias(c) for c in (TRACK_NAME, CREDIT)])
+    read = text.select(TRACK_ID, TRACK_NAME, F.array_sort(distinct_names(CREDIT)).alias("names"))
+    # No line break is left in the text, so it can't be mistaken for the separator.
+    compared = F.sha2(F.concat_ws("\n", TRACK_NAME, "names"), 256)
+    complete = (F.col(TRACK_NAME) != "") & (F.size("names") > 0)
+    lines = read.select(TRACK_ID, F.when(complete, F.unhex(compared)).alias("track")).checkpoint()
+    known = lines.filter("track is not null")
+    repeated = known.groupBy("track").agg(F.min(TRACK_ID).alias("same_as"), F.count(F.lit(1)).alias("lines"))
+    matched = known.join(repeated.filter("lines > 1"), "track", "left")
+    return matched.unionByName(lines.filter("track is null"), allowMissingColumns=True).select(
+        TRACK_ID, F.coalesce("same_as", TRACK_ID).alias("same_as"), F.coalesce("lines", F.lit(1)).alias("lines")
+    )
+
+
+def _tied_positions(values: DataFrame, column: str, order: Column, name: str) -> DataFrame:
+    """The mean position of the lines that share each value of ``column``, counted in ``n``."""
+    counted = values.groupBy(column).agg(F.sum("n").alias("n"))
+    placed = running_totals(counted, [order], sums=["n"])
+    return placed.select(column, (F.col("running_n") - (F.col("n") - 1) / 2).alias(name))
+
+
+def streams_chart_agreement(tracks: DataFrame) -> DataFrame:
+    """How far the order of lines by streams agrees with their order by chart rating.
+
+    Returns the number of ``lines`` whose streams parse and the ``rank_correlation``
+    of both orders (Spearman's): 1 for the same order, -1 for the opposite one,
+    NULL when all lines tie in either.  Equal lines are counted first, so ties
+    of any size cost one row.
+    """
+    ensure_checkpoint_dir(tracks.sparkSession)
+    rating = composite_rank(*[penalize_unranked(read_integer(c)) for c in CHART_COLUMNS])
+    values = tracks.select(scaled_decimal(STREAMS).alias("v"), rating.alias("rating"))
+    values = values.groupBy("v", "rating").agg(F.count(F.lit(1)).alias("n")).checkpoint().filter("v is not null")
+    placed = values.join(_tied_positions(values, "v", F.desc("v"), "by_streams"), "v")
+    placed = placed.join(_tied_positions(values, "rating", F.asc("rating"), "by_rating"), "rating")
+    # The mean position is known exactly, so an order in which all tie has a spread of exactly 0.
+    middle = (values.agg(F.sum("n")).scalar() + 1) / 2
+    centred = placed.select("n", (F.col("by_streams") - middle).alias("x"), (F.col("by_rating") - middle).alias("y"))
+    sums = centred.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+        F.sum(F.expr("n * x * y")).alias("xy"),
+        F.sum(F.expr("n * x * x")).alias("xx"),
+        F.sum(F.expr("n * y * y")).alias("yy"),
+    )
+    return sums.select("lines", F.expr("CASE WHEN xx > 0 AND yy > 0 THEN xy / (sqrt(xx) * sqrt(yy)) END").alias("rank_correlation"))

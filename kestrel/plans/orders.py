@@ -84,6 +84,11 @@ def reused_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.reused_order_ids(records(spark, tables_dir))
 
 
+def producer_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the order producer restarted and began its order ids again."""
+    return orders.producer_runs(records(spark, tables_dir))
+
+
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records whose key does not name the order id in their payload."""
     return orders.key_payload_mismatch(load_messages(spark, tables_dir))
@@ -121,19 +126,7 @@ def order_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     the typed orders and ``status=rejected`` the raw key and value bytes with
     the reason, for inspection.  Returns every record with its reason.
     """
-    tagged = orders.tag_order_records(load_messages(spark, tables_dir))
-    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
-    keep_raw = F.col("reason").isNotNull()
-    table = tagged.select(
-        *[c for c in ENVELOPE_COLUMNS if c not in ("key", "value")],
-        F.when(keep_raw, F.col("key")).alias("key"),
-        F.when(keep_raw, F.col("value")).alias("value"),
-        "order_id",
-        "amount",
-        "customer_id",
-        "reason",
-        status.alias("status"),
-    )
+    table = orders.quarantine_table(orders.tag_order_records(load_messages(spark, tables_dir)))
     folder = job_folder(spark, "order_message_quarantine")
     table.write.mode("overwrite").partitionBy("status").parquet(folder)
     back = spark.read.schema(table.schema).parquet(folder)

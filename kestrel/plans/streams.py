@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.operators import orders
 from kestrel.operators.ordering import global_positions
 from kestrel.sources.tables import ORDER_MESSAGES, table_path
-from kestrel.sources.topics import ENVELOPE_COLUMNS, read_topic_stream
+from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, read_topic_stream
 from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
 from kestrel.streaming.sinks import (
@@ -114,6 +114,20 @@ def topic_replay(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY)
     return spark.read.parquet(f"{folder}/table").select(*ENVELOPE_COLUMNS)
 
 
+def order_topic_load(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
+    """Load the topic into a typed order table, setting records that aren't orders aside.
+
+    Returns the order table.  The rejected records lie beside it, in the
+    partitions ``status=rejected`` of the run's folder, with their raw key and
+    value and the reason.
+    """
+    folder = run_job(spark, tables_dir, "order_topic_load", streams.start_order_load, run)
+    schema = f"{ENVELOPE_SCHEMA}, order_id bigint, amount bigint, customer_id bigint, reason string, status string"
+    loaded = read_batches(spark, f"{folder}/batches", schema).filter("status = 'valid'")
+    order_time = F.col("timestamp").alias("order_time")
+    return loaded.select("topic", "partition", "offset", order_time, "order_id", "amount", "customer_id")
+
+
 def stream_amount_by_customer(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final all-time amount per customer, rebuilt from the update-mode changes."""
     folder = run_job(spark, tables_dir, "stream_amount_by_customer", streams.start_amount_by_customer, run)

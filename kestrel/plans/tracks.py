@@ -494,3 +494,46 @@ SELECT artist, released_year, COUNT(*) AS tracks, CAST(SUM(v) AS DOUBLE) AS tota
 FROM names WHERE released_year IS NOT NULL GROUP BY artist, released_year
 ORDER BY artist, released_year
 """
+
+
+def match_track_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One common id for the lines that spell the same track differently."""
+    return tracks.match_spellings(load_catalog(spark, tables_dir))
+
+
+def _folded_sql(column: str) -> str:
+    spaces = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+    return f"trim(regexp_replace(lower(nfc_normalize({column})), '{spaces}', ' ', 'g'), ' ')"
+
+
+MATCH_TRACK_SPELLINGS_SQL = f"""
+WITH cells AS (
+  SELECT track_id, {_folded_sql('track_name')} AS title, string_split({_folded_sql('artist_names')}, ',') AS pieces
+  FROM track_catalog),
+named AS (
+  SELECT track_id, title, list_sort(list_distinct([trim(p, ' ') FOR p IN pieces IF trim(p, ' ') <> ''])) AS names
+  FROM cells)
+SELECT track_id, min(track_id) OVER w AS same_as, count(*) OVER w AS lines
+FROM named WHERE title <> '' AND len(names) > 0 WINDOW w AS (PARTITION BY title, names)
+UNION ALL
+SELECT track_id, track_id, 1 FROM named WHERE (title <> '' AND len(names) > 0) IS NOT TRUE
+"""
+
+
+def streams_chart_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the order of tracks by streams agrees with their order by chart rating."""
+    return tracks.streams_chart_agreement(load_catalog(spark, tables_dir))
+
+
+STREAMS_CHART_AGREEMENT_SQL = f"""
+WITH v AS (
+  SELECT {LENIENT_VALUE_SQL} AS v, {' + '.join(_penalized_sql(c) for c in tracks.CHART_COLUMNS)} AS rating
+  FROM track_catalog),
+p AS (
+  SELECT rank() OVER (ORDER BY v DESC) + (count(*) OVER (PARTITION BY v) - 1) / 2.0 AS x,
+         rank() OVER (ORDER BY rating) + (count(*) OVER (PARTITION BY rating) - 1) / 2.0 AS y
+  FROM v WHERE v IS NOT NULL)
+SELECT count(*) AS lines,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS rank_correlation
+FROM p
+"""

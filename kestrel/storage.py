@@ -9,16 +9,24 @@ sub-folder, so reruns never clobber a folder another run is still reading.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails clearly when none is set."""
+    """The session's shared checkpoint folder; fails clearly when a cluster has none set.
+
+    In local mode all tasks run on this machine, so a temporary folder of it
+    serves a session without the setting.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="kestrel-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

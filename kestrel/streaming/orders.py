@@ -29,7 +29,6 @@ from kestrel.operators import offsets, orders
 from kestrel.operators.ordering import running_totals
 from kestrel.sources.topics import RECORD_ID
 from kestrel.storage import ensure_checkpoint_dir
-from kestrel.streaming.copies import combine_copies
 from kestrel.streaming.sinks import BATCH, NamedTable, batch_folder, batch_writer
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -40,29 +39,20 @@ def _with_trigger(writer: DataStreamWriter, trigger: Mapping | None, name: str |
     return writer.queryName(name) if name else writer
 
 
-def unique_records(
-    source: DataFrame, combine: bool = True
-) -> DataFrame:
+def unique_records(source: DataFrame) -> DataFrame:
     """Parsed order records with redelivered copies removed, as a stream.
 
-    Copies are first combined inside each task (:func:`combine_copies`), so
-    a record delivered many times does not flood one task of the shuffle;
-    pass ``combine=False`` for a Kafka source, which reads every offset once
-    per query and so never yields copies.
-    Every record id is remembered, so no late record is ever dropped.
+    Payloads are reduced to a few numbers before the shuffle.  The
+    deduplication takes rows one after the other, so a record delivered many
+    times needs no more memory than any other.  Every record id is
+    remembered, so no late record is ever dropped.
     """
     parsed = source.select(*RECORD_ID, "timestamp", *order_columns(json_to_map("value")))
-    if combine:
-        parsed = combine_copies(parsed)
     return parsed.dropDuplicates(RECORD_ID)
 
 
-def unique_envelopes(
-    source: DataFrame, combine: bool = True
-) -> DataFrame:
+def unique_envelopes(source: DataFrame) -> DataFrame:
     """Topic records in the envelope, each record once, as a stream (see :func:`unique_records`)."""
-    if combine:
-        source = combine_copies(source)
     return source.dropDuplicates(RECORD_ID)
 
 
@@ -117,6 +107,22 @@ def start_topic_replay(
     return _append_to_folder(unique_envelopes(source), folder, trigger, name)
 
 
+def start_order_load(
+    source: DataFrame,
+    folder: str,
+    trigger: Mapping | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Load each record once: valid orders typed, rejected ones with their raw bytes and the reason.
+
+    Both go out in one write per batch, partitioned by ``status``.
+    """
+    parsed = orders.parsed_envelopes(source).dropDuplicates(RECORD_ID)
+    table = orders.quarantine_table(orders.quarantine_reason(parsed))
+    sink = batch_writer(f"{folder}/batches", partition_by=["status"])
+    return _batches_to_folder(table, folder, "append", trigger, name, sink=sink)
+
+
 def start_amount_by_customer(
     source: DataFrame,
     folder: str,

@@ -58,11 +58,11 @@ def batch_folder(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/{BATCH}={batch_id}"
 
 
-def batch_writer(folder: str) -> Callable[[DataFrame, int], None]:
+def batch_writer(folder: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to its own, idempotent folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(folder, batch_id))
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(batch_folder(folder, batch_id))
 
     return write
 

@@ -238,3 +238,19 @@ def test_customer_totals_catch_up_starts_from_its_own_commits(spark):
 
     assert run() == [(7, 1, 6, 11), (9, 1, None, None)]
     assert run() == []
+
+
+@pytest.mark.parametrize("block", [7, 1 << 20])
+def test_producer_runs_match_a_sequential_pass(messages, raw_rows, block):
+    wanted, last = [], {}
+    for r in sorted(unique_rows(raw_rows), key=lambda r: (r[3], r[4])):
+        order_id = parsed(r)[0]
+        if order_id is None:
+            continue
+        run = last.get(r[3])
+        if run is None or order_id <= run[6]:
+            run = last[r[3]] = [r[2], r[3], run[2] + 1 if run else 1, r[4], r[4], order_id, order_id, 0]
+            wanted.append(run)
+        run[4], run[6], run[7] = r[4], order_id, run[7] + 1
+    got = orders.producer_runs(orders.order_records(messages), block=block)
+    assert sorted(map(list, got.collect())) == sorted(wanted)

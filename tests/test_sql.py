@@ -35,6 +35,8 @@ CASES = [
     (tracks.artist_average_chart_rank, tracks.ARTIST_AVERAGE_CHART_RANK_SQL, True),
     (tracks.artist_release_years, tracks.ARTIST_RELEASE_YEARS_SQL, True),
     (tracks.artist_collaborations, tracks.ARTIST_COLLABORATIONS_SQL, True),
+    (tracks.match_track_spellings, tracks.MATCH_TRACK_SPELLINGS_SQL, False),
+    (tracks.streams_chart_agreement, tracks.STREAMS_CHART_AGREEMENT_SQL, False),
     (people.sql_over_view, people.SQL_OVER_VIEW_SQL, False),
     (people.select_columns, people.SELECT_COLUMNS_SQL, False),
     (people.filter_threshold, people.FILTER_THRESHOLD_SQL, False),

@@ -156,15 +156,18 @@ def test_group_reader_resumes_and_commits(spark, landed):
     assert rows_of(newest) == rows_of(ends.select("partition", (F.col("last") + 1).alias("c")))
 
 
-def test_copies_combined_before_the_shuffle(spark):
-    from kestrel.streaming.copies import combine_copies
-
-    # One record delivered 500 times among 100 others, in two partitions.
-    rows = [("orders", 0, 1)] * 500 + [("orders", 1, i) for i in range(100)]
-    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint").repartition(2)
-    combined = combine_copies(df)
-    assert combined.count() <= 102
-    assert sorted(tuple(r) for r in combined.distinct().collect()) == sorted(set(rows))
+def test_a_named_load_goes_on_and_sets_bad_records_aside(spark, landed):
+    pieces, every = landed
+    run = stream_jobs.StreamRun(name=os.path.basename(job_folder(spark, "names")))
+    folder = job_folder(spark, "topic_load_tables")
+    stream_jobs.order_topic_load(spark, tables_with(spark, folder, pieces[:1]), run)
+    loaded = stream_jobs.order_topic_load(spark, tables_with(spark, folder, pieces), run)
+    fields = ["topic", "partition", "offset", "timestamp", "order_id", "amount", "customer_id"]
+    tagged = orders.tag_order_records(every)
+    assert rows_of(loaded) == rows_of(tagged.filter("reason is null").select(*fields))
+    rejected = spark.read.parquet(job_folder(spark, "order_topic_load", run.name) + "/batches").filter("status = 'rejected'")
+    kept = ["partition", "offset", "value", "reason"]
+    assert rows_of(rejected.select(*kept)) == rows_of(tagged.filter("reason is not null").select(*kept))
 
 
 def test_late_records_found_across_batches(spark):
