@@ -3,9 +3,10 @@
 Single rules with hard limits reject too much when every one of them must
 pass.  Here each rule only votes "poor" or "good", or abstains between its
 two limits.  Expectation-maximisation over the vote patterns of all documents
-estimates how often each rule votes how for poor and for good texts, without
-labels; a document is kept when its posterior probability of being good is
-at least one half.
+estimates the share of good texts and how often each rule votes how for poor
+and for good ones, without labels; a document is kept when its posterior
+probability of being good is at least one half.  A "poor" vote that no other
+rule supports can so be outvoted.
 
 Everything is built-in Spark functions.  The texts are read once into a few
 counts per document, and the estimation works on the counted vote patterns,
@@ -28,49 +29,54 @@ from kestrel.storage import ensure_checkpoint_dir
 WORD = r"[^\x20\x09-\x0D]+"
 BLANK = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
+MARKED_WORD = r"\S*[#*$%&|<>]\S*"
+# Letters of any script with their punctuation.
+PLAIN_WORD = r"(?<!\S)[\p{L}\p{M}\p{P}&&[^#*%&]]+(?!\S)"
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 POOR, ABSTAIN, GOOD = -1, 0, 1
 ROUNDS = 20
-# The share of good texts assumed before any vote; most texts get none that could tell it.
-GOOD_SHARE = 0.8
-# How often a vote is taken to be right before the votes are compared.
-ASSUMED_ACCURACY = 0.85
-# Estimation ends when no accuracy changes by this much.
+# What is assumed before any vote counts as much as this many texts.
+ASSUMED_TEXTS = 20
+ASSUMED_GOOD_SHARE = 0.8
+# Of a rule's votes on good and on poor texts, the share that says "poor".
+ASSUMED_FALSE_ALARMS = 0.05
+ASSUMED_HITS = 0.5
+# Estimation ends when no share changes by this much.
 SETTLED = 0.002
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes "poor" when ``signal`` is at or above ``poor_from``, "good" below ``good_below``.
-
-    Most rules only know a fault: its absence says little, so they abstain then.
-    """
+    """Votes "poor" when ``signal`` is at or above ``poor_from``, "good" below ``good_below``."""
 
     name: str
     signal: str
     poor_from: float
-    good_below: float = -math.inf
+    good_below: float
 
     def vote(self) -> Column:
         signal = F.expr(self.signal)
         return F.when(signal >= self.poor_from, POOR).when(signal < self.good_below, GOOD).otherwise(ABSTAIN)
 
 
+# Symbols are looked at in three ways: text that is full of them fails all three, a table or some code only one.
 RULES = (
-    Rule("symbols", "n_symbols / greatest(word_chars, 1)", 0.05),
-    Rule("repeated_windows", "n_repeat_words / greatest(n_words, 1)", 0.2),
-    Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", 0.35),
-    Rule("capitals", "n_capitals / greatest(word_chars, 1)", 0.35),
-    Rule("exclamations", "n_exclamations / greatest(n_words, 1)", 0.25),
-    Rule("stutter", "n_stutters / greatest(n_words, 1)", 0.25),
+    Rule("symbols", "n_symbols / greatest(word_chars, 1)", 0.05, 0.01),
+    Rule("marked_words", "n_marked_words / greatest(n_words, 1)", 0.3, 0.05),
+    Rule("odd_words", "1 - n_plain_words / greatest(n_words, 1)", 0.35, 0.15),
+    Rule("repeated_windows", "n_repeat_words / greatest(n_words, 1)", 0.2, 0.05),
+    Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", 0.35, 0.1),
+    Rule("capitals", "n_capitals / greatest(word_chars, 1)", 0.35, 0.1),
+    Rule("exclamations", "n_exclamations / greatest(n_words, 1)", 0.25, 0.05),
+    Rule("stutter", "n_stutters / greatest(n_words, 1)", 0.25, 0.05),
     Rule("word_length", "abs(word_chars / greatest(n_words, 1) - 6.0)", 5.0, 3.0),
 )
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-SIGNALS = (*COUNTS, "n_lines", "n_capitals", "n_exclamations", "n_stutters")
+SIGNALS = (*COUNTS, "n_lines", "n_capitals", "n_exclamations", "n_stutters", "n_marked_words", "n_plain_words")
 
 
 def with_signals(docs: DataFrame, keep: list[Column]) -> DataFrame:
@@ -95,6 +101,8 @@ def with_signals(docs: DataFrame, keep: list[Column]) -> DataFrame:
         F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
         F.regexp_count("_text", F.lit("!")).cast("bigint").alias("n_exclamations"),
         F.regexp_count("_text", F.lit(r"(?<!\S)(\S+)(?=\s+\1(?!\S))")).cast("bigint").alias("n_stutters"),
+        F.regexp_count("_text", F.lit(MARKED_WORD)).cast("bigint").alias("n_marked_words"),
+        F.regexp_count("_text", F.lit(PLAIN_WORD)).cast("bigint").alias("n_plain_words"),
     )
     # Only texts that repeat a window pay for finding where.
     placed = F.array_sort(F.transform("_windows", lambda window, i: F.struct(window.alias("window"), i.alias("at"))))
@@ -135,50 +143,55 @@ def _log_odds(share: float) -> float:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """Per rule and kind of vote, how often that vote is right."""
+    """The share of good texts, and how much of each rule's votes on good and on poor texts says "poor"."""
 
-    accuracy: dict[str, dict[int, float]]
+    good_share: float
+    false_alarms: dict[str, float]
+    hits: dict[str, float]
 
     def good_probability(self, vote_of: Callable[[str], Column]) -> Column:
         """The posterior probability of a good text; ``vote_of`` gives a rule's vote column."""
-        total = F.lit(_log_odds(GOOD_SHARE))
-        for name, accuracy in self.accuracy.items():
-            # What a vote adds to the odds that hold without it; abstaining adds nothing.
-            poor = min(0.0, _log_odds(1 - GOOD_SHARE) - _log_odds(accuracy[POOR]))
-            good = max(0.0, _log_odds(accuracy[GOOD]) - _log_odds(GOOD_SHARE))
+        total = F.lit(_log_odds(self.good_share))
+        for name, false_alarms in self.false_alarms.items():
+            # Abstaining adds nothing, and no vote counts for the opposite of what it says.
+            poor = min(0.0, math.log(false_alarms / self.hits[name]))
+            good = max(0.0, math.log((1 - false_alarms) / (1 - self.hits[name])))
             vote = vote_of(name)
             total += F.when(vote == POOR, poor).when(vote == GOOD, good).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
+    def shares(self) -> list[float]:
+        return [self.good_share, *self.false_alarms.values(), *self.hits.values()]
+
 
 def fit_votes(signals: DataFrame, rounds: int = ROUNDS) -> VoteModel:
-    """Estimate the rules' accuracies by expectation-maximisation over all documents' votes.
+    """Estimate the model by expectation-maximisation over all documents' votes.
 
     The expectation step gives each vote pattern its posterior; the
-    maximisation step sets a vote's accuracy to the mean posterior of the
-    texts that got it, averaged with the accuracy assumed beforehand, since
-    texts with a single vote can't confirm or refute it.  On an empty table
-    the assumed accuracies stay.
+    maximisation step counts good and poor texts and their votes by it.  The
+    assumed shares count as a few more texts, so they decide on an empty table
+    and hardly matter on a large one.
     """
     names = [rule.name for rule in RULES]
     patterns = signals.select(*[rule.vote().alias(rule.name) for rule in RULES])
     patterns = patterns.groupBy(*names).agg(F.count("*").alias("docs")).coalesce(1).checkpoint()
-    model = VoteModel({name: {POOR: ASSUMED_ACCURACY, GOOD: ASSUMED_ACCURACY} for name in names})
+    model = VoteModel(ASSUMED_GOOD_SHARE, dict.fromkeys(names, ASSUMED_FALSE_ALARMS), dict.fromkeys(names, ASSUMED_HITS))
+
+    def share(part: Column, whole: Column, assumed: float) -> Column:
+        part, whole = (F.coalesce(F.sum(x), F.lit(0.0)) for x in (part, whole))
+        return (part + assumed * ASSUMED_TEXTS) / (whole + ASSUMED_TEXTS)
+
     for _ in range(rounds):
-        weighed = patterns.withColumn("good", model.good_probability(F.col))
-        means = []
-        for name in names:
-            for vote, right in ((POOR, 1 - F.col("good")), (GOOD, F.col("good"))):
-                votes = F.when(F.col(name) == vote, F.col("docs"))
-                means.append((F.sum(votes * right) / F.sum(votes)).alias(f"{name} {vote}"))
-        found = weighed.agg(*means).first()
-        accuracy = {name: {} for name in names}
-        for name, votes in accuracy.items():
-            for vote in (POOR, GOOD):
-                mean = found[f"{name} {vote}"]
-                votes[vote] = ASSUMED_ACCURACY if mean is None else (mean + ASSUMED_ACCURACY) / 2
-        change = max(abs(accuracy[name][vote] - model.accuracy[name][vote]) for name in names for vote in (POOR, GOOD))
-        model = VoteModel(accuracy)
+        weighed = patterns.withColumn("good", F.col("docs") * model.good_probability(F.col))
+        good, poor = F.col("good"), F.col("docs") - F.col("good")
+        found = [share(good, F.col("docs"), ASSUMED_GOOD_SHARE)]
+        for texts, assumed in ((good, ASSUMED_FALSE_ALARMS), (poor, ASSUMED_HITS)):
+            for name in names:
+                found.append(share(F.when(F.col(name) == POOR, texts), F.when(F.col(name) != ABSTAIN, texts), assumed))
+        shares = list(weighed.agg(*[x.alias(f"share_{i}") for i, x in enumerate(found)]).first())
+        change = max(abs(new - old) for new, old in zip(shares, model.shares(), strict=True))
+        false_alarms, hits = shares[1 : len(names) + 1], shares[len(names) + 1 :]
+        model = VoteModel(shares[0], dict(zip(names, false_alarms, strict=True)), dict(zip(names, hits, strict=True)))
         if change < SETTLED:
             break
     return model

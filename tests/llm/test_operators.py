@@ -176,6 +176,17 @@ def test_quality_counts_and_verdicts(spark, copies):
     assert {r.doc_id for r in quality.good_documents(frame(spark, texts)).collect()} == kept
 
 
+def test_a_poor_vote_that_other_rules_contradict_is_outvoted(spark):
+    clean = [(n, " ".join(words(80, 100 + n))) for n in range(150)]
+    # Deliberately corrupted text, made up for the test.
+    junk = [(n, " ".join(f"{word}###" for word in words(80, 100 + n))) for n in range(150, 180)]
+    capitals = [(n, " ".join(words(80, 100 + n)).upper()) for n in range(180, 190)]
+    table = [(190, " ".join(word + " |" * (n % 4 == 0) for n, word in enumerate(words(80, 290))))]
+    unspaced = [(191, " ".join("".join(words(8, 300 + n)) + "," for n in range(40)))]
+    rows = quality.quality_verdicts(frame(spark, clean + junk + capitals + table + unspaced)).collect()
+    assert {r.doc_id for r in rows if not r.kept} == {doc_id for doc_id, _ in junk}
+
+
 def test_every_source_stays_within_a_block_of_its_weight(spark):
     sizes = {"a": 4000, "b": 2000, "c": 1000, None: 500}
     rows, doc_id = [], 0
