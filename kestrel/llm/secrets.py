@@ -5,7 +5,10 @@ few tokens.  Random strings (keys, passwords, session ids) share no pieces
 with it and need a token for every character or two.  A long unbroken string
 of letters and digits is reported when its characters-per-token ratio is low,
 unless it is the digest of something (hexadecimal of a digest's length, or a
-UUID) or an identifier (no digit, or words joined by ``_`` and ``-``).
+UUID), a time or an identifier (words joined by ``_`` and ``-``).
+
+A key at the end of a path would be averaged with the path's words, so a
+string that isn't reported whole is looked at again part by part.
 
 Three forms are reported wherever they occur: a value assigned to a name such
 as ``password`` or ``api_key``, access key ids, and long hexadecimal runs.
@@ -18,6 +21,7 @@ import hashlib
 import os
 import re
 from bisect import bisect_left
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import accumulate
 
@@ -40,8 +44,15 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_UNBROKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Letters alone are often a word and need more length to stand out than letters with digits.
+MIN_LETTERS = 20
+MIN_MIXED = 12
+
+_UNBROKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_MIXED},}}")
+_PART = re.compile(r"[^/=]+")
+_LETTERS = re.compile(r"[A-Za-z]+")
 _MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+_TIME = re.compile(r"[0-9]{4}-?[0-9]{2}-?[0-9]{2}T[0-9]{2,6}([+-][0-9]{2,4}|Z)?")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 # Hexadecimal digits of MD5, SHA-1, SHA-224, SHA-256, SHA-384 and SHA-512.
 _DIGEST = re.compile(r"[0-9a-fA-F]+")
@@ -64,12 +75,34 @@ def _encoding(vocabulary: bytes):
 
 
 def _is_known(string: str) -> bool:
-    """A digest, a UUID, or an identifier made of words and small numbers."""
-    if _UUID.fullmatch(string) or _NAME_PARTS.fullmatch(string) or not _MIXED.match(string):
+    """A digest, a UUID, a time, or an identifier made of words and small numbers."""
+    if _UUID.fullmatch(string) or _TIME.fullmatch(string) or _NAME_PARTS.fullmatch(string):
         return True
     return len(string) in _DIGEST_LENGTHS and _DIGEST.fullmatch(string) is not None
 
 
+def _random_strings(
+    text: str, start: int, end: int, vocabulary: bytes, is_free: Callable[[int, int], bool]
+) -> list[tuple[int, int]]:
+    """The random strings within one unbroken string: all of it, or some of its parts, where ``is_free``."""
+
+    def is_random(start: int, end: int, least: int) -> bool:
+        string = text[start:end]
+        if end - start < least or _is_known(string) or not is_free(start, end):
+            return False
+        return end - start <= MAX_CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(string))
+
+    if _MIXED.match(text[start:end]) and is_random(start, end, MIN_LETTERS):
+        return [(start, end)]
+    found = []
+    for part in _PART.finditer(text, start, end):
+        if _MIXED.match(part[0]) and is_random(*part.span(), MIN_MIXED):
+            found.append(part.span())
+        elif not _UUID.fullmatch(part[0]):
+            found += [m.span() for m in _LETTERS.finditer(text, *part.span()) if is_random(*m.span(), MIN_LETTERS)]
+    return found
+
+
 def find_secrets(text: str, vocabulary: bytes) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret in order; ``kind`` is an index into :data:`KINDS`."""
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -78,13 +111,14 @@ def find_secrets(text: str, vocabulary: bytes) -> list[tuple[int, int, int]]:
     found.sort()
     starts = [start for start, _, _ in found]
     reach = list(accumulate((end for _, _, end in found), max))
-    for m in _UNBROKEN.finditer(text):
+
+    def is_free(start: int, end: int) -> bool:
         # Of the spans that start before this string ends, does any reach into it?
-        earlier = bisect_left(starts, m.end())
-        if _is_known(m[0]) or (earlier and reach[earlier - 1] > m.start()):
-            continue
-        if len(m[0]) <= MAX_CHARS_PER_TOKEN * len(_encoding(vocabulary).encode_ordinary(m[0])):
-            found.append((m.start(), 3, m.end()))
+        earlier = bisect_left(starts, end)
+        return not earlier or reach[earlier - 1] <= start
+
+    for m in _UNBROKEN.finditer(text):
+        found += [(start, 3, end) for start, end in _random_strings(text, *m.span(), vocabulary, is_free)]
     return sorted(found)
 
 

@@ -152,6 +152,18 @@ def test_secret_spans(spark):
     assert key not in cleaned[1] and "hunter22" not in cleaned[1] and digest in cleaned[1] and cleaned[2] is None
 
 
+def test_random_strings_without_digits_short_ones_and_ends_of_paths():
+    # Made-up credentials.
+    letters, short, last = "xKqvZmwLpTrBnYcJhFdGsQkVzXwPjRtM", "x9Kq2vZ7mLp4TrB8", "q7XzK2vJ9wLp4TrB8nYc"
+    text = f"{letters} then {short} at com/users/documents/download/{last} and com/users/{letters}/files"
+    found = [text[start:end] for start, _, end in secrets.find_secrets(text, secrets.read_vocabulary())]
+    assert [part.rpartition("download/")[2] for part in found] == [letters, short, last, letters]
+    pair = f"AKIA{'Q1' * 8}/{last}"
+    assert [pair[start:end] for start, _, end in secrets.find_secrets(pair, secrets.read_vocabulary())] == pair.split("/")
+    plain = "internationalization 2024-01-01T00 com/users/documents/download/report2024 some_long_identifier_name_here"
+    assert secrets.find_secrets(plain, secrets.read_vocabulary()) == []
+
+
 def quality_counts(text):
     found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
