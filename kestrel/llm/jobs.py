@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from kestrel.llm import chats, chunks, leaks, mixing, near_duplicates, quality, scoring, secrets, suffixes, tokens
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kestrel.llm import (
+    chats,
+    chunks,
+    leaks,
+    manifest,
+    mixing,
+    near_duplicates,
+    phrases,
+    quality,
+    scoring,
+    secrets,
+    suffixes,
+    tokens,
+    toxicity,
+)
 from kestrel.sources.tables import read_table
 
 
+def every_nth_id(n: int) -> Column:
+    """Every ``n``-th document or so, picked by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string")) % n == 0
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
@@ -58,3 +78,20 @@ def pseudo_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of tokens of each document."""
     return tokens.token_counts(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle proof for each document; a seventh is checked with a wrong length, which must not pass."""
+    changed = {"n_chars": F.col("n_chars") + 1}
+    return manifest.document_manifest(read_table(spark, tables_dir, "documents"), every_nth_id(7), changed)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is; a fifth of the labels is held out to measure that by."""
+    documents, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return toxicity.toxicity_scores(documents, labels, every_nth_id(5))

@@ -7,6 +7,8 @@ every run agrees on them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -46,6 +48,23 @@ _UP = _powers(_BASE, _BLOCK)
 _DOWN = _powers(pow(_BASE, -1, 1 << 64), _BLOCK)
 
 
+def parts_of(text: bytes, limit: int = _BLOCK) -> Iterator[bytes]:
+    """Cut a text behind spaces and line feeds into parts of at most ``limit`` bytes; no word is cut.
+
+    Texts are hashed with several times their size in memory, so long ones are
+    better hashed in parts.  Only a longer word makes a longer part.
+    """
+    start = 0
+    while len(text) - start > limit:
+        end = max(text.rfind(blank, start, start + limit) for blank in (b" ", b"\n"))
+        if end < start:
+            after = (text.find(blank, start + limit) for blank in (b" ", b"\n"))
+            end = min((at for at in after if at >= 0), default=len(text))
+        yield text[start : end + 1]
+        start = end + 1
+    yield text[start:]
+
+
 def word_starts(data: np.ndarray) -> np.ndarray:
     """Positions of the first byte of each word."""
     blank = _IS_BLANK[data]
@@ -67,6 +86,25 @@ def word_hashes(text: bytes, fold_case: bool = True) -> np.ndarray:
     return mix(np.add.reduceat(values * up[:n], starts) * down[starts])
 
 
+def prefix_hashes(text: bytes, lengths: Iterable[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every word and of its first bytes, in lower case, with where each word starts.
+
+    A word has a prefix of each of ``lengths`` that it is longer than.
+    """
+    data = np.frombuffer(text, dtype=np.uint8)
+    starts, n = word_starts(data), len(data)
+    up, down = (_UP, _DOWN) if n <= _BLOCK else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
+    until = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(_VALUES[True][data] * up[:n], dtype=np.uint64)])
+    blank = np.append(_IS_BLANK[data], True)
+    sizes = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1 - starts
+    found, places = [mix((until[starts + sizes] - until[starts]) * down[starts])], [starts]
+    for length in lengths:
+        longer = starts[sizes > length]
+        found.append(mix((until[longer + length] - until[longer]) * down[longer] + np.uint64(length)))
+        places.append(longer)
+    return np.concatenate(places), np.concatenate(found)
+
+
 def windows(words: np.ndarray, size: int) -> np.ndarray:
     """A hash of every run of ``size`` consecutive words; none when there are fewer words."""
     n = len(words) - size + 1
