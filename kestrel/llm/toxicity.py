@@ -34,11 +34,11 @@ MAX_FEATURES = 100_000
 # Bytes of the beginnings of words that are looked at, besides whole words.
 PREFIX_BYTES = tuple(range(3, 11))
 FEATURE_BITS = 22
-# A feature counts when so many confirmed texts have it, at least this share of them,
-# and this many times the share among unjudged texts.
+# A feature counts when so many confirmed texts have it, at least this share of them, and
+# more than its share among unjudged texts explains, by this many standard deviations.
 MIN_TEXTS = 3
 MIN_SHARE = 0.01
-MIN_LIFT = 2.0
+MIN_DEVIATIONS = 2.0
 
 ROUNDS = 300
 STEP = 0.05
@@ -201,7 +201,8 @@ def fit_toxicity(
     counts = known.mapInArrow(_feature_counts, "feature bigint, toxic bigint, mixed bigint")
     counts = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("mixed").alias("mixed"))
     frequent = F.col("toxic") >= max(MIN_TEXTS, MIN_SHARE * n_toxic)
-    telling = F.col("toxic") * n_mixed > MIN_LIFT * n_toxic * F.col("mixed")
+    by_chance = F.col("mixed") * (n_toxic / max(n_mixed, 1))
+    telling = F.col("toxic") - by_chance > MIN_DEVIATIONS * F.sqrt(by_chance)
     chosen = counts.filter(frequent & telling).orderBy(F.desc("toxic"), "feature").limit(MAX_FEATURES)
     chosen = np.sort(chosen.select("feature").toPandas()["feature"].to_numpy(np.int64))
     places = docs.sparkSession.sparkContext.broadcast(chosen)
