@@ -38,7 +38,7 @@ FEATURE_BITS = 22
 # more than its share among unjudged texts explains, by this many standard deviations.
 MIN_TEXTS = 3
 MIN_SHARE = 0.01
-MIN_DEVIATIONS = 2.0
+MIN_DEVIATIONS = 3.0
 
 ROUNDS = 300
 STEP = 0.05
