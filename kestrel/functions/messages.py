@@ -27,7 +27,7 @@ ORDER_KEY_PREFIX = "order-"
 ORDER_KEY_PATTERN = r"^order-0*([0-9]+)\z"
 
 PAYLOAD_MAP_TYPE = "map<string,string>"
-# Follows the payload in a wrapping object; it is only reached when the payload was one whole value.
+# Follows the payload in an array; it is the second element only when the payload was one whole value.
 _END_MARK = "kestrel end of payload"
 
 
@@ -43,12 +43,11 @@ def json_to_map(value: Column | str) -> Column:
     double value, nested objects become compact JSON and JSON null becomes
     NULL.  A repeated name keeps its first value on lookup.
     """
-    wrapped = F.concat(F.lit('{"payload":'), decode_utf8(value), F.lit(f',"{_END_MARK}":1}}'))
-    schema = f"payload {PAYLOAD_MAP_TYPE}, `{_END_MARK}` int"
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "true"})
-    # Testing the mark inside a one-element array keeps it to one parse.
-    whole = F.filter(F.array(parsed), lambda found: found[_END_MARK] == 1)
-    return F.get(whole, F.lit(0))["payload"]
+    wrapped = F.concat(F.lit("["), decode_utf8(value), F.lit(f',{{"{_END_MARK}":"1"}}]'))
+    parsed = F.from_json(wrapped, f"array<{PAYLOAD_MAP_TYPE}>", {"allowSingleQuotes": "true"})
+    # Testing the elements inside a one-element array keeps it to one parse.
+    whole = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))[_END_MARK] == "1"))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def first_wins(fields: Column | str) -> Column:

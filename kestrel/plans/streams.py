@@ -28,12 +28,10 @@ from kestrel.sources.topics import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, read_topic
 from kestrel.storage import job_folder
 from kestrel.streaming import orders as streams
 from kestrel.streaming.sinks import (
-    latest_per_key,
     latest_snapshot,
     read_batches,
     run_until_caught_up,
     state_partitions,
-    use_rocksdb_state,
 )
 
 # Name of the temp view holding the running order counts per customer.
@@ -84,12 +82,11 @@ def order_stream(spark: SparkSession, tables_dir: str | None, run: StreamRun = R
 def run_job(
     spark: SparkSession, tables_dir: str | None, job: str, start: Callable[..., StreamingQuery], run: StreamRun
 ) -> str:
-    """Run a stream with its state in RocksDB until it ends; returns the folder of its output.
+    """Run a stream until it ends; returns the folder of its output.
 
     ``start`` takes the source, the folder and ``trigger``.
     """
     folder = job_folder(spark, job, run.name)
-    use_rocksdb_state(spark)
     with state_partitions(spark, run.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))):
         query = start(order_stream(spark, tables_dir, run), folder, trigger=run.trigger)
     run_until_caught_up(query)
@@ -131,31 +128,27 @@ def order_topic_load(spark: SparkSession, tables_dir: str, run: StreamRun = REPL
 def stream_amount_by_customer(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final all-time amount per customer, rebuilt from the update-mode changes."""
     folder = run_job(spark, tables_dir, "stream_amount_by_customer", streams.start_amount_by_customer, run)
-    changes = read_batches(spark, f"{folder}/batches", "customer_id bigint, total_amount bigint")
-    return latest_per_key(changes, ["customer_id"])
+    return streams.customer_amounts(folder).current(spark)
 
 
 def stream_orders_by_customer(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final all-time order count per customer, from the newest complete output."""
     folder = run_job(spark, tables_dir, "stream_orders_by_customer", streams.start_orders_by_customer, run)
-    snapshots = read_batches(spark, f"{folder}/batches", "customer_id bigint, total_orders bigint")
+    snapshots = read_batches(spark, f"{folder}/batches", streams.CUSTOMER_COUNTS)
     return latest_snapshot(snapshots)
 
 
 def stream_order_stats(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final overall count, sum and mean of order amounts."""
     folder = run_job(spark, tables_dir, "stream_order_stats", streams.start_order_stats, run)
-    snapshots = read_batches(spark, f"{folder}/batches", "total_orders bigint, total_price bigint, mean double")
+    snapshots = read_batches(spark, f"{folder}/batches", streams.ORDER_STATS)
     return latest_snapshot(snapshots)
 
 
 def order_totals_per_hour(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:
     """Final records and amounts per hour of producer time."""
     folder = run_job(spark, tables_dir, "order_totals_per_hour", streams.start_hourly_totals, run)
-    changes = read_batches(
-        spark, f"{folder}/batches", "window_start timestamp, records bigint, orders bigint, total_amount bigint"
-    )
-    return latest_per_key(changes, ["window_start"])
+    return streams.amounts_per_hour(folder).current(spark)
 
 
 def stream_running_order_stats(spark: SparkSession, tables_dir: str, run: StreamRun = REPLAY) -> DataFrame:

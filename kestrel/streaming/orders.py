@@ -9,15 +9,15 @@ same folder resumes where it stopped, losing and repeating no record.
 
 The transforms are the batch operators of :mod:`kestrel.operators.orders`,
 applied to a stream.  Totals are all-time, so no watermark limits them and
-late records are simply added.  Redelivered copies of a record are removed
-by a streaming deduplication on ``(topic, partition, offset)``; its state
-grows with the number of records, so long-running jobs should keep state in
-RocksDB (:func:`kestrel.streaming.sinks.use_rocksdb_state`).
+late records are simply added.  Redelivered copies of a record are left out by
+the runs of offsets already read, and totals are kept as small tables beside
+the output (:mod:`kestrel.streaming.state`), so a stream's memory doesn't grow
+with the records of a topic without gaps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,12 @@ from kestrel.operators import offsets, orders
 from kestrel.operators.ordering import running_totals
 from kestrel.sources.topics import RECORD_ID
 from kestrel.storage import ensure_checkpoint_dir
-from kestrel.streaming.sinks import BATCH, NamedTable, batch_folder, batch_writer
+from kestrel.streaming.sinks import NamedTable, batch_folder, batch_writer
+from kestrel.streaming.state import AllTotals, ChangedTotals, ChangeLog, OncePerRecord
 
 AVAILABLE_NOW = {"availableNow": True}
+CUSTOMER_COUNTS = "customer_id bigint, total_orders bigint"
+ORDER_STATS = "total_orders bigint, total_price bigint, mean double"
 
 
 def _with_trigger(writer: DataStreamWriter, trigger: Mapping | None, name: str | None) -> DataStreamWriter:
@@ -39,21 +42,9 @@ def _with_trigger(writer: DataStreamWriter, trigger: Mapping | None, name: str |
     return writer.queryName(name) if name else writer
 
 
-def unique_records(source: DataFrame) -> DataFrame:
-    """Parsed order records with redelivered copies removed, as a stream.
-
-    Payloads are reduced to a few numbers before the shuffle.  The
-    deduplication takes rows one after the other, so a record delivered many
-    times needs no more memory than any other.  Every record id is
-    remembered, so no late record is ever dropped.
-    """
-    parsed = source.select(*RECORD_ID, "timestamp", *order_columns(json_to_map("value")))
-    return parsed.dropDuplicates(RECORD_ID)
-
-
-def unique_envelopes(source: DataFrame) -> DataFrame:
-    """Topic records in the envelope, each record once, as a stream (see :func:`unique_records`)."""
-    return source.dropDuplicates(RECORD_ID)
+def typed_records(source: DataFrame) -> DataFrame:
+    """Order records with their payload read into a few numbers, as a stream."""
+    return source.select(*RECORD_ID, "timestamp", *order_columns(json_to_map("value")))
 
 
 def hourly_totals(records: DataFrame) -> DataFrame:
@@ -87,6 +78,13 @@ def _batches_to_folder(
     return _with_trigger(writer, trigger, name).start()
 
 
+def _records_to_folder(
+    records: DataFrame, folder: str, trigger: Mapping | None, name: str | None, sink: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Hand each record of the topic to ``sink`` once, batch by batch."""
+    return _batches_to_folder(records, folder, "append", trigger, name, sink=OncePerRecord(folder, sink))
+
+
 def start_parsed_orders(source: DataFrame, folder: str, trigger: Mapping | None = None, name: str | None = None) -> StreamingQuery:
     """Append one typed order row per record, copies and unreadable payloads included."""
     return _append_to_folder(orders.parse_orders(source), folder, trigger, name)
@@ -104,7 +102,7 @@ def start_topic_replay(
     name: str | None = None,
 ) -> StreamingQuery:
     """Copy every record of the topic once into a Parquet table, from the earliest record."""
-    return _append_to_folder(unique_envelopes(source), folder, trigger, name)
+    return _records_to_folder(source, folder, trigger, name, batch_writer(f"{folder}/table"))
 
 
 def start_order_load(
@@ -117,10 +115,19 @@ def start_order_load(
 
     Both go out in one write per batch, partitioned by ``status``.
     """
-    parsed = orders.parsed_envelopes(source).dropDuplicates(RECORD_ID)
-    table = orders.quarantine_table(orders.quarantine_reason(parsed))
-    sink = batch_writer(f"{folder}/batches", partition_by=["status"])
-    return _batches_to_folder(table, folder, "append", trigger, name, sink=sink)
+    table = orders.quarantine_table(orders.quarantine_reason(orders.parsed_envelopes(source)))
+    return _records_to_folder(table, folder, trigger, name, batch_writer(f"{folder}/batches", partition_by=["status"]))
+
+
+def customer_amounts(folder: str) -> ChangeLog:
+    """The totals that :func:`start_amount_by_customer` keeps in its folder."""
+    return ChangeLog(folder, "customer_id bigint, total_amount bigint", ["customer_id"])
+
+
+def amounts_per_hour(folder: str) -> ChangeLog:
+    """The totals that :func:`start_hourly_totals` keeps in its folder."""
+    schema = "window_start timestamp, records bigint, orders bigint, total_amount bigint"
+    return ChangeLog(folder, schema, ["window_start"])
 
 
 def start_amount_by_customer(
@@ -130,8 +137,15 @@ def start_amount_by_customer(
     name: str | None = None,
 ) -> StreamingQuery:
     """All-time amount per customer; each batch writes only the customers it changed."""
-    totals = orders.amount_by_customer(unique_records(source))
-    return _batches_to_folder(totals, folder, "update", trigger, name)
+    sink = ChangedTotals(customer_amounts(folder), orders.amount_by_customer)
+    return _records_to_folder(typed_records(source), folder, trigger, name, sink)
+
+
+def _customer_counts(folder: str, sink: Callable[[DataFrame, int], None]) -> AllTotals:
+    def add(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("customer_id").agg(F.sum("total_orders").alias("total_orders"))
+
+    return AllTotals(f"{folder}/batches", CUSTOMER_COUNTS, orders.orders_by_customer, add, sink)
 
 
 def start_orders_by_customer(
@@ -141,8 +155,8 @@ def start_orders_by_customer(
     name: str | None = None,
 ) -> StreamingQuery:
     """All-time order count per customer; each batch writes the whole table."""
-    counts = orders.orders_by_customer(unique_records(source))
-    return _batches_to_folder(counts, folder, "complete", trigger, name)
+    sink = _customer_counts(folder, batch_writer(f"{folder}/batches"))
+    return _records_to_folder(typed_records(source), folder, trigger, name, sink)
 
 
 def start_order_stats(
@@ -152,8 +166,14 @@ def start_order_stats(
     name: str | None = None,
 ) -> StreamingQuery:
     """Overall running count, sum and mean of amounts; one row per batch."""
-    stats = orders.order_stats(unique_records(source))
-    return _batches_to_folder(stats, folder, "complete", trigger, name)
+
+    def add(stats: DataFrame) -> DataFrame:
+        total = stats.agg(F.sum("total_orders").alias("total_orders"), F.sum("total_price").alias("total_price"))
+        return total.withColumn("mean", F.try_divide("total_price", "total_orders").cast("double"))
+
+    batches = f"{folder}/batches"
+    sink = AllTotals(batches, ORDER_STATS, orders.order_stats, add, batch_writer(batches))
+    return _records_to_folder(typed_records(source), folder, trigger, name, sink)
 
 
 def start_hourly_totals(
@@ -163,8 +183,8 @@ def start_hourly_totals(
     name: str | None = None,
 ) -> StreamingQuery:
     """Records and amounts per hour of producer time; late records update their hour."""
-    hourly = hourly_totals(unique_records(source))
-    return _batches_to_folder(hourly, folder, "update", trigger, name)
+    sink = ChangedTotals(amounts_per_hour(folder), hourly_totals)
+    return _records_to_folder(typed_records(source), folder, trigger, name, sink)
 
 
 def start_named_counts(
@@ -175,11 +195,8 @@ def start_named_counts(
     name: str | None = None,
 ) -> StreamingQuery:
     """Order counts per customer, readable as temp view ``view`` while the stream runs."""
-    counts = orders.orders_by_customer(unique_records(source))
-    table = NamedTable(
-        source.sparkSession, view, f"{folder}/batches", "customer_id bigint, total_orders bigint", complete=True
-    )
-    return _batches_to_folder(counts, folder, "complete", trigger, name, sink=table)
+    table = NamedTable(source.sparkSession, view, f"{folder}/batches", CUSTOMER_COUNTS, complete=True)
+    return _records_to_folder(typed_records(source), folder, trigger, name, _customer_counts(folder, table))
 
 
 def start_named_orders(
@@ -229,9 +246,10 @@ class RunningStatsWriter:
     """``foreachBatch`` function emitting overall count, sum and mean after every order.
 
     Within a batch, orders are taken by ``(timestamp, partition, offset)``;
-    batches follow each other.  Each batch stores its rows and its totals
-    under its batch id, overwritten on a retry, and starts from the totals of
-    all earlier batches, so a restart neither skips nor double-counts.
+    batches follow each other.  Each batch stores its rows, and the totals of
+    all orders up to its end, under its batch id, overwritten on a retry.  It
+    starts from the totals of the batch before it and reads no other, so a
+    restart neither skips nor double-counts.
     """
 
     def __init__(self, folder: str):
@@ -255,18 +273,17 @@ class RunningStatsWriter:
             (F.col("running_amount") + F.lit(earlier[1])).alias("total_price"),
         ).withColumn("mean", (F.col("total_price") / F.col("total_orders")).cast("double"))
         rows.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/rows", batch_id))
-        totals = priced.agg(F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+        totals = priced.agg(
+            (F.count(F.lit(1)) + earlier[0]).alias("orders"), (F.coalesce(F.sum("amount"), F.lit(0)) + earlier[1]).alias("amount")
+        )
         totals.write.mode("overwrite").parquet(batch_folder(f"{self.folder}/totals", batch_id))
         batch.unpersist()
 
-    def _earlier_totals(self, spark, batch_id: int) -> tuple[int, int]:
+    def _earlier_totals(self, spark: SparkSession, batch_id: int) -> tuple[int, int]:
         if batch_id == 0:
             return 0, 0
-        totals = spark.read.schema(f"orders bigint, amount bigint, {BATCH} bigint").parquet(f"{self.folder}/totals")
-        row = totals.filter(F.col(BATCH) < batch_id).agg(
-            F.coalesce(F.sum("orders"), F.lit(0)), F.coalesce(F.sum("amount"), F.lit(0))
-        ).first()
-        return int(row[0]), int(row[1])
+        before = batch_folder(f"{self.folder}/totals", batch_id - 1)
+        return tuple(spark.read.schema("orders bigint, amount bigint").parquet(before).first())
 
 
 def start_running_order_stats(
@@ -276,8 +293,7 @@ def start_running_order_stats(
     name: str | None = None,
 ) -> StreamingQuery:
     """Emit the overall count, sum and mean after every order, batch by batch."""
-    records = unique_records(source)
-    return _batches_to_folder(records, folder, "append", trigger, name, sink=RunningStatsWriter(folder))
+    return _records_to_folder(typed_records(source), folder, trigger, name, RunningStatsWriter(folder))
 
 
 class GroupReader:
@@ -341,9 +357,7 @@ def start_group_reader(
     ensure_checkpoint_dir(source.sparkSession)
     positions = offsets.resume_positions(commits, group_id).checkpoint(eager=True)
     unread = offsets.records_from_positions(source, positions)
-    return _batches_to_folder(
-        unique_envelopes(unread), folder, "append", trigger, name, sink=GroupReader(folder, group_id, commit_log)
-    )
+    return _records_to_folder(unread, folder, trigger, name, GroupReader(folder, group_id, commit_log))
 
 
 class LateRecordsWriter:
@@ -379,10 +393,8 @@ class LateRecordsWriter:
     def _seen_before(self, spark, batch_id: int) -> DataFrame | None:
         if batch_id == 0:
             return None
-        schema = f"topic string, partition int, seen_max timestamp, {BATCH} bigint"
-        maxima = spark.read.schema(schema).parquet(f"{self.folder}/maxima").filter(F.col(BATCH) < batch_id)
-        latest = maxima.agg(F.max(BATCH)).scalar()
-        return maxima.filter(F.col(BATCH) == latest).drop(BATCH)
+        before = batch_folder(f"{self.folder}/maxima", batch_id - 1)
+        return spark.read.schema("topic string, partition int, seen_max timestamp").parquet(before)
 
 
 def start_late_records(
@@ -393,6 +405,5 @@ def start_late_records(
     threshold_seconds: int = orders.LATE_THRESHOLD_SECONDS,
 ) -> StreamingQuery:
     """Report records that lag an earlier record of their partition, as they arrive."""
-    records = unique_envelopes(source.select(*RECORD_ID, "timestamp"))
-    writer = LateRecordsWriter(folder, threshold_seconds)
-    return _batches_to_folder(records, folder, "append", trigger, name, sink=writer)
+    records = source.select(*RECORD_ID, "timestamp")
+    return _records_to_folder(records, folder, trigger, name, LateRecordsWriter(folder, threshold_seconds))

@@ -24,23 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB, off the JVM heap, for large key sets.
-
-    Takes effect for queries started afterwards with a new checkpoint; a
-    query restarted from a checkpoint keeps the provider it started with.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Start the streams begun inside this block with ``partitions`` state partitions.
+    """Start the streams begun inside this block with ``partitions`` shuffle partitions.
 
-    A stream fixes its shuffle and state partition count from
+    A stream fixes the partition count of its shuffles and of its state from
     ``spark.sql.shuffle.partitions`` when it first starts (and keeps it in
     its checkpoint); adaptive execution does not resize streaming shuffles.
     The session's own setting is restored when the block ends.

@@ -228,7 +228,7 @@ def test_scaled_decimal_sum_precision(spark):
     assert total == float(Decimal("0.3"))
 
 
-@pytest.mark.parametrize("tail", [" trailing", '{"amount":2}', "]", ",", ' "amount":3'])
+@pytest.mark.parametrize("tail", [" trailing", '{"amount":2}', "]", ",", ' "amount":3', ', "x": 1', ', "payload": {"amount":9}', ',{"amount":2}'])
 def test_payload_with_more_after_the_object_is_unreadable(spark, tail):
     df = spark.createDataFrame([('{"amount":1}',), ('{"amount":1}' + tail,), (' {"amount":1}\n',)], "value string")
     assert [row[0] for row in df.select(json_to_map("value")["amount"]).collect()] == ["1", None, "1"]

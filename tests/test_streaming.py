@@ -197,8 +197,10 @@ def test_state_partitions_apply_to_the_stream_only(spark, landed):
     folder = job_folder(spark, "stream_partitions_test")
     land(spark, folder, pieces, 1)
     before = spark.conf.get("spark.sql.shuffle.partitions")
+    counts = orders.orders_by_customer(orders.parse_orders(source(spark, folder)))
+    writer = counts.writeStream.outputMode("complete").format("noop").option("checkpointLocation", f"{folder}/job")
     with state_partitions(spark, 3):
-        query = streams.start_orders_by_customer(source(spark, folder), f"{folder}/job")
+        query = writer.trigger(availableNow=True).start()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     run_until_caught_up(query, 120)
     operators = query.lastProgress.stateOperators
