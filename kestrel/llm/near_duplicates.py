@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.columns import as_bytes, id_and_text, map_texts
 from kestrel.llm.components import connected_components
+from kestrel.llm.sieve import sift
 from kestrel.llm.words import mix, shingle_set
 from kestrel.storage import ensure_checkpoint_dir
 
@@ -143,8 +144,9 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     possible = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
     pairs = pairs.filter(possible).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     pairs = pairs.distinct().checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = map_texts(texts.join(wanted, "doc_id", "left_semi"), _sets, "doc_id bigint, shingles binary")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    # The texts stay where they are; a set too many finds no pair below.
+    sets = map_texts(sift(texts, wanted).filter("listed"), _sets, "doc_id bigint, shingles binary")
     sets = sets.checkpoint()
     compared = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     return compared.select("a", "b", "left", "right").mapInArrow(
@@ -190,6 +192,16 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     The group's smallest ``doc_id`` stays, once if its row is repeated.  Rows
     without ``doc_id`` can't be told apart and stay as they are.
     """
-    copies = near_duplicates(docs, percent).filter("not kept").select("doc_id").distinct()
-    known = docs.filter(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    return known.join(copies, "doc_id", "left_anti").select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    copies = near_duplicates(docs, percent).filter("not kept").select("doc_id").distinct().checkpoint()
+    columns = [F.col(name) for name in docs.columns]
+    rows = docs.select(F.struct(*columns).alias("document"), "doc_id")
+    known = rows.filter("doc_id is not null")
+    repeated = known.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    # Most documents are neither copies nor repeated, and don't have to be moved to find that out.
+    sifted = sift(known, copies.unionByName(repeated))
+    looked_up = sifted.filter("listed").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    parts = [sifted.filter("not listed"), looked_up, rows.filter("doc_id is null")]
+    first, *others = [part.select("document.*") for part in parts]
+    for other in others:
+        first = first.unionByName(other)
+    return first

@@ -23,13 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.columns import DOC_ID, text_column
-from kestrel.operators.columns import project_once
 from kestrel.storage import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANK = r"[\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
-MARKED_WORD = r"\S*[#*$%&|<>]\S*"
 # Letters of any script with their punctuation.
 PLAIN_WORD = r"(?<!\S)[\p{L}\p{M}\p{P}&&[^#*%&]]+(?!\S)"
 WINDOW_WORDS = 5
@@ -101,7 +99,7 @@ def with_signals(docs: DataFrame, keep: list[Column]) -> DataFrame:
         F.regexp_count("_text", F.lit(r"\p{Lu}")).cast("bigint").alias("n_capitals"),
         F.regexp_count("_text", F.lit("!")).cast("bigint").alias("n_exclamations"),
         F.regexp_count("_text", F.lit(r"(?<!\S)(\S+)(?=\s+\1(?!\S))")).cast("bigint").alias("n_stutters"),
-        F.regexp_count("_text", F.lit(MARKED_WORD)).cast("bigint").alias("n_marked_words"),
+        F.size(F.filter("_words", lambda word: word.rlike(SYMBOL))).cast("bigint").alias("n_marked_words"),
         F.regexp_count("_text", F.lit(PLAIN_WORD)).cast("bigint").alias("n_plain_words"),
     )
     # Only texts that repeat a window pay for finding where.
@@ -225,9 +223,8 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`quality_verdicts` keeps, with all their columns."""
     ensure_checkpoint_dir(docs.sparkSession)
-    model = fit_votes(with_signals(docs, []).checkpoint())
     whole = F.struct(*docs.columns).alias("document")
-    # As a generated row the signals are computed once; a plain filter on them would be
-    # moved down to the texts, with all their expressions copied into every rule.
-    judged = project_once(with_signals(docs, [whole]), *map(F.col, ["document", *SIGNALS]))
-    return judged.filter(~base_failed() & (_good(model) >= 0.5)).select("document.*")
+    # The signals cost more than saving the documents beside them, so they are computed once for
+    # both the votes and the verdicts.
+    judged = with_signals(docs, [whole]).checkpoint()
+    return judged.filter(~base_failed() & (_good(fit_votes(judged)) >= 0.5)).select("document.*")

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -284,3 +285,12 @@ def test_empty_tables_give_empty_results(spark):
         tokens.token_counts(docs),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("unit", ["QmFzZTY0", "ab#cd$e", "漢字"])
+def test_unbroken_texts_are_judged_in_seconds(spark, unit):
+    text = unit * (1_000_000 // len(unit))
+    begun = time.monotonic()
+    row = quality.quality_verdicts(frame(spark, [(1, text)])).first()
+    assert time.monotonic() - begun < 60
+    assert (row.n_words, row.word_chars, row.kept) == (1, len(text), False)
