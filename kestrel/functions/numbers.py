@@ -28,8 +28,8 @@ SCALE_FACTORS = {"K": 1_000, "M": 1_000_000, "B": 1_000_000_000}
 # The anchored parser only removes commas and ASCII spaces before matching.
 ANCHORED_NOISE = r"[, ]"
 ANCHORED_NUMBER = r"^([0-9]*\.?[0-9]+)([KMB]?)"
-# A whole cell holding one integer: surrounding white space, optional sign, ASCII digits.
-PLAIN_INTEGER = r"^\s*([+-]?[0-9]+)\s*$"
+# A whole cell holding one integer: surrounding ASCII white space, optional sign, ASCII digits.
+PLAIN_INTEGER = r"^\s*([+-]?[0-9]+)\s*\z"
 
 # Exact type used for scaled numbers: up to 18 whole digits and 9 decimals.
 SCALED_DECIMAL = "decimal(27,9)"
@@ -118,7 +118,7 @@ def integer_or_default(text: Column | str, default: int = 0) -> Column:
 
 def read_double(text: Column | str) -> Column:
     """Read a whole cell as a double: a decimal number, optionally with exponent."""
-    pattern = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+    pattern = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*\z"
     return F.regexp_extract(as_column(text), pattern, 1).try_cast("double")
 
 

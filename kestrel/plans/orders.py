@@ -210,18 +210,18 @@ def customer_totals_catch_up(
     """Customers that a stopped group's unread orders touch, with their new totals.
 
     The totals are written first.  Only then are the group's new positions
-    added to the folder ``commit_log``, where one is named, and the next run
-    with that folder starts from them; a run that fails in between is repeated.
+    committed; a run that fails in between is repeated.  They go to the folder
+    ``commit_log``, and the next run with that folder starts from them.  Without
+    one they stay with this run.
     """
     messages = load_messages(spark, tables_dir)
     positions = offsets.resume_positions(_group_commits(spark, tables_dir, commit_log), group_id)
     totals = offsets.customer_totals_catch_up(orders.order_records(messages), positions)
     folder = job_folder(spark, "customer_totals_catch_up")
-    totals.write.parquet(folder)
-    if commit_log:
-        commits = offsets.next_commits(messages, group_id, F.current_timestamp())
-        write_commits(commits, commit_log, folder)
-    return spark.read.schema(totals.schema).parquet(folder)
+    totals.write.parquet(f"{folder}/totals")
+    commits = offsets.next_commits(messages, group_id, F.current_timestamp())
+    write_commits(commits, commit_log or f"{folder}/commits", folder)
+    return spark.read.schema(totals.schema).parquet(f"{folder}/totals")
 
 
 def resume_from_committed_offsets(

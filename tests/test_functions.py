@@ -232,3 +232,10 @@ def test_scaled_decimal_sum_precision(spark):
 def test_payload_with_more_after_the_object_is_unreadable(spark, tail):
     df = spark.createDataFrame([('{"amount":1}',), ('{"amount":1}' + tail,), (' {"amount":1}\n',)], "value string")
     assert [row[0] for row in df.select(json_to_map("value")["amount"]).collect()] == ["1", None, "1"]
+
+
+def test_a_number_before_a_line_separator_is_unreadable(spark):
+    from kestrel.functions.numbers import read_double, read_integer
+
+    df = spark.createDataFrame([("12\u2028",), ("12\u0085",), ("\u00a012",), (" 12\n",)], "s string")
+    assert [tuple(row) for row in df.select(read_integer("s"), read_double("s")).collect()] == [(None, None)] * 3 + [(12, 12.0)]
