@@ -7,8 +7,9 @@ Taking the released block with the earliest deadline in each slot meets all
 deadlines, so after any number of slots every source is within one block of
 its target, for as long as it has blocks left.
 
-Weights are turned into whole numbers of blocks per cycle of slots, and the
-schedule repeats from cycle to cycle.  Only one cycle is worked out, in one
+The targets are whole numbers of blocks per cycle of slots, and the schedule
+repeats from cycle to cycle.  Weights that don't come out even are rounded to
+them, and every source has at least one block in a cycle.  Only one cycle is worked out, in one
 SQL expression over the list of sources; where each document goes then
 follows from its number within its source.  Those numbers come from windows
 over bounded parts of a source, so a source with most of the rows is spread
