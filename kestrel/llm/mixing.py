@@ -7,13 +7,16 @@ Taking the released block with the earliest deadline in each slot meets all
 deadlines, so after any number of slots every source is within one block of
 its target, for as long as it has blocks left.
 
-The targets are whole numbers of blocks per cycle of slots, and the schedule
-repeats from cycle to cycle.  Weights that don't come out even are rounded to
-them, and every source has at least one block in a cycle.  Only one cycle is worked out, in one
-SQL expression over the list of sources; where each document goes then
-follows from its number within its source.  Those numbers come from windows
-over bounded parts of a source, so a source with most of the rows is spread
-over many tasks.  Everything is built-in Spark functions.
+The slots are cut into stretches that are worked out side by side.  Which
+blocks are done when a stretch begins depends only on the slots just before
+it: ``1 / w`` slots after any start, with ``w`` the smallest weight, all
+blocks that were waiting at that start have become due, and the schedule is
+the same whichever of them came first.  So each stretch begins that much
+earlier, from any fair state, and keeps only its own slots.
+
+Documents get their number within their source from windows over bounded
+parts of it, so a source with most of the rows is spread over many tasks.
+Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -26,10 +29,11 @@ from pyspark.sql import functions as F
 from kestrel.storage import ensure_checkpoint_dir
 
 BLOCK_ROWS = 64
-CYCLE_SLOTS = 1000
+STRETCH_SLOTS = 1000
 # Rows per part of the table; a window numbers the rows that a source has in one part.
 PART_ROWS = 10_000
-MAX_SOURCES = 100_000
+# Weights are whole multiples of one part in this many.
+WEIGHT_UNITS = 1_000_000_000
 
 
 def _let(value: Column, use) -> Column:
@@ -37,56 +41,81 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _schedule(quotas: Column, slots: Column) -> Column:
-    """One cycle: an array with the source index and the block number for each slot."""
+def _ceil_div(a: Column, b: Column) -> Column:
+    return F.call_function("div", a + b - 1, b)
+
+
+def _stretch(shares: Column, units: Column, begin: Column, first: Column, end: Column) -> Column:
+    """The source and block read in each slot from ``first`` to ``end``, worked out from slot ``begin``."""
 
     def next_slot(state: Column, slot: Column) -> Column:
-        def window_of(quota: Column, source: Column) -> Column:
+        def due(share: Column, source: Column) -> Column:
             done = state["done"][source]
-            released = F.floor(done * slots / quota) <= slot
-            return F.when(released, F.struct(F.ceil((done + 1) * slots / quota), source.alias("source")))
+            released = F.call_function("div", done * units, share) <= slot
+            return F.when(released, F.struct(_ceil_div((done + 1) * units, share), source.alias("source")))
 
         def take(picked: Column) -> Column:
             source = picked["source"]
             done = F.transform(state["done"], lambda n, i: n + F.when(i == source, 1).otherwise(0))
-            placed = F.struct(source.alias("source"), state["done"][source].alias("nth"))
-            return F.struct(done.alias("done"), F.concat(state["order"], F.array(placed)).alias("order"))
+            block = F.struct(source.alias("source"), state["done"][source].alias("block"))
+            order = F.when(slot >= first, F.concat(state["order"], F.array(block))).otherwise(state["order"])
+            return F.struct(done.alias("done"), order.alias("order"))
 
-        return _let(F.array_min(F.transform(quotas, window_of)), take)
+        return _let(F.array_min(F.transform(shares, due)), take)
+
+    # Rounding running totals gives each source its target, up or down, and ``begin`` blocks in all.
+    def fair(share: Column, source: Column) -> Column:
+        before = F.aggregate(F.slice(shares, 1, source), F.lit(0).cast("bigint"), lambda total, x: total + x)
+        return F.call_function("div", (before + share) * begin, units) - F.call_function("div", before * begin, units)
 
     start = F.struct(
-        F.transform(quotas, lambda _: F.lit(0)).alias("done"),
-        F.array().cast("array<struct<source:int,nth:int>>").alias("order"),
+        F.transform(shares, fair).alias("done"),
+        F.array().cast("array<struct<source:int,block:bigint>>").alias("order"),
     )
-    return F.aggregate(F.sequence(F.lit(0), slots - 1), start, next_slot, lambda state: state["order"])
+    return F.aggregate(F.sequence(begin, end - 1), start, next_slot, lambda state: state["order"])
 
 
-def mixing_schedule(sizes: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """One cycle of slots for the sources of ``sizes(source, n_rows)``.
+def mixing_schedule(
+    sizes: DataFrame, weights: Mapping[str, float] | None = None, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The slot of every block of the sources in ``sizes(source, n_rows)``.
 
-    Returns ``source``, ``nth`` (block of the source within the cycle), ``slot``,
-    ``quota`` (the source's blocks per cycle) and ``slots`` (length of a cycle).
+    Returns ``source``, ``block`` (number within the source) and ``slot``.  Sources
+    that are used up keep their slots here, so that the others' don't move.  The
+    work per slot grows with the number of sources.
     """
     if weights:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in (pair[0], float(pair[1]))])
         weight = F.coalesce(F.try_element_at(given, F.col("source")), F.lit(float(min(weights.values()))))
     else:
         weight = F.sqrt("n_rows")
-    listed = sizes.select("source", weight.alias("weight"))
-    listed = listed.agg(F.array_sort(F.collect_list(F.struct("source", "weight"))).alias("sources"))
+    blocks = F.ceil(F.col("n_rows") / block_rows).cast("bigint")
+    listed = sizes.select("source", weight.alias("weight"), blocks.alias("blocks"))
+    listed = listed.agg(F.array_sort(F.collect_list(F.struct("source", "weight", "blocks"))).alias("sources"))
     total = F.aggregate("sources", F.lit(0.0), lambda sum_, x: sum_ + x["weight"])
-    quota = F.transform("sources", lambda x: F.greatest(F.lit(1), F.round(x["weight"] / total * CYCLE_SLOTS).cast("int")))
-    planned = listed.filter(F.size("sources") > 0).select("sources", quota.alias("quotas"))
-    planned = planned.withColumn("slots", F.aggregate("quotas", F.lit(0), lambda sum_, x: sum_ + x))
-    planned = planned.withColumn("order", _schedule(F.col("quotas"), F.col("slots")))
-    placed = planned.select("sources", "quotas", "slots", F.posexplode("order").alias("slot", "block"))
-    source = F.col("block.source")
+    share = F.transform(
+        "sources", lambda x: F.greatest(F.lit(1), F.round(x["weight"] / total * WEIGHT_UNITS)).cast("bigint")
+    )
+    plan = listed.filter(F.size("sources") > 0).select("sources", share.alias("shares"))
+    plan = plan.withColumn("units", F.aggregate("shares", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + x))
+    needed = F.transform("sources", lambda x, i: _ceil_div(x["blocks"] * F.col("units"), F.col("shares")[i]))
+    plan = plan.withColumn("slots", F.array_max(needed))
+    plan = plan.withColumn("settled", _ceil_div(F.col("units"), F.array_min("shares")) + 2)
+    plan = plan.withColumn("length", F.greatest(F.lit(STRETCH_SLOTS), "settled"))
+    firsts = F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, F.col("length"))
+    stretches = plan.withColumn("first", F.explode(firsts)).repartition("first")
+    order = _stretch(
+        F.col("shares"),
+        F.col("units"),
+        F.greatest(F.lit(0), F.col("first") - F.col("settled")),
+        F.col("first"),
+        F.least(F.col("first") + F.col("length"), "slots"),
+    )
+    placed = stretches.select("sources", "first", F.posexplode(order).alias("nth", "read"))
     return placed.select(
-        F.col("sources")[source]["source"].alias("source"),
-        F.col("block.nth").alias("nth"),
-        "slot",
-        F.col("quotas")[source].alias("quota"),
-        "slots",
+        F.col("sources")[F.col("read.source")]["source"].alias("source"),
+        F.col("read.block").alias("block"),
+        (F.col("first") + F.col("nth")).alias("slot"),
     )
 
 
@@ -95,49 +124,44 @@ def mix_sources(
 ) -> DataFrame:
     """Put all documents in an order that reads their sources at target weights.
 
-    ``weights`` maps sources to relative weights; a source that it doesn't name
-    gets the smallest of them.  Without it, weights are the square roots of the
+    ``weights`` maps sources to relative weights above 0; a source that it doesn't
+    name gets the smallest of them.  Without it, weights are the square roots of the
     sources' row counts, which raises small sources and lowers large ones.
 
     Returns the columns of ``docs`` and a struct ``mix`` with ``slot`` (when the
     row's block is read), ``block`` (number of the block within its source) and
     ``place`` (row within the block), sorted by slot and place.  Every row comes
     exactly once; when a source is used up, its slots fall away.  The order of
-    a source's rows is random, but the same in every run.  A NULL source counts
-    as the empty string; repeated rows and rows with NULLs are mixed like any
-    others.  A column of ``docs`` named ``mix`` is replaced.
+    a source's rows is random, but the same in every run, also for rows without
+    ``doc_id`` and rows that share one.  A NULL source counts as the empty string;
+    repeated rows and rows with NULLs are mixed like any others.  A column of
+    ``docs`` named ``mix`` is replaced.
     """
     columns = [F.col(name) for name in docs.columns if name != "mix"]
     ensure_checkpoint_dir(docs.sparkSession)
+    document = F.struct(*columns)
     source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
     sizes = docs.select(source).groupBy("source").agg(F.count("*").alias("n_rows")).coalesce(1).checkpoint()
-    n_sources, n_rows = sizes.agg(F.count("*"), F.sum("n_rows")).first()
-    if n_sources > MAX_SOURCES:
-        raise ValueError(f"{n_sources} sources; a schedule of more than {MAX_SOURCES} doesn't fit one table in memory")
+    n_rows = sizes.agg(F.sum("n_rows")).first()[0] or 0
 
-    draw = F.xxhash64("doc_id", F.lit("mix"))
-    part = F.pmod(draw, F.lit((n_rows or 0) // PART_ROWS + 1))
+    draw = F.when(F.col("doc_id").isNull(), F.xxhash64(F.to_json(document))).otherwise(F.xxhash64("doc_id", F.lit("mix")))
+    part = F.pmod(draw, F.lit(n_rows // PART_ROWS + 1))
     key = [source, part.alias("part")]
     counted = docs.select(*key).groupBy("source", "part").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counted.select("source", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-
-    within = F.row_number().over(Window.partitionBy("source", "part").orderBy("draw"))
-    rows = docs.select(*key, draw.alias("draw"), F.struct(*columns).alias("document"))
-    numbered = rows.withColumn("within", within).join(starts, ["source", "part"])
-    number = F.col("start") + F.col("within") - 1
-    blocks = numbered.select("source", "document", number.alias("number")).select(
-        "source",
-        "document",
-        F.expr(f"number div {block_rows}").alias("block"),
-        F.expr(f"number % {block_rows}").alias("place"),
-    )
-
-    # At most CYCLE_SLOTS + MAX_SOURCES small rows, so each task can hold them.
-    cycle = mixing_schedule(sizes, weights).coalesce(1).checkpoint()
-    quotas = cycle.filter("nth = 0").select("source", "quota", "slots")
-    placed = blocks.join(F.broadcast(quotas), "source").withColumn("nth", (F.col("block") % F.col("quota")).cast("int"))
-    placed = placed.join(F.broadcast(cycle.select("source", "nth", "slot")), ["source", "nth"])
-    slot = F.expr("block div quota") * F.col("slots") + F.col("slot")
-    mix = F.struct(slot.alias("slot"), "block", "place").alias("mix")
-    return placed.select("document.*", mix).orderBy("mix.slot", "mix.place")
+    parts = counted.withColumn("start", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+
+    # Each part takes the slots of its own blocks along, so the documents needn't move to find theirs.
+    first_block, last_block = F.expr(f"start div {block_rows}"), F.expr(f"(start + n - 1) div {block_rows}")
+    wanted = parts.select("source", "part", "start", F.explode(F.sequence(first_block, last_block)).alias("block"))
+    slots = wanted.join(mixing_schedule(sizes, weights, block_rows), ["source", "block"])
+    slots = slots.groupBy("source", "part", "start").agg(F.array_sort(F.collect_list("slot")).alias("slots"))
+
+    within = F.row_number().over(Window.partitionBy("source", "part").orderBy("draw", "document"))
+    rows = docs.select(*key, draw.alias("draw"), document.alias("document"))
+    numbered = rows.withColumn("within", within).join(slots, ["source", "part"])
+    numbered = numbered.withColumn("number", F.col("start") + F.col("within") - 1)
+    block = F.expr(f"number div {block_rows}")
+    slot = F.col("slots")[(block - first_block).cast("int")]
+    mix = F.struct(slot.alias("slot"), block.alias("block"), F.expr(f"number % {block_rows}").alias("place"))
+    return numbered.select("document.*", mix.alias("mix")).orderBy("mix.slot", "mix.place")

@@ -219,6 +219,29 @@ def test_every_source_stays_within_a_block_of_its_weight(spark):
             assert abs(read[source] - weight * (slot + 1)) < 1
 
 
+@pytest.mark.parametrize("weights", [{"a": 2, "b": 1}, dict(zip("abcdefghij", (31.7, 23.1, 13.3, 9.7, 7.9, 5.3, 3.7, 2.9, 1.7, 0.7)))])
+def test_no_source_drifts_from_its_weight_over_many_slots(spark, weights):
+    total = sum(weights.values())
+    sizes = spark.createDataFrame([(name, int(20_000 * weight / total)) for name, weight in weights.items()], "source string, n_rows long")
+    rows = mixing.mixing_schedule(sizes, weights, block_rows=1).orderBy("slot").collect()
+    assert [row.slot for row in rows] == list(range(len(rows))) and len(rows) >= 19_900
+    read = Counter()
+    for row in rows:
+        assert row.block == read[row.source]
+        read[row.source] += 1
+        assert all(abs(read[name] - weight / total * (row.slot + 1)) < 1 for name, weight in weights.items())
+
+
+def test_rows_that_share_or_lack_an_id_are_mixed_alike_in_every_run(spark):
+    rows = [(n % 3 or None, f"s{n % 2}", f"text {n}") for n in range(300)]
+
+    def order(rows, tasks):
+        docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(tasks)
+        return [(row.text, row.mix) for row in mixing.mix_sources(docs, block_rows=7).collect()]
+
+    assert order(rows, 2) == order(rows[::-1], 5)
+
+
 def test_perspectives_learn_only_the_speakers_words(spark):
     # A made-up dialogue of three speakers, with a repeated row, a NULL speaker and NULL words.
     said = [(0, "ann", "Hi é"), (1, "bob", "Hello"), (1, "bob", "Hello"), (2, "cy", None), (3, "ann", "Bye"), (4, None, "?")]
