@@ -39,6 +39,10 @@ BANDS = 24
 BAND_VALUES = 5
 # Members of one bucket that are ordered together; larger buckets are split.
 BUCKET_PART = 10_000
+# Buckets of this size or less have every pair offered.
+COVERED = 3
+# Shingles are counted in this many slots to tell rare ones from common ones.
+COUNT_SLOTS = 1 << 20
 
 _LOW = np.uint64(0xFFFFFFFF)
 _SHIFT = np.uint64(32)
@@ -104,11 +108,15 @@ def _sets(batch: pa.RecordBatch) -> dict[str, list]:
     }
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of class ids that share a band, at most two per member and band."""
+def _bucket_members(classes: DataFrame) -> DataFrame:
+    """The classes in each band bucket that has more than one: ``doc_id``, ``n_shingles``, ``band`` and ``mates``."""
     members = classes.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("mates")).filter("mates > 1")
-    members = members.join(shared, "band")
+    return members.join(shared, "band")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of class ids that share a band, at most two per member and band."""
     popular = members.groupBy("doc_id").agg(F.sum("mates").alias("popularity"))
     members = members.join(popular, "doc_id").withColumn(
         "rank", F.struct(F.col("popularity"), (-F.col("doc_id")).alias("order"), "n_shingles")
@@ -137,13 +145,9 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links between class ids."""
-    pairs = _candidates(classes)
-    # Sets whose sizes differ too much can't be similar enough.
-    possible = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    pairs = pairs.filter(possible).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs = pairs.distinct().checkpoint()
+def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     # The texts stay where they are; a set too many finds no pair below.
     sets = map_texts(sift(texts, wanted).filter("listed"), _sets, "doc_id bigint, shingles binary")
@@ -154,6 +158,78 @@ def _links(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of larger buckets that the links so far leave in several groups, with their ``component``."""
+    crowded = members.filter(F.col("mates") > COVERED)
+    placed = crowded.join(groups, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("doc_id", "band", F.coalesce("root", "doc_id").alias("component"))
+    torn = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(torn.filter("low < high"), "band", "left_semi").select("doc_id", "component").distinct()
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a task have a shingle of each slot."""
+    counts = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    for batch in batches:
+        for text in as_bytes(batch, "text"):
+            counts += np.bincount((shingle_set(text) % np.uint64(COUNT_SLOTS)).astype(np.int64), minlength=COUNT_SLOTS)
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
+
+
+def _hidden_pairs(texts: DataFrame, unsettled: DataFrame, percent: int) -> DataFrame:
+    """All pairs of unsettled classes in different groups that may be similar enough.
+
+    Sets of sizes ``x >= y`` are only similar enough with at least
+    ``percent / (100 + percent) * (x + y)`` shingles in common.  In an order that
+    all sets follow, the first common one then has at least so many places
+    from it to the end of both sets.
+    """
+    texts = sift(texts, unsettled).filter("listed").select("doc_id", "text")
+    # One number per slot, however many texts there are.
+    found = texts.mapInArrow(_slot_counts, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(COUNT_SLOTS, dtype=np.int64)
+    counts[found["slot"].to_numpy(dtype=np.int64)] = found["n"]
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batch: pa.RecordBatch) -> dict[str, list]:
+        ids, sizes, places, kept = [], [], [], []
+        for doc_id, text in zip(batch.column(0).to_pylist(), as_bytes(batch, "text"), strict=True):
+            found = shingle_set(text)
+            size = len(found)
+            order = np.argsort(shared.value[(found % np.uint64(COUNT_SLOTS)).astype(np.int64)], kind="stable")
+            first = found[order[: size - -(-percent * size // 100) + 1]]
+            ids.append(np.full(len(first), doc_id))
+            sizes.append(np.full(len(first), size))
+            places.append(np.arange(len(first)))
+            kept.append(first.view(np.int64))
+        columns = {"doc_id": ids, "size": sizes, "place": places, "shingle": kept}
+        return {name: np.concatenate([np.zeros(0, np.int64), *parts]) for name, parts in columns.items()}
+
+    rare = map_texts(texts, rarest, "doc_id bigint, size bigint, place bigint, shingle bigint")
+    rare = rare.join(unsettled, "doc_id").withColumn("left", F.col("size") - F.col("place"))
+    rare = rare.select("shingle", F.struct("size", "doc_id", "left", "component").alias("x"))
+    # The smaller set of a pair has its first common shingle even earlier.
+    early = rare.filter(F.expr(f"x.left * {100 + percent} >= {2 * percent} * x.size")).withColumnRenamed("x", "y")
+    enough = f"least(x.left, y.left) * {100 + percent} >= {percent} * (x.size + y.size)"
+    smaller = "(y.size < x.size or y.size = x.size and y.doc_id < x.doc_id)"
+    pairs = rare.join(early, "shingle").filter(f"x.component != y.component and {smaller} and {enough}")
+    return pairs.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+
+
+def _groups(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``(node, root)`` of all classes that are linked with a smaller id."""
+    members = _bucket_members(classes).checkpoint()
+    # Sets whose sizes differ too much can't be similar enough.
+    possible = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    groups = connected_components(_confirmed(texts, _candidates(members).filter(possible), percent))
+    unsettled = _unsettled(members, groups).checkpoint()
+    if unsettled.isEmpty():
+        return groups
+    hidden = _confirmed(texts, _hidden_pairs(texts, unsettled, percent), percent)
+    return connected_components(groups.toDF("a", "b").unionByName(hidden))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` per cent similar.
 
@@ -174,7 +250,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     filled = sketches.filter("n_shingles > 0")
     first = filled.groupBy("content").agg(F.min("doc_id").alias("first_id"))
     classes = filled.join(first, (filled.content == first.content) & (filled.doc_id == first.first_id), "left_semi")
-    groups = connected_components(_links(texts, classes.dropDuplicates(["doc_id", "content"]), percent))
+    groups = _groups(texts, classes.dropDuplicates(["doc_id", "content"]), percent)
     roots = first.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "content", F.coalesce("root", "first_id").alias("component")
     )

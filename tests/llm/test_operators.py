@@ -73,6 +73,23 @@ def test_near_duplicate_groups_equal_all_pairs(spark, copies):
     }
 
 
+def test_pairs_are_found_among_documents_that_are_all_nearly_alike(spark):
+    # Pairs are 0.87 alike, all other documents 0.79, so every bucket is full of near misses.
+    template, texts = words(1000, 20), []
+    for pair in range(400):
+        draw = random.Random(pair)
+        places = draw.sample(range(5, 995, 5), 19)
+        for twin, own in enumerate((places[5:12], places[12:])):
+            changed = list(template)
+            for at in places[:5]:
+                changed[at] = f"pair{pair}"
+            for at in own:
+                changed[at] = f"own{pair}x{twin}"
+            texts.append((2 * pair + twin, " ".join(changed)))
+    rows = near_duplicates.near_duplicates(frame(spark, texts)).collect()
+    assert {row.doc_id: row.component_id for row in rows} == {n: n - n % 2 for n in range(800)}
+
+
 def test_one_document_of_each_group_stays(spark, copies):
     docs = frame(spark, copies)
     left = near_duplicates.without_near_duplicates(docs)
