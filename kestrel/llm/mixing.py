@@ -103,7 +103,8 @@ def mixing_schedule(
     plan = plan.withColumn("settled", _ceil_div(F.col("units"), F.array_min("shares")) + 2)
     plan = plan.withColumn("length", F.greatest(F.lit(STRETCH_SLOTS), "settled"))
     firsts = F.sequence(F.lit(0).cast("bigint"), F.col("slots") - 1, F.col("length"))
-    stretches = plan.withColumn("first", F.explode(firsts)).repartition("first")
+    tasks = sizes.sparkSession.sparkContext.defaultParallelism
+    stretches = plan.withColumn("first", F.explode(firsts)).repartition(tasks, "first")
     order = _stretch(
         F.col("shares"),
         F.col("units"),

@@ -266,9 +266,34 @@ def test_perspectives_learn_only_the_speakers_words(spark):
     rows = {row.speaker: row for row in chats.speaker_perspectives(turns).collect()}
     assert set(rows) == {"ann", "bob", "cy", "unknown"}
     own = {speaker: [row.text[span.start : span.end] for span in row.learn] for speaker, row in rows.items()}
-    assert (own["ann"], own["bob"], own["cy"]) == (["Hi é", "Bye"], ["Hello"], [""])
-    assert rows["bob"].text.startswith("<|user name=ann|>\nHi é\n<|assistant|>\nHello\n") and rows["bob"].n_turns == 5
-    assert chats.speaker_perspectives(turns, part_turns=2).filter("speaker = 'ann'").count() == 3
+    assert (own["ann"], own["bob"], own["cy"]) == (["Hi é<|end|>\n", "Bye<|end|>\n"], ["Hello<|end|>\n"], ["<|end|>\n"])
+    assert rows["bob"].text.startswith("<|user name=ann|>\nHi é<|end|>\n<|assistant|>\nHello<|end|>\n") and rows["bob"].n_turns == 5
+    assert chats.speaker_perspectives(turns, part_turns=2).filter("speaker = 'ann'").count() == 2
+
+
+def test_perspectives_equal_a_plain_loop_whatever_the_turn_numbers(spark):
+    # Made-up dialogues: numbers far apart, a long one without numbers, and a short one.
+    said = [(1, 1000 * n, "ab"[n % 2], f"far {n}") for n in range(6)]
+    said += [(2, None, f"s{n % 3:02}", f"unnumbered {n}") for n in range(1000)]
+    said += [(3, -5, "solo", "é\n<b> |"), (None, 1, "a", "no dialogue")]
+    turns = spark.createDataFrame(said + said[:9], "conv_id long, turn long, role string, text string")
+    rows = chats.speaker_perspectives(turns, part_turns=4).collect()
+    assert len({(row.conv_id, row.part, row.speaker) for row in rows}) == len(rows)
+    heard = defaultdict(dict)
+    for row in rows:
+        lines = [line for line in re.split(r"(?<=<\|end\|>\n)(?=<\|)", row.text)]
+        assert len(lines) == row.n_turns
+        own = [line.removeprefix("<|assistant|>\n") for line in lines if line.startswith("<|assistant|>")]
+        assert own and own == [row.text[span.start : span.end] for span in row.learn]
+        named = [line.replace("<|assistant|>", f"<|user name={row.speaker}|>", 1) for line in lines]
+        assert heard[row.conv_id].setdefault(row.part, named) == named
+    assert {conv: sorted(map(len, parts.values())) for conv, parts in heard.items()} == {1: [2, 4], 2: [4] * 250, 3: [1]}
+    for conv, parts in heard.items():
+        whole = [line for part in sorted(parts) for line in parts[part]]
+        wanted = [f"<|user name={role}|>\n{text}<|end|>\n" for at, _, role, text in said if at == conv]
+        assert whole == wanted if conv != 2 else sorted(whole) == sorted(wanted)
+    speakers = {(row.conv_id, row.speaker) for row in rows}
+    assert speakers == {(conv, role) for conv, _, role, _ in said if conv is not None}
 
 
 def test_ordinary_word_order_scores_higher(spark):
