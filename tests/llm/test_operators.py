@@ -268,7 +268,7 @@ def test_perspectives_learn_only_the_speakers_words(spark):
     own = {speaker: [row.text[span.start : span.end] for span in row.learn] for speaker, row in rows.items()}
     assert (own["ann"], own["bob"], own["cy"]) == (["Hi é<|end|>\n", "Bye<|end|>\n"], ["Hello<|end|>\n"], ["<|end|>\n"])
     assert rows["bob"].text.startswith("<|user name=ann|>\nHi é<|end|>\n<|assistant|>\nHello<|end|>\n") and rows["bob"].n_turns == 5
-    assert chats.speaker_perspectives(turns, part_turns=2).filter("speaker = 'ann'").count() == 2
+    assert chats.speaker_perspectives(turns, part_turns=2).filter("speaker = 'ann'").count() == 3
 
 
 def test_perspectives_equal_a_plain_loop_whatever_the_turn_numbers(spark):
@@ -284,16 +284,28 @@ def test_perspectives_equal_a_plain_loop_whatever_the_turn_numbers(spark):
         lines = [line for line in re.split(r"(?<=<\|end\|>\n)(?=<\|)", row.text)]
         assert len(lines) == row.n_turns
         own = [line.removeprefix("<|assistant|>\n") for line in lines if line.startswith("<|assistant|>")]
-        assert own and own == [row.text[span.start : span.end] for span in row.learn]
+        assert own == [row.text[span.start : span.end] for span in row.learn]
         named = [line.replace("<|assistant|>", f"<|user name={row.speaker}|>", 1) for line in lines]
         assert heard[row.conv_id].setdefault(row.part, named) == named
+        assert len(own) == sum(line.startswith(f"<|user name={row.speaker}|>") for line in named)
     assert {conv: sorted(map(len, parts.values())) for conv, parts in heard.items()} == {1: [2, 4], 2: [4] * 250, 3: [1]}
     for conv, parts in heard.items():
         whole = [line for part in sorted(parts) for line in parts[part]]
         wanted = [f"<|user name={role}|>\n{text}<|end|>\n" for at, _, role, text in said if at == conv]
         assert whole == wanted if conv != 2 else sorted(whole) == sorted(wanted)
-    speakers = {(row.conv_id, row.speaker) for row in rows}
-    assert speakers == {(conv, role) for conv, _, role, _ in said if conv is not None}
+    speakers = {(row.conv_id, row.speaker, row.part) for row in rows}
+    assert speakers == {(conv, role, part) for conv, _, role, _ in said if conv is not None for part in heard[conv]}
+
+
+def test_each_speaker_gets_the_whole_dialogue(spark):
+    # A made-up dialogue whose host speaks only once, in the first of three parts.
+    said = [(0, "host", "Welcome")] + [(n, "ab"[n % 2], f"line {n}") for n in range(1, 9)]
+    turns = spark.createDataFrame([(1, *turn) for turn in said], "conv_id long, turn long, role string, text string")
+    rows = chats.speaker_perspectives(turns, part_turns=3).orderBy("part").collect()
+    for speaker in ("host", "a", "b"):
+        texts = "".join(row.text for row in rows if row.speaker == speaker)
+        assert texts == "".join(f"<|{'assistant' if role == speaker else 'user name=' + role}|>\n{text}<|end|>\n" for _, role, text in said)
+    assert [len(row.learn) for row in rows if row.speaker == "host"] == [1, 0, 0]
 
 
 def test_ordinary_word_order_scores_higher(spark):
