@@ -5,16 +5,22 @@ neighbours of ``k - 1`` words that overlap, so every length is one round of
 pair counting over the frequent phrases of the round before, and nothing
 longer than a frequent phrase is ever looked at.
 
-A round ranks the frequent phrases by their counts.  Pairs of the first ranks
-are counted by direct address: the table of all such pairs is cut into square
-tiles, and a tile that a task's pairs fill well is one dense array of counters.
-The pairs of all other tiles are sorted and run together as coordinates with a
-count.  Both leave a task as ``(left, right, count)`` and are added up by Spark.
+Most pairs are rare, and there are about as many of them as words.  A round
+therefore first counts how many pairs fall into each of many buckets, which
+takes few bytes a pair.  A pair whose bucket stays below the limit can't be
+frequent, so only the pairs of the other buckets are counted for themselves.
+
+For that, a round ranks the frequent phrases by their counts.  Pairs of the
+first ranks are counted by direct address: the table of all such pairs is cut
+into square tiles, and a tile that a task's pairs fill well is one dense array
+of counters.  The pairs of all other tiles are sorted and run together as
+coordinates with a count.  Both leave a task as ``(left, right, count)`` and
+are added up by Spark.
 
 Words and phrases go by 64-bit codes that contain the language, so no task
 needs a dictionary.  Two things are sent to all tasks, both of a fixed size:
-the codes of the first ranks, and for each length a bitmap of the frequent
-phrases' codes.  A rare phrase may pass a bitmap by chance; it is then counted
+the codes of the first ranks, and for each length bitmaps of the frequent
+buckets and phrases.  A rare phrase may pass a bitmap by chance; it is then counted
 and dropped, so counts stay exact however large the corpus is.  (That two
 different words get the same code is possible, at odds of one in 2 ** 64 for a
 pair.)
@@ -49,6 +55,10 @@ TILE = 1 << 10
 # A tile is dense when its pairs are at least this share of its counters.
 DENSE_SHARE = 1 / 16
 _HEAD_SLOT_BITS = 20
+# The first bits of a code are its bucket; buckets are added up in parts, and several parts by one task.
+BUCKET_BITS = 28
+_PART_BITS = 16  # of a bucket's number within its part
+_TOGETHER_BITS = 4
 # Bits of the map of frequent codes: 2 ** 26 bits are 8 MB.
 FILTER_BITS = 26
 _BITMAP_BITS = 15  # of Spark's own bitmaps, of which the map is put together
@@ -233,8 +243,55 @@ def _saved_pairs(batch: pa.RecordBatch, frequent: list[FrequentCodes]) -> Iterat
         yield _longer(np.frombuffer(at, dtype=np.int64), np.frombuffer(codes, dtype=np.uint64), frequent)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], phrases_in, frequent, heads) -> Iterator[pa.RecordBatch]:
-    """Rows ``(left, right, n)`` for the neighbours among the phrases that ``phrases_in`` finds."""
+def _count_buckets(batches: Iterator[pa.RecordBatch], phrases_in, frequent, min_count: int) -> Iterator[pa.RecordBatch]:
+    """Rows ``(part, buckets, counts)``: how many neighbours fall into each bucket, up to ``min_count``."""
+    known = [bits.value for bits in frequent]
+
+    def counted(codes: list[np.ndarray]) -> pa.RecordBatch:
+        buckets, counts = np.unique(np.concatenate(codes) >> np.uint64(64 - BUCKET_BITS), return_counts=True)
+        parts, first = np.unique(buckets >> np.uint64(_PART_BITS), return_index=True)
+        ends = np.append(first, len(buckets)).astype(np.int32)
+
+        def by_part(values: np.ndarray) -> pa.Array:
+            offsets = pa.py_buffer(ends * np.int32(values.itemsize))
+            return pa.Array.from_buffers(pa.binary(), len(parts), [None, offsets, pa.py_buffer(values)])
+
+        # More than the limit makes no difference, so a count fits into the limit's own type.
+        counts = np.minimum(counts, min_count).astype(np.min_scalar_type(min_count))
+        arrays = [pa.array(parts.astype(np.int32)), by_part(buckets.astype(np.uint16)), by_part(counts)]
+        return pa.RecordBatch.from_arrays(arrays, names=["part", "buckets", "counts"])
+
+    codes, held = [], 0
+    for batch in batches:
+        for at, found in phrases_in(batch, known):
+            codes.append(pair_codes(*_together(at, found)[1:]))
+            held += len(codes[-1])
+            if held >= GATHERED:
+                yield counted(codes)
+                codes, held = [], 0
+    if held:
+        yield counted(codes)
+
+
+def _frequent_buckets(counted: DataFrame, min_count: int) -> DataFrame:
+    """The first ``code`` of each bucket into which ``min_count`` pairs or more fall."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, buckets, counts in zip(*(batch.column(name).to_pylist() for name in ("part", "buckets", "counts")), strict=True):
+                total = totals.setdefault(part, np.zeros(1 << _PART_BITS, dtype=np.int64))
+                total[np.frombuffer(buckets, dtype=np.uint16)] += np.frombuffer(counts, dtype=np.min_scalar_type(min_count))
+        for part, total in totals.items():
+            buckets = np.flatnonzero(total >= min_count).astype(np.uint64) + np.uint64(part << _PART_BITS)
+            codes = pa.array((buckets << np.uint64(64 - BUCKET_BITS)).view(np.int64))
+            yield pa.RecordBatch.from_arrays([codes], names=["code"])
+
+    return counted.groupBy(F.shiftright("part", _TOGETHER_BITS)).applyInArrow(add_up, "code bigint")
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], phrases_in, frequent, likely, heads) -> Iterator[pa.RecordBatch]:
+    """Rows ``(left, right, n)`` for the ``likely`` neighbours among the phrases that ``phrases_in`` finds."""
     counter, known = PairCounter(heads.value), [bits.value for bits in frequent]
 
     def counted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -245,7 +302,9 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], phrases_in, frequent, heads)
     pairs, held = [], 0
     for batch in batches:
         for at, codes in phrases_in(batch, known):
-            pairs.append(_together(at, codes)[1:])
+            _, left, right = _together(at, codes)
+            keep = likely.value.passing(pair_codes(left, right))
+            pairs.append((left[keep], right[keep]))
             held += len(pairs[-1][0])
             if held >= GATHERED:
                 yield counted(pairs)
@@ -254,6 +313,15 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], phrases_in, frequent, heads)
         yield counted(pairs)
 
 
+def likely_pairs(source: DataFrame, phrases_in, frequent, heads: np.ndarray, min_count: int) -> DataFrame:
+    """Rows ``(left, right, n)`` of each task for the neighbours that may occur ``min_count`` times in all."""
+    context, known = source.sparkSession.sparkContext, {"phrases_in": phrases_in, "frequent": frequent}
+    buckets = source.mapInArrow(partial(_count_buckets, **known, min_count=min_count), "part int, buckets binary, counts binary")
+    likely = context.broadcast(_frequent_codes(_frequent_buckets(buckets, min_count)))
+    count = partial(_count_pairs, **known, likely=likely, heads=context.broadcast(heads))
+    return source.mapInArrow(count, "left bigint, right bigint, n bigint")
+
+
 def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = (batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1))
@@ -347,8 +415,7 @@ def collocations(
             # Few pairs are frequent; from here on, they stand for the texts.
             save = partial(_save_pairs, frequent=frequent)
             source, phrases_in, frequent = texts.mapInArrow(save, "at binary, codes binary").checkpoint(), _saved_pairs, ()
-        count = partial(_count_pairs, phrases_in=phrases_in, frequent=frequent, heads=context.broadcast(heads.view(np.uint64)))
-        pairs = source.mapInArrow(count, "left bigint, right bigint, n bigint")
+        pairs = likely_pairs(source, phrases_in, frequent, heads.view(np.uint64), min_count)
         pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
         pairs = pairs.mapInArrow(_with_codes, "left bigint, right bigint, n bigint, code bigint").checkpoint()
         if length > 2:

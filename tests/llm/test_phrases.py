@@ -84,3 +84,14 @@ def test_dense_tiles_and_coordinates_count_alike():
     found = {(int(a), int(b)): int(n) for a, b, n in zip(*counted, strict=True)}
     assert len(found) == len(counted[0])
     assert found == Counter(zip(left.tolist(), right.tolist(), strict=True))
+
+
+def test_rare_pairs_of_frequent_words_are_not_sent_on(spark):
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(300)}" for _ in range(1000)) for _ in range(40)] + ["New York."] * 60
+    docs = spark.createDataFrame([("en", text) for text in texts], "lang string, text string").repartition(4)
+    every_word = phrases.FrequentCodes(np.full(1 << (phrases.FILTER_BITS - 3), 255, dtype=np.uint8))
+    frequent = (spark.sparkContext.broadcast(every_word),)
+    rows = phrases.likely_pairs(docs, phrases._frequent_in_texts, frequent, np.zeros(0, dtype=np.uint64), 50).collect()
+    # "New York" once for each task; the 30,000 other pairs occur a few times each.
+    assert len(rows) <= 4 and sum(row.n for row in rows) == 60
