@@ -15,7 +15,9 @@ first ranks are counted by direct address: the table of all such pairs is cut
 into square tiles, and a tile that a task's pairs fill well is one dense array
 of counters.  The pairs of all other tiles are sorted and run together as
 coordinates with a count.  Both leave a task as ``(left, right, count)`` and
-are added up by Spark.
+are added up by Spark.  A frequent pair occurs in nearly every part of a corpus,
+so it would leave each of many tasks.  Pairs are therefore counted by one task
+for each core, which adds up what it finds and sends on a pair once.
 
 Words and phrases go by 64-bit codes that contain the language, so no task
 needs a dictionary.  Two things are sent to all tasks, both of a fixed size:
@@ -62,9 +64,11 @@ _TOGETHER_BITS = 4
 # Bits of the map of frequent codes: 2 ** 26 bits are 8 MB.
 FILTER_BITS = 26
 _BITMAP_BITS = 15  # of Spark's own bitmaps, of which the map is put together
-# Bytes hashed together, and words or pairs that a task gathers before it counts them.
+# Bytes hashed together, and words or buckets that a task gathers before it counts them.
 PART_BYTES = 1 << 16
 GATHERED = 3_000_000
+# Pairs that a task gathers before it counts them, and counts of pairs that it keeps to add up.
+PAIRS_KEPT = 1_500_000
 
 _JOIN = np.uint64(0xC2B2AE3D27D4EB4F)
 # Lower case; everything that ends a piece is a line feed, and everything else between words a space.
@@ -190,6 +194,15 @@ class PairCounter:
         return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
+def _add_up(counted: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs and how often each occurs, from several such counts."""
+    left, right, counts = (np.concatenate(column) for column in zip(*counted, strict=True))
+    codes = pair_codes(left, right)
+    order = np.argsort(codes)
+    first = np.flatnonzero(np.diff(codes[order], prepend=~codes[order[:1]]))
+    return left[order[first]], right[order[first]], np.add.reduceat(counts[order], first) if len(first) else counts
+
+
 def _places(parts: list[bytes]) -> np.ndarray:
     """Word numbers, with a gap between pieces so that no phrase crosses it."""
     pieces, ended = [], 0
@@ -294,32 +307,45 @@ def _count_pairs(batches: Iterator[pa.RecordBatch], phrases_in, frequent, likely
     """Rows ``(left, right, n)`` for the ``likely`` neighbours among the phrases that ``phrases_in`` finds."""
     counter, known = PairCounter(heads.value), [bits.value for bits in frequent]
 
-    def counted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        left, right, counts = counter.count(*map(np.concatenate, zip(*pairs, strict=True)))
+    def counted(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return counter.count(*map(np.concatenate, zip(*pairs, strict=True)))
+
+    def rows(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         arrays = [pa.array(left.view(np.int64)), pa.array(right.view(np.int64)), pa.array(counts.astype(np.int64))]
         return pa.RecordBatch.from_arrays(arrays, names=["left", "right", "n"])
 
-    pairs, held = [], 0
+    pairs, held, sums = [], 0, []
     for batch in batches:
         for at, codes in phrases_in(batch, known):
             _, left, right = _together(at, codes)
             keep = likely.value.passing(pair_codes(left, right))
             pairs.append((left[keep], right[keep]))
             held += len(pairs[-1][0])
-            if held >= GATHERED:
-                yield counted(pairs)
+            if held >= PAIRS_KEPT:
+                sums.append(counted(pairs))
                 pairs, held = [], 0
+                if sum(len(counts) for *_, counts in sums) >= PAIRS_KEPT:
+                    sums = [_add_up(sums)]
+                    # Counts that hardly shrink when added up make room for others.
+                    if 2 * len(sums[0][0]) >= PAIRS_KEPT:
+                        yield rows(*sums.pop())
     if pairs:
-        yield counted(pairs)
+        sums.append(counted(pairs))
+    if sums:
+        yield rows(*_add_up(sums))
 
 
 def likely_pairs(source: DataFrame, phrases_in, frequent, heads: np.ndarray, min_count: int) -> DataFrame:
-    """Rows ``(left, right, n)`` of each task for the neighbours that may occur ``min_count`` times in all."""
+    """Rows ``(left, right, n)`` for the neighbours that may occur ``min_count`` times in all.
+
+    A pair has a row for each core at most, unless there are too many pairs for a task to keep.
+    """
     context, known = source.sparkSession.sparkContext, {"phrases_in": phrases_in, "frequent": frequent}
     buckets = source.mapInArrow(partial(_count_buckets, **known, min_count=min_count), "part int, buckets binary, counts binary")
     likely = context.broadcast(_frequent_codes(_frequent_buckets(buckets, min_count)))
     count = partial(_count_pairs, **known, likely=likely, heads=context.broadcast(heads))
-    return source.mapInArrow(count, "left bigint, right bigint, n bigint")
+    # The buckets were counted by now, so all executors have come up.
+    return source.coalesce(context.defaultParallelism).mapInArrow(count, "left bigint, right bigint, n bigint")
 
 
 def _with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.llm import phrases
@@ -95,3 +97,31 @@ def test_rare_pairs_of_frequent_words_are_not_sent_on(spark):
     rows = phrases.likely_pairs(docs, phrases._frequent_in_texts, frequent, np.zeros(0, dtype=np.uint64), 50).collect()
     # "New York" once for each task; the 30,000 other pairs occur a few times each.
     assert len(rows) <= 4 and sum(row.n for row in rows) == 60
+
+
+def test_a_frequent_pair_is_not_sent_on_by_each_part_of_the_texts(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([("en", "New York.")] * (40 * cores), "lang string, text string").repartition(4 * cores)
+    every_word = phrases.FrequentCodes(np.full(1 << (phrases.FILTER_BITS - 3), 255, dtype=np.uint8))
+    frequent = (spark.sparkContext.broadcast(every_word),)
+    rows = phrases.likely_pairs(docs, phrases._frequent_in_texts, frequent, np.zeros(0, dtype=np.uint64), 20).collect()
+    assert len(rows) <= cores and sum(row.n for row in rows) == 40 * cores
+
+
+@pytest.mark.parametrize(("words", "batches"), [(5, 1), (60, None)])
+def test_a_task_adds_up_its_counts_as_far_as_they_fit(monkeypatch, words, batches):
+    """Few pairs leave the task once; many leave it in between, and none is lost."""
+    monkeypatch.setattr(phrases, "PAIRS_KEPT", 1000)
+    draw = random.Random(7)
+    texts = [[f"w{draw.randrange(words)}" for _ in range(400)] for _ in range(200)]
+    parts = [pa.RecordBatch.from_pydict({"lang": ["en"], "text": [" ".join(text)]}) for text in texts]
+    every = SimpleNamespace(value=phrases.FrequentCodes(np.full(1 << (phrases.FILTER_BITS - 3), 255, dtype=np.uint8)))
+    heads = SimpleNamespace(value=np.zeros(0, dtype=np.uint64))
+    found = list(phrases._count_pairs(iter(parts), phrases._frequent_in_texts, (every,), every, heads))
+    assert len(found) == batches if batches else len(found) > 1
+    sums = Counter()
+    for batch in found:
+        for row in batch.to_pylist():
+            sums[row["left"], row["right"]] += row["n"]
+    counts = Counter(pair for text in texts for pair in zip(text, text[1:], strict=False))
+    assert sorted(sums.values()) == sorted(counts.values())
