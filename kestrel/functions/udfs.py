udf_default_string: look up map entries in whole batches

Symptom: looking up one entry of each message's map in Python took far more CPU than parsing the messages.
Evidence: on 2.2 million messages, Python used 857 of 1393 CPU seconds per GB; nearly all of it went into making a dict of every row's map.
Fix: apply_udf can hand a function the Arrow arrays of a batch, and get_key now looks up the entry in them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 369 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 72 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4730 -> 1312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 159 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 882 -> 370 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 70 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType
+from pyspark.sql.types import DataType, LongType, StringType
 
 from kestrel.functions.text import as_column
 
@@ -29,17 +29,28 @@ LONG_MAX = (1 << 63) - 1
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def apply_udf(fn: Callable, *args: Column | str, return_type: DataType | str | None = None) -> Column:
-    """Apply ``fn`` row by row over Arrow batches; the result type defaults to string."""
-    udf = F.udf(fn, return_type, useArrow=True) if return_type is not None else F.udf(fn, useArrow=True)
+def apply_udf(
+    fn: Callable, *args: Column | str, return_type: DataType | str | None = None, batches: bool = False
+) -> Column:
+    """Apply ``fn`` over Arrow batches; the result type defaults to string.
+
+    ``fn`` takes the values of one row.  With ``batches`` it takes an Arrow array
+    for each argument and returns one, which spares making Python objects of
+    every row; for maps those cost far more than the function itself.
+    """
+    if batches:
+        udf = F.arrow_udf(fn, return_type or StringType())
+    else:
+        udf = F.udf(fn, return_type or StringType(), useArrow=True)
     return udf(*[as_column(a) for a in args])
 
 
-def get_key(mapping, key):
-    """Entry ``key`` of a map, or None when the map or the entry is missing."""
-    if mapping is None:
-        return None
-    return dict(mapping).get(key) if not isinstance(mapping, dict) else mapping.get(key)
+def get_key(mappings: pa.Array, keys: pa.Array) -> pa.Array:
+    """The entry of each map under a key, the same for all; null when the map or the entry is missing."""
+    import pyarrow.compute as pc
+
+    # As in a dict, the last entry of a repeated key counts.
+    return pc.map_lookup(mappings, keys[0], "last")
 
 
 def python_int_or_zero(text):
@@ -59,7 +70,7 @@ def python_int_or_zero(text):
 
 def map_entry_udf(fields: Column | str, key: str) -> Column:
     """A map entry looked up by a Python function, returned as text."""
-    return apply_udf(get_key, fields, F.lit(key))
+    return apply_udf(get_key, fields, F.lit(key), batches=True)
 
 
 def python_int_udf(text: Column | str) -> Column:

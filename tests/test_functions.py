@@ -239,3 +239,19 @@ def test_a_number_before_a_line_separator_is_unreadable(spark):
 
     df = spark.createDataFrame([("12\u2028",), ("12\u0085",), ("\u00a012",), (" 12\n",)], "s string")
     assert [tuple(row) for row in df.select(read_integer("s"), read_double("s")).collect()] == [(None, None)] * 3 + [(12, 12.0)]
+
+
+def test_map_entry_is_looked_up_in_whole_batches(spark):
+    from kestrel.functions.udfs import apply_udf, map_entry_udf
+
+    maps = [{"a": "1", "b": None}, {"b": "2"}, {}, None, {"a": "caf\u00e9\n"}]
+    df = spark.createDataFrame([(m,) for m in maps], "m map<string,string>").coalesce(1)
+    assert [row[0] for row in df.select(map_entry_udf("m", "a")).collect()] == ["1", None, None, None, "caf\u00e9\n"]
+    assert [row[0] for row in df.select(map_entry_udf("m", "b")).collect()] == [None, "2", None, None, None]
+    assert df.limit(0).select(map_entry_udf("m", "a")).collect() == []
+
+    def together(values):
+        return values.is_null().cast("string")
+
+    # Only an Arrow array can tell all its nulls at once.
+    assert [row[0] for row in df.select(apply_udf(together, "m", batches=True)).collect()] == ["false"] * 3 + ["true", "false"]
