udf_default_string: rebuild only maps that repeat a name

Symptom: dropping repeated names from each message's map took more than a quarter of the JVM's time, although hardly any message repeats one.
Evidence: in a local run over 2.2 million messages the JVM took 19.8 CPU seconds to parse the maps and 28.9 with first_wins, which copied every map entry by entry.
Fix: first_wins returns a map as it is unless its distinct names are fewer than its entries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 873 -> 369 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 72 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4730 -> 1312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 159 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 882 -> 370 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 70 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -55,14 +55,16 @@ def first_wins(fields: Column | str) -> Column:
 
     Lookups in Spark already return the first entry, but a map handed to
     Python becomes a dict, where the last entry would win; dropping the
-    repeats first keeps both views in agreement.  Pass a column that holds
-    the map rather than the parsing expression itself: the lambdas below
-    refer to the map once per entry.
+    repeats first keeps both views in agreement.  Only a map that repeats a
+    name is built anew.  Pass a column that holds the map rather than the
+    parsing expression itself: the lambdas below refer to the map once per
+    entry.
     """
     entries = F.map_entries(as_column(fields))
     keys = F.map_keys(as_column(fields))
     unique = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(keys, 1, i), entry["key"]))
-    return F.when(as_column(fields).isNotNull(), F.map_from_entries(unique))
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, F.map_from_entries(unique)).otherwise(as_column(fields))
 
 
 def map_lookup(fields: Column | str, key: str) -> Column:

@@ -255,3 +255,12 @@ def test_map_entry_is_looked_up_in_whole_batches(spark):
 
     # Only an Arrow array can tell all its nulls at once.
     assert [row[0] for row in df.select(apply_udf(together, "m", batches=True)).collect()] == ["false"] * 3 + ["true", "false"]
+
+
+def test_only_maps_that_repeat_a_name_are_built_anew(spark):
+    values = ['{"a": null, "b": 1, "a": 2}', '{"a": 1, "b": null}', "{}", None]
+    fields = spark.createDataFrame([(v,) for v in values], "value string").select(json_to_map("value").alias("m"))
+    unique = fields.select(first_wins("m").alias("m"))
+    assert [row.m for row in unique.collect()] == [{"a": None, "b": "1"}, {"a": "1", "b": None}, {}, None]
+    plan = unique._jdf.queryExecution().optimizedPlan().toString()
+    assert "(size(array_distinct(map_keys(m" in plan
