running_order_stats: cut the order into ranges without moving rows

Symptom: every order was shuffled three times: to remove copies, to sort rows into ranges, and again to gather each range for its running totals.
Evidence: 2.2 million messages wrote 50, 48 and 49 MB in these three shuffles.
Fix: an order that begins with a time is cut at quantiles of it, so each row finds its range where it lies; where one time fills whole ranges, rows are still range-partitioned, after one more pass over them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 492 s, shuffle 1.57 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2307 -> 1891 s, shuffle 9.31 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 53 -> 40 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 537 -> 484 s, shuffle 1.57 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -4,11 +4,12 @@ A window with an ``ORDER BY`` but no ``PARTITION BY`` makes Spark move every
 row into a single task, and a ``PARTITION BY`` on a hot key moves that key's
 rows into one task.  These helpers keep the work spread out:
 
-1. range-partition the rows on the ordering keys (Spark samples the keys,
-   so ranges hold similar numbers of rows even when one key value is hot,
-   as ties are split by the later keys);
-2. save that layout once, to the session's checkpoint folder, so both
-   passes below see exactly the same ranges and the lineage is cut;
+1. cut the order into ranges of similar size: at times when the order begins
+   with one, else by range-partitioning the rows on the ordering keys (Spark
+   samples the keys, so ranges hold similar numbers of rows even when one key
+   value is hot, as ties are split by the later keys);
+2. save the rows to the session's checkpoint folder, so both passes below see
+   exactly the same ranges and the lineage is cut;
 3. summarise each range in one small row (its totals, or its last row) and
    carry those rows forward over the few ranges;
 4. run the window inside each range and add what was carried in.
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from kestrel.storage import ensure_checkpoint_dir
 
@@ -35,17 +37,44 @@ def _sort_column(column: Column | str) -> Column:
     return column if isinstance(column, Column) else F.asc(column)
 
 
+def _ranged_by_time(df: DataFrame, time: str, ranges: int) -> DataFrame | None:
+    """Rows tagged with their range on a time column alone; None when single times fill whole ranges.
+
+    The rows aren't moved for it.  ``df`` must give the same rows each time it is read.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    # Like Spark's sort, this puts rows without a time first.
+    timed = df.withColumn("_seconds", F.coalesce(F.col(time).cast("double"), F.lit(float("-inf"))))
+    shares = [n / ranges for n in range(1, ranges)]
+    cuts = timed.agg(F.percentile_approx("_seconds", shares, max(10_000, 20 * ranges))).first()[0]
+    splits = [float("-inf"), *cuts, float("inf")]
+    if len(set(splits)) < ranges + 1:
+        return None
+    placed = Bucketizer(splits=splits, inputCol="_seconds", outputCol=RANGE).transform(timed)
+    return placed.withColumn(RANGE, F.col(RANGE).cast("int")).drop("_seconds")
+
+
 def ranged(df: DataFrame, order: Sequence[Column | str], ranges: int | None = None) -> DataFrame:
-    """Rows range-partitioned on ``order``, tagged with their range, checkpointed.
+    """Rows tagged with their range on ``order``, checkpointed.
 
     Without ``ranges`` there is one range for every ``ROWS_PER_RANGE`` rows, so
     ranges keep their size as the table grows.  The rows are saved first:
     counting them and sampling their keys then doesn't compute them again.
+
+    An order that begins with a time is then cut at times, and the rows stay
+    where they are.  Other orders, and tables where one time fills whole ranges,
+    are range-partitioned.
     """
     ensure_checkpoint_dir(df.sparkSession)
     if ranges is None:
         df = df.checkpoint()
         ranges = df.count() // ROWS_PER_RANGE + 1
+        first = order[0]
+        if ranges > 1 and isinstance(first, str) and df.schema[first].dataType == TimestampType():
+            tagged = _ranged_by_time(df, first, ranges)
+            if tagged is not None:
+                return tagged
     spread = df.repartitionByRange(ranges, *[_sort_column(c) for c in order])
     return spread.withColumn(RANGE, F.spark_partition_id()).checkpoint()
 

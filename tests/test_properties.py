@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import accumulate
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kestrel.functions import parse_scaled_number, parse_scaled_number_anchored, read_integer
 from kestrel.operators import orders
@@ -89,8 +91,6 @@ def test_running_totals_do_not_depend_on_partitioning(spark):
 
 def test_positions_are_consecutive_with_ties(spark):
     df = spark.createDataFrame([(i, i % 4) for i in range(50)], "id bigint, score bigint")
-    from pyspark.sql import functions as F
-
     ranked = running_totals(df, [F.desc("score"), F.asc("id")], position="pos", ranges=6).collect()
     ordered = sorted(ranked, key=lambda r: r.pos)
     assert [r.pos for r in ordered] == list(range(1, 51))
@@ -98,8 +98,6 @@ def test_positions_are_consecutive_with_ties(spark):
 
 
 def test_hot_timestamp_is_split_across_ranges(spark):
-    from pyspark.sql import functions as F
-
     from kestrel.operators.ordering import ranged
 
     # A third of the rows share one timestamp; ties are broken by partition and offset.
@@ -132,7 +130,7 @@ def test_previous_in_group_matches_a_sequential_pass(spark):
 
 
 def test_more_rows_give_more_ranges(spark, monkeypatch):
-    from kestrel.operators.ordering import ranged, running_totals
+    from kestrel.operators.ordering import ranged
 
     monkeypatch.setattr("kestrel.operators.ordering.ROWS_PER_RANGE", 50)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -141,3 +139,32 @@ def test_more_rows_give_more_ranges(spark, monkeypatch):
     assert few <= 3 and many > partitions
     totals = running_totals(spark.range(1000), ["id"], sums=["id"]).collect()
     assert all(row.position == row.id + 1 and row.running_id == row.id * (row.id + 1) // 2 for row in totals)
+
+
+def test_an_order_by_time_is_cut_without_moving_rows(spark, monkeypatch):
+    from kestrel.operators.ordering import ranged
+
+    monkeypatch.setattr("kestrel.operators.ordering.ROWS_PER_RANGE", 50)
+    # Some rows have no time, and some share one.
+    rows = [(None if i % 100 == 7 else i * 37 % 600 // 2, i) for i in range(600)]
+    plain = spark.createDataFrame(rows, "second bigint, id bigint").repartition(3)
+    df = plain.select(F.timestamp_seconds("second").alias("time"), "second", "id")
+    tagged = ranged(df, ["time", "id"])
+    sizes = [row["count"] for row in tagged.groupBy("_range").count().collect()]
+    assert len(sizes) == 13 and max(sizes) < 100
+    assert tagged.rdd.getNumPartitions() == 3
+
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    placed = running_totals(df, ["time", "id"], sums=["id"]).orderBy("position").collect()
+    assert [(row.second, row.id) for row in placed] == ordered
+    assert [row.running_id for row in placed] == list(accumulate(row[1] for row in ordered))
+
+
+def test_a_time_of_many_rows_is_split(spark, monkeypatch):
+    from kestrel.operators.ordering import ranged
+
+    monkeypatch.setattr("kestrel.operators.ordering.ROWS_PER_RANGE", 50)
+    df = spark.range(600).select(F.timestamp_seconds(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0)).alias("time"), "id")
+    assert max(row["count"] for row in ranged(df, ["time", "id"]).groupBy("_range").count().collect()) < 100
+    placed = running_totals(df, ["time", "id"]).orderBy("position").collect()
+    assert [row.id for row in placed] == sorted(range(600), key=lambda i: (i if i % 3 else 0, i))
