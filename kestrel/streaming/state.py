@@ -117,7 +117,8 @@ class OffsetRuns:
         runs = records.select("topic", "partition", block, F.col("offset").alias("first"), F.col("offset").alias("last"))
         known = self.log.before(records.sparkSession, batch_id)
         if known is not None:
-            touched = known.join(runs.select(keys).distinct(), keys, "left_semi")
+            # Not a semi join: Spark would push that down to each earlier batch and read the records again for it.
+            touched = known.join(runs.select(keys).distinct(), keys)
             runs = runs.unionByName(touched.select(*keys, F.inline("runs")))
         in_order = Window.partitionBy(*keys).orderBy("first")
         opens = F.coalesce(F.col("first") > F.lag("last").over(in_order) + 1, F.lit(True)).cast("int")

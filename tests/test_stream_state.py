@@ -56,6 +56,22 @@ def test_late_records_fill_gaps_and_are_read_once(spark):
     assert runs_of(runs, spark) == [(p, *run) for p in (0, 1) for run in ends]
 
 
+def test_records_are_not_read_again_for_each_earlier_batch(spark, monkeypatch):
+    runs, scans = OffsetRuns(job_folder(spark, "runs_test")), []
+    write = runs.log.write
+
+    def counting(changes, batch_id):
+        scans.append(changes._jdf.queryExecution().optimizedPlan().toString().count("Range ("))
+        write(changes, batch_id)
+
+    monkeypatch.setattr(runs.log, "write", counting)
+    for batch in range(4):
+        ids = spark.range(100 * batch, 100 * batch + 100)
+        runs.add(ids.selectExpr("'orders' as topic", "int(id % 2) as partition", "id div 2 as offset"), batch)
+    assert scans == [1, 2, 2, 2]
+    assert runs_of(runs, spark) == [(0, 0, 199), (1, 0, 199)]
+
+
 def test_a_broken_off_batch_counts_once(spark):
     folder = job_folder(spark, "once_test")
     log = ChangeLog(folder, "partition int, amount bigint", ["partition"], every=2)
